@@ -38,12 +38,10 @@ ORDER_COLUMNS = ("BaseDateTime", "LON", "LAT")
 WIDTH = "_chunk_width"
 CHUNK = "_chunk"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(col: str | Column = "BaseDateTime") -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("SECOND", _EPOCH, c)
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 @dataclass

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions import sqltext as _q
+
 from wakeline.operators import clusters as C
 from wakeline.plans.pipeline import centroids, clusters, daily_positions, ranged_positions
 from wakeline.settings import SPAN_END, SPAN_START
@@ -53,3 +55,26 @@ def point_markers_of(points: DataFrame) -> DataFrame:
 def point_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One labelled map marker per clustered point."""
     return point_markers_of(clustered_points(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; tests compare with it.
+
+_CLUSTERED = _q.runs(_q.ranged(), "MMSI", _q.cluster_flag(100.0), "cluster_id")
+
+PING_CLUSTERS_SQL = f"SELECT MMSI, BaseDateTime, LON, LAT, VesselName, cluster_id FROM ({_CLUSTERED})"
+
+CLUSTERED_POINTS_SQL = _q.centroids(_CLUSTERED, "MMSI")
+
+CLUSTER_SIZES_SQL = (
+    f"SELECT MMSI, cluster_id, CAST(COUNT(*) AS BIGINT) AS n_pings, "
+    f"CAST(COUNT(*) FILTER (WHERE LON IS NOT NULL AND LAT IS NOT NULL) AS BIGINT) AS n_positions, "
+    f"MIN(BaseDateTime) AS first_time, MAX(BaseDateTime) AS last_time FROM ({_CLUSTERED}) GROUP BY MMSI, cluster_id"
+)
+
+POINT_MARKERS_SQL = (
+    f"SELECT MMSI, cluster_id, LAT, LON, 'MMSI: ' || MMSI || ' Vessel: ' || COALESCE(VesselName, '') || "
+    f"' Time: ' || strftime(BaseDateTime, '%Y-%m-%d %H:%M:%S') AS label FROM ({CLUSTERED_POINTS_SQL})"
+)
+
+DAILY_CLUSTERED_POINTS_SQL = _q.centroids(_q.runs(_q.daily(), "day, MMSI", _q.cluster_flag(100.0), "cluster_id"),
+                                          "day, MMSI")

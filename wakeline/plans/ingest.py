@@ -91,3 +91,11 @@ def pings_by_day_write(spark: SparkSession, tables_dir: str, dest: str | None =
     dest = dest or os.path.join(job_dir(spark, "pings_by_day_write", tables_dir), "pings")
     write_pings_by_day(read_pings(spark, tables_dir), dest)
     return read_day_table(spark, dest)
+
+
+# Reference SQL (DuckDB) for the link list; tests compare the job with it.
+ARCHIVE_LINK_LIST_SQL = (
+    "SELECT page_url, CASE WHEN starts_with(v, 'http') THEN v "
+    "ELSE regexp_extract(page_url, '^(.*)/', 1) || '/' || v END AS url "
+    "FROM (SELECT page_url, unnest(regexp_extract_all(html, 'href=\"([^\"]*\\.zip)\"', 1)) AS v FROM index_pages)"
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions import sqltext as _q
+
 from wakeline.operators import ports as P
 from wakeline.operators.filters import time_window, within_radius
 from wakeline.operators.tracks import track_summary as _track_summary
@@ -166,3 +168,66 @@ def port_tracks_sampled(spark: SparkSession, tables_dir: str, n: int = 1000, see
     cand = spark.read.parquet(path)
     drawn = seeded_sample(cand, n, ["MMSI", "segment_id"], seed)
     return P.tracks_near_ports(drawn, load_ports(spark, tables_dir), distance_m)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; tests compare with it.
+
+LOAD_PORTS_SQL = _q.load_ports()
+
+LARGEST_PORT_SQL = f"SELECT * FROM ({LOAD_PORTS_SQL}) ORDER BY TONNAGE DESC, RANK ASC LIMIT 1"
+
+PORT_MARKERS_SQL = (
+    f"SELECT RANK, LAT, LON, '<b>Port:</b> ' || COALESCE(NAME, '') || '<br><b>State:</b> ' || COALESCE(STATE, '') || "
+    f"'<br><b>Rank:</b> ' || COALESCE(CAST(RANK AS VARCHAR), '') || '<br><b>Tonnage:</b> ' || "
+    f"COALESCE(format('{{:,}}', TONNAGE), '') AS label FROM ({LOAD_PORTS_SQL})"
+)
+
+PORT_OVERVIEW_SQL = (
+    f"SELECT m.RANK, m.LAT, m.LON, m.label, (SELECT CAST(COUNT(*) AS BIGINT) FROM ports) AS n_ports, "
+    f"b.LAT AS center_lat, b.LON AS center_lon, 5 AS zoom FROM ({PORT_MARKERS_SQL}) m, ({LARGEST_PORT_SQL}) b"
+)
+
+_NEAR_BIG = _q.hav("CAST(p.LON AS DOUBLE)", "CAST(p.LAT AS DOUBLE)", "CAST(b.LON AS DOUBLE)", "CAST(b.LAT AS DOUBLE)")
+
+RADIUS_PINGS_SQL = (f"SELECT p.*, {_NEAR_BIG} AS distance_m FROM pings p, ({LARGEST_PORT_SQL}) b "
+                    f"WHERE {_NEAR_BIG} < 500.0")
+
+RADIUS_COUNT_REPORT_SQL = (
+    f"SELECT CAST(COUNT(*) AS BIGINT) AS n_pings, "
+    f"CAST(COUNT(*) FILTER (WHERE BaseDateTime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-06 00:00:00') AS BIGINT) AS n_window, "
+    f"CAST(COUNT(*) FILTER (WHERE BaseDateTime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-06 00:00:00' "
+    f"AND {_NEAR_BIG} < 500.0) AS BIGINT) AS n_within FROM pings p, ({LARGEST_PORT_SQL}) b"
+)
+
+_NEAR_PORT = _q.hav("CAST(p.LON AS DOUBLE)", "CAST(p.LAT AS DOUBLE)", "CAST(o.LON AS DOUBLE)", "CAST(o.LAT AS DOUBLE)")
+
+PORT_RADIUS_COUNTS_SQL = (
+    f"SELECT o.RANK, CAST(COUNT(p.MMSI) AS BIGINT) AS n_pings, CAST(COUNT(DISTINCT p.MMSI) AS BIGINT) AS n_vessels "
+    f"FROM ({LOAD_PORTS_SQL}) o LEFT JOIN pings p ON p.LAT IS NOT NULL AND p.LON IS NOT NULL AND {_NEAR_PORT} < 500.0 "
+    f"GROUP BY o.RANK"
+)
+
+CENTROID_TRACKS_SQL = _q.centroid_tracks(_q.ranged())
+
+TRACK_PORT_PAIRS_SQL = _q.track_port_pairs(CENTROID_TRACKS_SQL)
+
+PORT_TRACKS_SQL = (f"SELECT * FROM ({CENTROID_TRACKS_SQL}) c WHERE EXISTS (SELECT 1 FROM ({TRACK_PORT_PAIRS_SQL}) x "
+                   f"WHERE x.MMSI = c.MMSI AND x.segment_id = c.segment_id)")
+
+PORT_TRACK_COUNTS_SQL = (
+    f"SELECT o.RANK, CAST(COUNT(x.MMSI) AS BIGINT) AS n_tracks, CAST(COUNT(DISTINCT x.MMSI) AS BIGINT) AS n_vessels "
+    f"FROM ({LOAD_PORTS_SQL}) o LEFT JOIN ({TRACK_PORT_PAIRS_SQL}) x ON x.RANK = o.RANK GROUP BY o.RANK"
+)
+
+PORT_TRACKS_SUMMARY_SQL = (
+    f"SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM ({CENTROID_TRACKS_SQL})) AS n_candidates, "
+    f"CAST(COUNT(*) AS BIGINT) AS n_matching, CAST(COUNT(DISTINCT MMSI) AS BIGINT) AS n_vessels FROM ({PORT_TRACKS_SQL})"
+)
+
+_DAILY_TRACKS = _q.centroid_tracks(_q.daily(), keys="day, MMSI")
+
+DAILY_PORT_TRACKS_SQL = (
+    f"SELECT * FROM ({_DAILY_TRACKS}) c WHERE EXISTS (SELECT 1 FROM "
+    f"({_q.track_port_pairs(_DAILY_TRACKS, keys='day, MMSI, segment_id')}) x "
+    f"WHERE x.day = c.day AND x.MMSI = c.MMSI AND x.segment_id = c.segment_id)"
+)

@@ -71,3 +71,35 @@ def random_vessel_report(spark: SparkSession, tables_dir: str, seed: int = 42, s
         F.max_by("MMSI", F.struct(score, F.col("MMSI"))).alias("MMSI"),
         F.max_by("_w", F.struct(score, F.col("MMSI"))).cast("long").alias("n_vessel"),
     ).where(F.col("MMSI").isNotNull())
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; tests compare with it.
+_ALL = ("MMSI, BaseDateTime, LAT, LON, SOG, COG, Heading, VesselName, IMO, CallSign, VesselType, Status, "
+        "Length, Width, Draft, Cargo, TransceiverClass")
+
+REPEATED_PING_ROWS_SQL = (f"SELECT {_ALL}, CAST(COUNT(*) AS BIGINT) AS n_copies FROM pings GROUP BY ALL "
+                          f"HAVING COUNT(*) >= 2")
+
+TIME_TIES_SQL = (
+    "SELECT MMSI, BaseDateTime, CAST(COUNT(*) AS BIGINT) AS n_rows, "
+    "CAST(COUNT(DISTINCT CASE WHEN LAT IS NOT NULL AND LON IS NOT NULL THEN {'lat': LAT, 'lon': LON} END) AS BIGINT) "
+    "AS n_positions FROM pings WHERE BaseDateTime IS NOT NULL GROUP BY MMSI, BaseDateTime "
+    "HAVING COUNT(DISTINCT CASE WHEN LAT IS NOT NULL AND LON IS NOT NULL THEN {'lat': LAT, 'lon': LON} END) >= 2"
+)
+
+POSITION_QUALITY_SQL = (
+    "SELECT MMSI, CAST(COUNT(*) AS BIGINT) AS n_rows, "
+    "CAST(COUNT(*) FILTER (WHERE LAT IS NULL OR LON IS NULL) AS BIGINT) AS n_null, "
+    "CAST(COUNT(*) FILTER (WHERE LAT IS NOT NULL AND LON IS NOT NULL AND "
+    "(LAT < -90 OR LAT > 90 OR LON < -180 OR LON > 180)) AS BIGINT) AS n_out_of_range, "
+    "CAST(COUNT(*) FILTER (WHERE BaseDateTime IS NULL) AS BIGINT) AS n_null_time FROM pings GROUP BY MMSI"
+)
+
+DAILY_PING_COUNTS_SQL = (
+    "SELECT CAST(BaseDateTime AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS n_pings, "
+    "CAST(COUNT(DISTINCT MMSI) AS BIGINT) AS n_vessels, "
+    "CAST(COUNT(*) FILTER (WHERE LAT IS NULL OR LON IS NULL) AS BIGINT) AS n_no_position FROM pings GROUP BY 1"
+)
+
+TIME_WINDOW_PINGS_SQL = ("SELECT * FROM pings WHERE BaseDateTime BETWEEN TIMESTAMP '2024-03-10 00:00:00' "
+                         "AND TIMESTAMP '2024-03-11 00:00:00'")

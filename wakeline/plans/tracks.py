@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions import sqltext as _q
+
 from wakeline.functions.geo import haversine_m, spheroid_m
 from wakeline.operators import tracks as T
 from wakeline.plans.pipeline import plan_chunks, ranged_positions, segments, tracks_from_points
@@ -101,3 +103,35 @@ def daily_track_summary(spark: SparkSession, tables_dir: str, start=SPAN_START,
         F.coalesce("n_tracks", F.lit(0).cast("long")).alias("n_tracks"),
         F.coalesce("n_vessels", F.lit(0).cast("long")).alias("n_vessels"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare the jobs with it.
+
+_TIMED = ("SELECT MMSI, BaseDateTime, CAST(LON AS DOUBLE) AS LON, CAST(LAT AS DOUBLE) AS LAT "
+          "FROM pings WHERE BaseDateTime IS NOT NULL")
+_STEPS = (f"SELECT MMSI, BaseDateTime, LON, LAT, LAG(LON) OVER _w AS prev_lon, LAG(LAT) OVER _w AS prev_lat "
+          f"FROM ({_TIMED}) WINDOW _w AS (PARTITION BY MMSI ORDER BY {_q.ORDER})")
+
+PING_SPHERE_STEPS_SQL = (f"SELECT MMSI, BaseDateTime, LON, LAT, prev_lon, prev_lat, "
+                         f"{_q.hav('prev_lon', 'prev_lat', 'LON', 'LAT')} AS step_m FROM ({_STEPS})")
+
+PING_SPHEROID_STEPS_SQL = (f"SELECT MMSI, BaseDateTime, LON, LAT, prev_lon, prev_lat, "
+                           f"{_q.spheroid('prev_lon', 'prev_lat', 'LON', 'LAT')} AS step_m FROM ({_STEPS})")
+
+_SEGMENTED = _q.runs(_q.ranged(), "MMSI", _q.segment_flag(500.0), "segment_id")
+
+PING_SEGMENTS_SQL = f"SELECT MMSI, BaseDateTime, LON, LAT, VesselName, segment_id FROM ({_SEGMENTED})"
+
+ASSEMBLE_TRACKS_SQL = _q.tracks(_SEGMENTED, "MMSI", None)
+
+VESSEL_TRACKS_SQL = _q.vessel_tracks(_q.ranged())
+
+TRACK_SUMMARY_SQL = (f"SELECT CAST(COUNT(*) AS BIGINT) AS n_tracks, CAST(COUNT(DISTINCT MMSI) AS BIGINT) AS n_vessels "
+                     f"FROM ({VESSEL_TRACKS_SQL})")
+
+DAILY_TRACK_SUMMARY_SQL = (
+    f"SELECT d.day, CAST(COUNT(t.MMSI) AS BIGINT) AS n_tracks, CAST(COUNT(DISTINCT t.MMSI) AS BIGINT) AS n_vessels "
+    f"FROM (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-03-28', INTERVAL 1 DAY)) AS DATE) AS day) d "
+    f"LEFT JOIN ({_q.vessel_tracks(_q.daily(), keys='day, MMSI')}) t ON t.day = d.day GROUP BY d.day"
+)
