@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import spheroid_m
-from wakeline.operators.sequence import Chunking, ordered_runs
+from wakeline.operators.sequence import WIDTH, Chunking, ordered_runs
 
 
 def cluster_break(max_step_m: float):
@@ -44,11 +44,14 @@ def cluster_centroids(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_
     combined map-side before the shuffle on (key, id).
     """
     keys = list(keys)
+    # The chunk width is constant per key; keeping it lets a later chunked
+    # step reuse it.
+    carry = [WIDTH] if WIDTH in clustered.columns else []
     ok = F.col("LON").isNotNull() & F.col("LAT").isNotNull()
     lon = F.when(ok, F.col("LON"))
     lat = F.when(ok, F.col("LAT"))
     lon360 = F.when(lon < 0, lon + F.lit(360.0)).otherwise(lon)
-    agg = clustered.groupBy(*keys, id_col).agg(
+    agg = clustered.groupBy(*keys, id_col, *carry).agg(
         F.min("BaseDateTime").alias("BaseDateTime"),
         F.min("VesselName").alias("VesselName"),
         F.avg(lat).alias("LAT"),
@@ -58,7 +61,7 @@ def cluster_centroids(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_
     )
     wrapped = F.when(F.col("_lon360") > 180.0, F.col("_lon360") - F.lit(360.0)).otherwise(F.col("_lon360"))
     lon_mean = F.when(F.col("_span") > 180.0, wrapped).otherwise(F.col("_lon"))
-    return agg.select(*keys, id_col, "BaseDateTime", "VesselName", "LAT", lon_mean.alias("LON"))
+    return agg.select(*keys, id_col, "BaseDateTime", "VesselName", "LAT", lon_mean.alias("LON"), *carry)
 
 
 def cluster_sizes(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_col: str = "cluster_id") -> DataFrame:

@@ -81,8 +81,15 @@ class Chunking:
         return cls(keys=list(keys), hot=None)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add the chunk width (NULL for unsplit vessels) and chunk number."""
-        if self.hot is None:
+        """Add the chunk width (NULL for unsplit vessels) and chunk number.
+
+        Rows derived from an earlier chunked step (centroids of clusters)
+        already carry the width; it is reused rather than joined again, so
+        filters on it reach back to the first step.
+        """
+        if WIDTH in df.columns:
+            out = df
+        elif self.hot is None:
             out = df.withColumn(WIDTH, F.lit(None).cast("long"))
         else:
             out = df.join(F.broadcast(self.hot), self.keys, "left")

@@ -13,6 +13,9 @@ from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings
 
 
+CENTROID_COLUMNS = ["MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "LON"]
+
+
 def ping_clusters(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
                   max_step_m: float = 100.0) -> DataFrame:
     """Every report in the range with its cluster id (new cluster after an ellipsoidal step > limit)."""
@@ -24,7 +27,7 @@ def clustered_points(spark: SparkSession, tables_dir: str, start=SPAN_START, end
                      max_step_m: float = 100.0) -> DataFrame:
     """One centroid per cluster: earliest time, smallest name, mean position."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
-    return centroids(spark, pts, max_step_m)
+    return centroids(spark, pts, max_step_m).select(*CENTROID_COLUMNS)
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,

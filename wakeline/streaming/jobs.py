@@ -109,7 +109,7 @@ def _tracks_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
 def _clusters_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
     from wakeline.plans.pipeline import centroids, ranged_positions
 
-    return centroids(spark, ranged_positions(pings), 100.0)
+    return centroids(spark, ranged_positions(pings), 100.0).select(*CLUSTER_COLUMNS)
 
 
 def _port_tracks_of(tables_dir: str):
