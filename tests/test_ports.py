@@ -38,4 +38,5 @@ def test_wider_distance_never_loses_a_track(spark):
     near = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0, broadcast=True).collect()}
     far = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 1000.0, broadcast=True).collect()}
     banded = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0, broadcast=False).collect()}
-    assert near == {"1", "2"} and near <= far and banded == near
+    pairs = {r.MMSI for r in P.track_port_pairs(tracks, ports, 100.0).collect()}
+    assert near == {"1", "2"} and near <= far and banded == near == pairs

@@ -96,6 +96,18 @@ def spheroid_m(lon1, lat1, lon2, lat2) -> Column:
     return F.when(chord < F.lit(_CHORD_LIMIT_M), chord).otherwise(_lambert_m(lon1, lat1, lon2, lat2))
 
 
+def spheroid_exceeds(lon1, lat1, lon2, lat2, limit_m: float) -> Column:
+    """Whether the ellipsoid distance is above ``limit_m``; NULL if a coordinate is.
+
+    For limits well below the 1,000 km switch the short-range formula alone
+    decides it: beyond the switch both formulas give more than the limit.
+    This keeps the generated code small in per-report flag rules.
+    """
+    if limit_m < 0.9 * _CHORD_LIMIT_M:
+        return _chord_m(lon1, lat1, lon2, lat2) > F.lit(float(limit_m))
+    return spheroid_m(lon1, lat1, lon2, lat2) > F.lit(float(limit_m))
+
+
 def wrap_degrees(x: Column) -> Column:
     """Wrap a longitude difference into [-180, 180)."""
     return F.pmod(x + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import spheroid_m
+from wakeline.functions.geo import spheroid_exceeds
 from wakeline.operators.sequence import WIDTH, Chunking, ordered_runs
 
 
@@ -20,7 +20,7 @@ def cluster_break(max_step_m: float):
 
     def rule(pl, pt, lo, la):
         prev_missing = pl.isNull() | pt.isNull()
-        return F.when(prev_missing, F.lit(1)).when(spheroid_m(pl, pt, lo, la) > F.lit(float(max_step_m)), F.lit(1)).otherwise(F.lit(0))
+        return F.when(prev_missing, F.lit(1)).when(spheroid_exceeds(pl, pt, lo, la, max_step_m), F.lit(1)).otherwise(F.lit(0))
 
     return rule
 

@@ -153,30 +153,27 @@ def port_count_fits_broadcast(ports: DataFrame, limit: int = MAX_BROADCAST_PORTS
     return ports.limit(limit + 1).count() <= limit
 
 
-def _banded_pairs(t: DataFrame, p: DataFrame, box, band_deg: float = 1.0) -> DataFrame:
-    """Candidate pairs by an equi-join on latitude bands, for port lists too big to broadcast.
-
-    A track probes every band its widened box touches; a port sits in one
-    band, so each pair is produced once.
+def _banded_pairs(t: DataFrame, p: DataFrame, box, margin_deg: float, band_deg: float = 1.0) -> DataFrame:
+    """Candidate (track, port) pairs by an equi-join on latitude bands.
+
+    A track probes every band its box, widened by the distance, touches; a
+    port sits in one band, so each pair is produced once. Being an equi-join,
+    Spark broadcasts the port side when its measured size allows and
+    shuffles both sides on the band otherwise; either way the exact distance
+    runs only on pairs that share a band.
     """
-    lo = F.floor((F.col("_lat0") - F.lit(1.0)) / band_deg).cast("long")
-    hi = F.floor((F.col("_lat1") + F.lit(1.0)) / band_deg).cast("long")
+    lo = F.floor((F.col("_lat0") - F.lit(margin_deg)) / band_deg).cast("long")
+    hi = F.floor((F.col("_lat1") + F.lit(margin_deg)) / band_deg).cast("long")
     tb = t.withColumn("_band", F.explode(F.sequence(lo, hi)))
     pb = p.withColumn("_band", F.floor(F.col("p_lat") / band_deg).cast("long"))
     return tb.join(pb, "_band").where(box).drop("_band")
 
 
-def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
-                     broadcast: bool | None = None) -> DataFrame:
-    """Every (track, port) pair with the port within distance_m of the line, with the distance.
-
-    The port list is broadcast when it is small (checked with a count unless
-    the caller says); otherwise pairs come from a latitude-band equi-join.
-    """
-    if broadcast is None:
-        broadcast = port_count_fits_broadcast(ports)
+def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0) -> DataFrame:
+    """Every (track, port) pair with the port within distance_m of the line, with the distance."""
     t, p, box, dist = _near_line(tracks, ports, distance_m)
-    pairs = t.join(F.broadcast(p), box, "inner") if broadcast else _banded_pairs(t, p, box)
+    margin = distance_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
+    pairs = _banded_pairs(t, p, box, margin)
     return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= F.lit(float(distance_m))).drop(*_HELPERS)
 
 
@@ -191,7 +188,7 @@ def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 1
     if broadcast is None:
         broadcast = port_count_fits_broadcast(ports)
     if not broadcast:
-        keys = track_port_pairs(tracks.select("MMSI", "segment_id", "track"), ports, distance_m, False)
+        keys = track_port_pairs(tracks.select("MMSI", "segment_id", "track"), ports, distance_m)
         return tracks.join(keys.select("MMSI", "segment_id"), ["MMSI", "segment_id"], "left_semi")
     t, p, box, dist = _near_line(tracks, ports, distance_m)
     out = t.join(F.broadcast(p), box & (dist <= F.lit(float(distance_m))), "left_semi")
