@@ -10,12 +10,15 @@ report of a vessel into one task, and the archive has ids (a placeholder
 shared by many transponders) that hold a large share of all rows. So a vessel
 with more rows than one task should hold is split into time chunks:
 
-1. ``Chunking.plan`` counts rows per vessel and keeps the heaviest vessels
-   above ``rows_per_chunk``. The list is cut to ``max_hot`` entries by a
-   top-k, so its size is bounded no matter how large the data grows, and it
-   is broadcast. Each listed vessel gets a chunk width in seconds so that a
-   chunk holds about ``rows_per_chunk`` rows; all other vessels form a single
-   chunk. Chunks are whole seconds, so tied times always share a chunk.
+1. ``Chunking.plan`` counts rows per vessel (a partial aggregation over the
+   id and time columns only) and keeps the heaviest vessels above
+   ``rows_per_chunk``. The list is cut to ``max_hot`` entries by a top-k, so
+   its size is bounded no matter how large the data grows; it is fetched
+   once and broadcast as a small local table. Each listed vessel gets a chunk
+   width in seconds so that a chunk holds about ``rows_per_chunk`` rows; all
+   other vessels form a single chunk. Chunks are whole seconds, so tied
+   times always share a chunk. When no vessel is that heavy, the plan is a
+   plain window per vessel with nothing added.
 2. ``ordered_runs`` computes previous positions, flags and chunk-local running
    sums with a window partitioned by (vessel, chunk).
 3. For split vessels only, a small table with one row per chunk carries the
@@ -73,7 +76,11 @@ class Chunking:
             F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n")).cast("long"),
         )
         hot = stats.select(*keys, width.alias(WIDTH))
-        return cls(keys=keys, hot=hot)
+        rows = hot.collect()
+        if not rows:
+            return cls(keys=keys, hot=None)
+        spark = points.sparkSession
+        return cls(keys=keys, hot=spark.createDataFrame(rows, hot.schema))
 
     @classmethod
     def none(cls, keys: Sequence[str] = ("MMSI",)) -> "Chunking":
@@ -120,6 +127,8 @@ def ordered_runs(
     up to the row's own.
     """
     keys = chunking.keys
+    if chunking.hot is None:
+        return _plain_runs(points, keys, flag_rule, first_flag, id_col, keep_prev)
     df = chunking.apply(points)
     part = [*keys, WIDTH, CHUNK]
     w = Window.partitionBy(*part).orderBy(*ORDER_COLUMNS)
@@ -165,6 +174,21 @@ def ordered_runs(
     return out.drop("_pl", "_pt", "_head", "_tail", "_flag", "_run", "_base", "_prev_pos")
 
 
+def _plain_runs(points: DataFrame, keys: list[str], flag_rule: FlagRule, first_flag: int, id_col: str,
+                keep_prev: bool) -> DataFrame:
+    """The single-window form, used when no vessel needs splitting."""
+    w = Window.partitionBy(*keys).orderBy(*ORDER_COLUMNS)
+    w_time = Window.partitionBy(*keys).orderBy("BaseDateTime").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    df = points.withColumn("prev_lon", F.lag("LON").over(w)).withColumn("prev_lat", F.lag("LAT").over(w))
+    first = F.lag("BaseDateTime").over(w).isNull()
+    flag = F.when(first, F.lit(first_flag)).otherwise(
+        flag_rule(F.col("prev_lon"), F.col("prev_lat"), F.col("LON"), F.col("LAT")))
+    out = df.withColumn("_flag", flag.cast("long")).withColumn(id_col, F.sum("_flag").over(w_time)).drop("_flag")
+    return out if keep_prev else out.drop("prev_lon", "prev_lat")
+
+
 def previous_positions(points: DataFrame, chunking: Chunking) -> DataFrame:
     """Add the previous report's ``prev_lon``, ``prev_lat`` (NULL for the first)."""
     out = ordered_runs(points, chunking, lambda pl, pt, lo, la: F.lit(0), 0, "_ignored")

@@ -67,7 +67,9 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, dest: str, modifie
     unpacked = A.unpack_archives(archives)
     parsed = A.parse_lines(A.archive_lines(unpacked))
     write_partitions(with_day(parsed).select(*PING_COLUMNS, "source_file", "day"), dest, ["day", "source_file"])
-    bad = [r["archive"] for r in A.unreadable_archives(unpacked).collect()]
+    # The unreadable list is small (one row per broken file) and is fetched
+    # to return it and write the report.
+    bad = sorted(r["archive"] for r in A.archive_status(archives).where("NOT readable").collect())
     report_dir = report_dir or dest.rstrip("/") + "_report"
     spark.createDataFrame([(p,) for p in bad], "archive string").write.mode("overwrite").json(
         os.path.join(report_dir, "unreadable"))

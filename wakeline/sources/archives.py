@@ -106,7 +106,36 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     a marker row with line_no 0 and no text, so empty members are still
     visible; an unreadable archive gives a single row with readable false.
     """
-    return archives.select("path", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    src = archives.select("path", "content")
+    # Each archive is unpacked by one task. When the table arrives in fewer
+    # splits than the cluster has cores (a few large row groups), spread the
+    # archives first; a table already split finely is not shuffled.
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = src.rdd.getNumPartitions()
+    except Exception:
+        splits = cores
+    if splits < cores:
+        src = src.repartition(cores, "path")
+    return src.mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+
+
+def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        ok = []
+        for content in pdf["content"]:
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    zf.infolist()
+                ok.append(True)
+            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                ok.append(False)
+        yield pd.DataFrame({"archive": pdf["path"], "readable": ok})
+
+
+def archive_status(archives: DataFrame) -> DataFrame:
+    """Whether each archive opens as a ZIP file; reads only its directory, decompresses nothing."""
+    return archives.select("path", "content").mapInPandas(_status_batches, "archive string, readable boolean")
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:
