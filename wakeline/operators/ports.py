@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, track_point_m
 
-# Port lists are dimension tables; beyond this many rows the track-port test
-# switches from a broadcast to a grid-cell equi-join.
-MAX_BROADCAST_PORTS = 100_000
+# Port lists are small dimension tables. Up to this many rows the track-port
+# existence test carries them inside the expression; beyond it the test runs
+# as a latitude-band equi-join.
+MAX_BROADCAST_PORTS = 5_000
 
 
 def _whole_int(raw, what: str):
@@ -177,19 +178,53 @@ def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 10
     return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= F.lit(float(distance_m))).drop(*_HELPERS)
 
 
+def near_any_port(ports: DataFrame, distance_m: float = 100.0, track_col: str = "track"):
+    """A Column: whether any port lies within distance_m of the track's line.
+
+    The port list is a small dimension; after a row-count check it is carried
+    into the expression as a literal array, so the test needs no join and each
+    track stops at its first matching port. Each port is first tested against
+    the track's box widened by the distance, and only then measured exactly.
+    """
+    rows = ports.select(F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
+        .limit(MAX_BROADCAST_PORTS + 1).collect()
+    if len(rows) > MAX_BROADCAST_PORTS:
+        raise ValueError("port list too large to inline; use tracks_near_ports(..., broadcast=False)")
+    if not rows:
+        return F.lit(False)
+    dlat = distance_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
+    plist = F.array(*[
+        F.struct(F.lit(r["lat"]).alias("lat"), F.lit(r["lon"]).alias("lon"),
+                 F.lit(dlat / math.cos(math.radians(r["lat"])) if math.cos(math.radians(r["lat"])) > 1e-9 else 360.0)
+                 .alias("dlon"))
+        for r in rows
+    ])
+    lons = F.transform(track_col, lambda v: v["lon"])
+    lats = F.transform(track_col, lambda v: v["lat"])
+    lon0, lon1, lat0, lat1 = F.array_min(lons), F.array_max(lons), F.array_min(lats), F.array_max(lats)
+    span = lon1 - lon0
+
+    def hit(p):
+        lat_ok = p["lat"].between(lat0 - F.lit(dlat), lat1 + F.lit(dlat))
+        lon_ok = (span >= 180.0) | (p["dlon"] >= 180.0) | (
+            F.pmod(p["lon"] - lon0 + p["dlon"], F.lit(360.0)) <= span + 2 * p["dlon"])
+        return F.when(lat_ok & lon_ok, track_point_m(F.col(track_col), p["lon"], p["lat"]) <= F.lit(float(distance_m))) \
+            .otherwise(F.lit(False))
+
+    return F.coalesce(F.exists(plist, hit), F.lit(False))
+
+
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
                       broadcast: bool | None = None) -> DataFrame:
     """Tracks with at least one port within distance_m of the line, once each.
 
-    With a small port list this is a broadcast left-semi join, where each
-    track stops probing at its first match. Otherwise the matching keys come
-    from the band join and select the tracks with a semi join.
+    With a small port list (checked by a count) this is a filter with the
+    ports inlined, needing no join; otherwise the matching keys come from
+    the band join and select the tracks with a semi join.
     """
     if broadcast is None:
         broadcast = port_count_fits_broadcast(ports)
     if not broadcast:
         keys = track_port_pairs(tracks.select("MMSI", "segment_id", "track"), ports, distance_m)
         return tracks.join(keys.select("MMSI", "segment_id"), ["MMSI", "segment_id"], "left_semi")
-    t, p, box, dist = _near_line(tracks, ports, distance_m)
-    out = t.join(F.broadcast(p), box & (dist <= F.lit(float(distance_m))), "left_semi")
-    return out.drop("_lon0", "_lon1", "_lat0", "_lat1")
+    return tracks.where(near_any_port(ports, distance_m))

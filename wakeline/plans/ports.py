@@ -119,17 +119,21 @@ def port_track_counts(spark: SparkSession, tables_dir: str, distance_m: float =
 def port_tracks_summary(spark: SparkSession, tables_dir: str, distance_m: float = 100.0) -> DataFrame:
     """Candidate centroid tracks, those passing a port, and their vessels, in one pass.
 
-    The port test runs as a broadcast left-outer existence flag, so the
-    candidates are built once and counted with and without the filter.
+    With a small port list every candidate gets an existence flag from the
+    inlined port test, so the candidates are built once and counted with and
+    without it; a large list goes through the band join instead.
     """
     cand = centroid_tracks(spark, tables_dir)
     ports = load_ports(spark, tables_dir)
-    matched = P.tracks_near_ports(cand.select("MMSI", "segment_id", "track"), ports, distance_m) \
-        .select("MMSI", "segment_id", F.lit(True).alias("_m"))
-    flagged = cand.select("MMSI", "segment_id").join(matched, ["MMSI", "segment_id"], "left")
+    if P.port_count_fits_broadcast(ports):
+        flagged = cand.select("MMSI", P.near_any_port(ports, distance_m).alias("_m"))
+    else:
+        matched = P.tracks_near_ports(cand.select("MMSI", "segment_id", "track"), ports, distance_m, False) \
+            .select("MMSI", "segment_id", F.lit(True).alias("_m"))
+        flagged = cand.select("MMSI", "segment_id").join(matched, ["MMSI", "segment_id"], "left")
     return flagged.agg(
         F.count(F.lit(1)).alias("n_candidates"),
-        F.count(F.col("_m")).alias("n_matching"),
+        F.count(F.when(F.col("_m"), F.lit(1))).alias("n_matching"),
         F.count_distinct(F.when(F.col("_m"), F.col("MMSI"))).alias("n_vessels"),
     )
 
