@@ -81,13 +81,13 @@ def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact track count with a HyperLogLog++ estimate of distinct vessels.
 
-    One global sketch with a 0.2% target error: about half a megabyte of
-    registers, so small counts come out exact (linear counting) and large
-    ones stay well within 2%.
+    One global sketch with a 0.5% target error (65,536 registers), so small
+    counts almost always come out exact (linear counting) and large ones
+    stay well within 2%.
     """
     return vessel_tracks(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("n_tracks"),
-        F.approx_count_distinct("MMSI", 0.002).alias("n_vessels_approx"),
+        F.approx_count_distinct("MMSI", 0.005).alias("n_vessels_approx"),
     )
 
 
