@@ -14,6 +14,7 @@ CASES = [
     ("vessel_tracks", tracks.vessel_tracks, tracks.VESSEL_TRACKS_SQL),
     ("track_summary", tracks.track_summary, tracks.TRACK_SUMMARY_SQL),
     ("daily_track_summary", tracks.daily_track_summary, tracks.DAILY_TRACK_SUMMARY_SQL),
+    ("vessel_daily_distance", tracks.vessel_daily_distance, tracks.VESSEL_DAILY_DISTANCE_SQL),
     ("ping_clusters", clusters.ping_clusters, clusters.PING_CLUSTERS_SQL),
     ("clustered_points", clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),
     ("cluster_sizes", clusters.cluster_sizes, clusters.CLUSTER_SIZES_SQL),

@@ -140,3 +140,30 @@ DAILY_TRACK_SUMMARY_SQL = (
     f"FROM (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-03-28', INTERVAL 1 DAY)) AS DATE) AS day) d "
     f"LEFT JOIN ({_q.vessel_tracks(_q.daily(), keys='day, MMSI')}) t ON t.day = d.day GROUP BY d.day"
 )
+
+
+def vessel_daily_distance(spark: SparkSession, tables_dir: str, max_gap_m: float = 500.0) -> DataFrame:
+    """Per vessel and calendar day: reports, metres sailed and jumps.
+
+    Steps come from the great-circle steps between consecutive reports; a
+    step belongs to the day of its later report. Steps up to ``max_gap_m``
+    add to ``distance_m``; longer ones (jumps, which cut segments) are only
+    counted. The per-vessel partitioning of the steps is kept, so the daily
+    totals need no further shuffle.
+    """
+    steps = ping_sphere_steps(spark, tables_dir)
+    within = F.col("step_m") <= F.lit(float(max_gap_m))
+    return steps.groupBy("MMSI", F.to_date("BaseDateTime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_pings"),
+        F.count("step_m").alias("n_steps"),
+        F.coalesce(F.sum(F.when(within, F.col("step_m"))), F.lit(0.0)).alias("distance_m"),
+        F.count(F.when(~within, F.lit(1))).alias("n_jumps"),
+    )
+
+
+VESSEL_DAILY_DISTANCE_SQL = (
+    f"SELECT MMSI, CAST(BaseDateTime AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS n_pings, "
+    f"CAST(COUNT(step_m) AS BIGINT) AS n_steps, COALESCE(SUM(step_m) FILTER (WHERE step_m <= 500.0), 0.0) AS distance_m, "
+    f"CAST(COUNT(*) FILTER (WHERE step_m > 500.0) AS BIGINT) AS n_jumps "
+    f"FROM ({PING_SPHERE_STEPS_SQL}) GROUP BY 1, 2"
+)
