@@ -33,6 +33,7 @@ CASES = [
     ("port_track_counts", ports.port_track_counts, ports.PORT_TRACK_COUNTS_SQL),
     ("port_tracks_summary", ports.port_tracks_summary, ports.PORT_TRACKS_SUMMARY_SQL),
     ("daily_port_tracks", ports.daily_port_tracks, ports.DAILY_PORT_TRACKS_SQL),
+    ("port_visits", ports.port_visits, ports.PORT_VISITS_SQL),
     ("repeated_ping_rows", quality.repeated_ping_rows, quality.REPEATED_PING_ROWS_SQL),
     ("time_ties", quality.time_ties, quality.TIME_TIES_SQL),
     ("position_quality", quality.position_quality, quality.POSITION_QUALITY_SQL),

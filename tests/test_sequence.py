@@ -101,6 +101,7 @@ JOBS = [
     ("clustered_points", PC.clustered_points),
     ("centroid_tracks", PP.centroid_tracks),
     ("daily_clustered_points", PC.daily_clustered_points),
+    ("port_visits", PP.port_visits),
 ]
 
 

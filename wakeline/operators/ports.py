@@ -214,6 +214,30 @@ def near_any_port(ports: DataFrame, distance_m: float = 100.0, track_col: str =
     return F.coalesce(F.exists(plist, hit), F.lit(False))
 
 
+def nearest_port(ports: DataFrame, radius_m: float = 500.0, lon: str = "LON", lat: str = "LAT"):
+    """A Column: RANK of the nearest port strictly within radius_m (great circle), else NULL.
+
+    The port list (checked to be small) is inlined; a latitude test skips
+    the trigonometry for ports that cannot be near. Equal distances go to
+    the smaller rank.
+    """
+    rows = ports.select("RANK", F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
+        .limit(MAX_BROADCAST_PORTS + 1).collect()
+    if len(rows) > MAX_BROADCAST_PORTS:
+        raise ValueError("port list too large to inline; use near_point_pairs")
+    if not rows:
+        return F.lit(None).cast("int")
+    band = radius_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
+    plist = F.array(*[F.struct(F.lit(int(r["RANK"])).alias("rank"), F.lit(r["lat"]).alias("lat"),
+                               F.lit(r["lon"]).alias("lon")) for r in rows])
+    la, lo = F.col(lat).cast("double"), F.col(lon).cast("double")
+    cands = F.transform(plist, lambda p: F.struct(
+        F.when(F.abs(la - p["lat"]) <= F.lit(band), haversine_m(lo, la, p["lon"], p["lat"])).alias("d"),
+        p["rank"].alias("rank")))
+    near = F.filter(cands, lambda c: c["d"] < F.lit(float(radius_m)))
+    return F.array_min(near)["rank"]
+
+
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
                       broadcast: bool | None = None) -> DataFrame:
     """Tracks with at least one port within distance_m of the line, once each.

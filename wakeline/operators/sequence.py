@@ -106,7 +106,7 @@ class Chunking:
         return out.withColumn(CHUNK, chunk)
 
 
-FlagRule = Callable[[Column, Column, Column, Column], Column]
+FlagRule = Callable[..., Column]
 
 
 def ordered_runs(
@@ -116,36 +116,44 @@ def ordered_runs(
     first_flag: int,
     id_col: str,
     keep_prev: bool = True,
+    values: Sequence[str] = ("LON", "LAT"),
 ) -> DataFrame:
-    """Add ``prev_lon``, ``prev_lat`` and a running id to time-ordered reports.
+    """Add a running id (and the previous row's values) to time-ordered rows.
 
     ``points`` needs the key columns, ``BaseDateTime`` (not NULL), ``LON`` and
-    ``LAT`` (double, nullable). Rows are ordered per key by time, then LON,
-    then LAT, NULLs first. ``flag_rule(prev_lon, prev_lat, lon, lat)`` gives the
-    0/1 flag of a row that has a previous row; a key's first row gets
-    ``first_flag``. The id is the sum of flags over the key's rows with a time
-    up to the row's own.
+    ``LAT``. Rows are ordered per key by time, then LON, then LAT, NULLs
+    first. ``flag_rule(*previous values, *current values)`` gives the 0/1
+    flag of a row that has a previous row, over the columns in ``values``
+    (by default the position, so the rule is ``(prev_lon, prev_lat, lon,
+    lat)``); a key's first row gets ``first_flag``. The id is the sum of
+    flags over the key's rows with a time up to the row's own. With
+    ``keep_prev`` the previous values come out as ``prev_<name>`` columns
+    (``prev_lon``, ``prev_lat`` for the position).
     """
     keys = chunking.keys
+    values = list(values)
     if chunking.hot is None:
-        return _plain_runs(points, keys, flag_rule, first_flag, id_col, keep_prev)
+        return _plain_runs(points, keys, flag_rule, first_flag, id_col, keep_prev, values)
     df = chunking.apply(points)
     part = [*keys, WIDTH, CHUNK]
     w = Window.partitionBy(*part).orderBy(*ORDER_COLUMNS)
     w_time = Window.partitionBy(*part).orderBy("BaseDateTime").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    lagged = [f"_p{i}" for i in range(len(values))]
+    for name, v in zip(lagged, values):
+        df = df.withColumn(name, F.lag(v).over(w))
     df = (
-        df.withColumn("_pl", F.lag("LON").over(w))
-        .withColumn("_pt", F.lag("LAT").over(w))
-        .withColumn("_head", F.lag("BaseDateTime").over(w).isNull())
+        df.withColumn("_head", F.lag("BaseDateTime").over(w).isNull())
         .withColumn("_tail", F.lead("BaseDateTime").over(w).isNull())
     )
-    inner = F.when(F.col("_head"), F.lit(0)).otherwise(flag_rule(F.col("_pl"), F.col("_pt"), F.col("LON"), F.col("LAT")))
+    inner = F.when(F.col("_head"), F.lit(0)).otherwise(
+        flag_rule(*[F.col(c) for c in lagged], *[F.col(v) for v in values]))
     df = df.withColumn("_flag", inner.cast("long")).withColumn("_run", F.sum("_flag").over(w_time))
 
     split = df.where(F.col(WIDTH).isNotNull())
-    pos = F.struct(F.col("LON").alias("lon"), F.col("LAT").alias("lat"))
+    fields = [f"v{i}" for i in range(len(values))]
+    pos = F.struct(*[F.col(v).alias(f) for v, f in zip(values, fields)])
     summary = split.groupBy(*part).agg(
         F.max(F.when(F.col("_head"), pos)).alias("_first_pos"),
         F.max(F.when(F.col("_tail"), pos)).alias("_last_pos"),
@@ -153,10 +161,9 @@ def ordered_runs(
     )
     wk = Window.partitionBy(*keys).orderBy(CHUNK)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    prev_pos = F.lag("_last_pos").over(wk)
-    summary = summary.withColumn("_prev_pos", prev_pos)
+    summary = summary.withColumn("_prev_pos", F.lag("_last_pos").over(wk))
     head_flag = F.when(F.col("_prev_pos").isNull(), F.lit(first_flag)).otherwise(
-        flag_rule(F.col("_prev_pos.lon"), F.col("_prev_pos.lat"), F.col("_first_pos.lon"), F.col("_first_pos.lat"))
+        flag_rule(*[F.col(f"_prev_pos.{f}") for f in fields], *[F.col(f"_first_pos.{f}") for f in fields])
     ).cast("long")
     summary = summary.withColumn("_head_flag", head_flag)
     summary = summary.withColumn(
@@ -166,27 +173,30 @@ def ordered_runs(
     ).select(*part, "_base", "_prev_pos")
 
     out = df.join(summary, part, "left")
-    prev_lon = F.when(F.col("_head"), F.col("_prev_pos.lon")).otherwise(F.col("_pl"))
-    prev_lat = F.when(F.col("_head"), F.col("_prev_pos.lat")).otherwise(F.col("_pt"))
     out = out.withColumn(id_col, F.coalesce(F.col("_base"), F.lit(first_flag).cast("long")) + F.col("_run"))
     if keep_prev:
-        out = out.withColumn("prev_lon", prev_lon).withColumn("prev_lat", prev_lat)
-    return out.drop("_pl", "_pt", "_head", "_tail", "_flag", "_run", "_base", "_prev_pos")
+        for name, v, f in zip(lagged, values, fields):
+            prev = F.when(F.col("_head"), F.col(f"_prev_pos.{f}")).otherwise(F.col(name))
+            out = out.withColumn(f"prev_{v.lower()}", prev)
+    return out.drop(*lagged, "_head", "_tail", "_flag", "_run", "_base", "_prev_pos")
 
 
 def _plain_runs(points: DataFrame, keys: list[str], flag_rule: FlagRule, first_flag: int, id_col: str,
-                keep_prev: bool) -> DataFrame:
+                keep_prev: bool, values: list[str]) -> DataFrame:
     """The single-window form, used when no vessel needs splitting."""
     w = Window.partitionBy(*keys).orderBy(*ORDER_COLUMNS)
     w_time = Window.partitionBy(*keys).orderBy("BaseDateTime").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    df = points.withColumn("prev_lon", F.lag("LON").over(w)).withColumn("prev_lat", F.lag("LAT").over(w))
+    prev_names = [f"prev_{v.lower()}" for v in values]
+    df = points
+    for name, v in zip(prev_names, values):
+        df = df.withColumn(name, F.lag(v).over(w))
     first = F.lag("BaseDateTime").over(w).isNull()
     flag = F.when(first, F.lit(first_flag)).otherwise(
-        flag_rule(F.col("prev_lon"), F.col("prev_lat"), F.col("LON"), F.col("LAT")))
+        flag_rule(*[F.col(n) for n in prev_names], *[F.col(v) for v in values]))
     out = df.withColumn("_flag", flag.cast("long")).withColumn(id_col, F.sum("_flag").over(w_time)).drop("_flag")
-    return out if keep_prev else out.drop("prev_lon", "prev_lat")
+    return out if keep_prev else out.drop(*prev_names)
 
 
 def previous_positions(points: DataFrame, chunking: Chunking) -> DataFrame:

@@ -174,6 +174,33 @@ def port_tracks_sampled(spark: SparkSession, tables_dir: str, n: int = 1000, see
     return P.tracks_near_ports(drawn, load_ports(spark, tables_dir), distance_m)
 
 
+def _port_changed(prev, cur):
+    return F.when(prev.eqNullSafe(cur), F.lit(0)).otherwise(F.lit(1))
+
+
+def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, start=SPAN_START,
+                end=SPAN_END) -> DataFrame:
+    """Visits: runs of a vessel's consecutive reports that are near the same port.
+
+    Each report is tagged with the nearest port within ``radius_m`` (or none);
+    a new run starts wherever that tag changes from one report to the next,
+    so a report away from every port (or without a position) ends a visit.
+    One row per visit: vessel, port, run id, arrival, departure and reports.
+    Runs use the same split-safe per-vessel scan as clusters and segments.
+    """
+    from wakeline.operators.sequence import ordered_runs
+    from wakeline.plans.pipeline import plan_chunks
+
+    pts = ranged_positions(read_pings(spark, tables_dir), start, end).drop("VesselName")
+    pts = pts.withColumn("port", P.nearest_port(load_ports(spark, tables_dir), radius_m))
+    runs = ordered_runs(pts, plan_chunks(spark, pts), _port_changed, 1, "visit_id", keep_prev=False, values=("port",))
+    return runs.where(F.col("port").isNotNull()).groupBy("MMSI", F.col("port").alias("RANK"), "visit_id").agg(
+        F.min("BaseDateTime").alias("arrival"),
+        F.max("BaseDateTime").alias("departure"),
+        F.count(F.lit(1)).alias("n_pings"),
+    )
+
+
 # Reference SQL (DuckDB) stating what the jobs above return; tests compare with it.
 
 LOAD_PORTS_SQL = _q.load_ports()
@@ -235,3 +262,21 @@ DAILY_PORT_TRACKS_SQL = (
     f"({_q.track_port_pairs(_DAILY_TRACKS, keys='day, MMSI, segment_id')}) x "
     f"WHERE x.day = c.day AND x.MMSI = c.MMSI AND x.segment_id = c.segment_id)"
 )
+
+_TAGGED = (
+    f"WITH _p AS (SELECT *, row_number() OVER () AS _id FROM ({_q.ranged()})), "
+    f"_o AS (SELECT RANK, CAST(LAT AS DOUBLE) AS p_lat, CAST(LON AS DOUBLE) AS p_lon FROM ({LOAD_PORTS_SQL})), "
+    f"_d AS (SELECT _id, RANK, {_q.hav('LON', 'LAT', 'p_lon', 'p_lat')} AS d FROM _p, _o), "
+    f"_n AS (SELECT _id, FIRST(RANK ORDER BY d, RANK) AS port FROM _d WHERE d < 500.0 GROUP BY _id) "
+    f"SELECT _p.*, _n.port FROM _p LEFT JOIN _n USING (_id)"
+)
+
+PORT_VISITS_SQL = (
+    f"SELECT MMSI, port AS RANK, visit_id, MIN(BaseDateTime) AS arrival, MAX(BaseDateTime) AS departure, "
+    f"CAST(COUNT(*) AS BIGINT) AS n_pings FROM ("
+    f"SELECT *, CAST(SUM(_f) OVER (PARTITION BY MMSI ORDER BY BaseDateTime RANGE BETWEEN UNBOUNDED PRECEDING "
+    f"AND CURRENT ROW) AS BIGINT) AS visit_id FROM ("
+    f"SELECT *, CASE WHEN _rn = 1 THEN 1 WHEN port IS NOT DISTINCT FROM _pp THEN 0 ELSE 1 END AS _f FROM ("
+    f"SELECT *, LAG(port) OVER _w AS _pp, ROW_NUMBER() OVER _w AS _rn FROM ({_TAGGED}) "
+    f"WINDOW _w AS (PARTITION BY MMSI ORDER BY {_q.ORDER})))) WHERE port IS NOT NULL GROUP BY MMSI, port, visit_id"
+)
