@@ -47,12 +47,19 @@ def epoch_seconds(col: str | Column = "BaseDateTime") -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
+def literal_table(spark, rows, schema) -> DataFrame:
+    """A small table held as literals in the plan: no Python worker reads it."""
+    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 @dataclass
 class Chunking:
     """Which vessels are split into time chunks, and how wide the chunks are."""
 
     keys: list[str]
     hot: DataFrame | None
+    hot_keys: list | None = None
 
     @classmethod
     def plan(cls, points: DataFrame, keys: Sequence[str] = ("MMSI",), rows_per_chunk: int = 1_000_000,
@@ -79,8 +86,8 @@ class Chunking:
         rows = hot.collect()
         if not rows:
             return cls(keys=keys, hot=None)
-        spark = points.sparkSession
-        return cls(keys=keys, hot=spark.createDataFrame(rows, hot.schema))
+        hot_keys = [r[keys[0]] for r in rows] if len(keys) == 1 else None
+        return cls(keys=keys, hot=literal_table(points.sparkSession, rows, hot.schema), hot_keys=hot_keys)
 
     @classmethod
     def none(cls, keys: Sequence[str] = ("MMSI",)) -> "Chunking":
@@ -152,6 +159,10 @@ def ordered_runs(
     df = df.withColumn("_flag", inner.cast("long")).withColumn("_run", F.sum("_flag").over(w_time))
 
     split = df.where(F.col(WIDTH).isNotNull())
+    if chunking.hot_keys and len(keys) == 1:
+        # A literal list of the split vessels reaches the scan, so storage
+        # statistics can skip data of other vessels in this second pass.
+        split = split.where(F.col(keys[0]).isin(chunking.hot_keys))
     fields = [f"v{i}" for i in range(len(values))]
     pos = F.struct(*[F.col(v).alias(f) for v, f in zip(values, fields)])
     summary = split.groupBy(*part).agg(

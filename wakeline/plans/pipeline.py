@@ -16,6 +16,7 @@ from wakeline.operators.filters import positions, time_window
 from wakeline.operators.sequence import Chunking
 from wakeline.operators.tracks import assemble_tracks, assign_segments, min_points
 from wakeline.settings import SPAN_END, SPAN_START, max_hot_vessels, rows_per_chunk
+from wakeline.sources.stage import materialize
 
 
 def plan_chunks(spark: SparkSession, points: DataFrame, keys: Sequence[str] = ("MMSI",)) -> Chunking:
@@ -80,5 +81,9 @@ def centroid_tracks(spark: SparkSession, points: DataFrame, max_step_m: float =
     """
     chunking = plan_chunks(spark, points, keys)
     cent = centroids(spark, points, max_step_m, keys, chunking)
+    if chunking.hot is not None:
+        # Split vessels need two passes over their centroids; write them once
+        # so the second pass does not recompute the clusters.
+        cent = materialize(spark, cent, "centroids")
     seg = assign_segments(cent.drop("cluster_id"), chunking, max_gap_m)
     return min_points(assemble_tracks(seg, keys), n_min)

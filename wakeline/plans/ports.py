@@ -141,16 +141,8 @@ def port_tracks_summary(spark: SparkSession, tables_dir: str, distance_m: float
 def daily_port_tracks(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
                       distance_m: float = 100.0) -> DataFrame:
     """The flagship run separately for each one-day range; ids restart every day."""
-    from wakeline.plans.pipeline import plan_chunks
-    from wakeline.operators.clusters import assign_clusters, cluster_centroids
-    from wakeline.operators.tracks import assemble_tracks, assign_segments, min_points
-
-    keys = ("day", "MMSI")
     pts = daily_positions(read_pings(spark, tables_dir), start, end)
-    chunking = plan_chunks(spark, pts, keys)
-    cent = cluster_centroids(assign_clusters(pts, chunking, 50.0), keys)
-    seg = assign_segments(cent.drop("cluster_id"), chunking, 100.0)
-    tracks = min_points(assemble_tracks(seg, keys), 3)
+    tracks = _centroid_tracks(spark, pts, 50.0, 100.0, 3, keys=("day", "MMSI"))
     out = P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m)
     return out.select("day", "MMSI", "segment_id", "VesselName", "n_points", "track")
 

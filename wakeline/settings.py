@@ -56,3 +56,10 @@ def rows_per_chunk(spark: SparkSession) -> int:
 def max_hot_vessels(spark: SparkSession) -> int:
     """Upper bound on the broadcast list of split vessels (``wakeline.maxHotVessels``)."""
     return int(spark.conf.get("wakeline.maxHotVessels", "1000"))
+
+
+def stage_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one intermediate table of this run, inside the shared folder."""
+    import uuid
+
+    return os.path.join(shared_dir(spark), "wakeline", "stages", f"{name}-{uuid.uuid4().hex}")

@@ -61,16 +61,23 @@ class VesselStore:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The micro-batch is read twice (stored, then its buckets listed);
+        # keep it for the length of this handler only.
         rows = batch.select(*PING_COLUMNS).withColumn(BUCKET, self.bucket_of()).withColumn("_batch", F.lit(int(batch_id)))
-        write_partitions(rows, self.reports, [BUCKET, "_batch"])
-        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        rows.persist()
+        try:
+            write_partitions(rows, self.reports, [BUCKET, "_batch"])
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        finally:
+            rows.unpersist()
         if not touched:
             return
         stored = spark.read.parquet(self.reports).where(F.col(BUCKET).isin(touched)).select(*PING_COLUMNS, BUCKET)
         out = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of()).withColumn("_marker", F.lit(False))
         # One marker row per touched bucket, so a bucket whose reports now
         # yield no result rows still has its old rows replaced.
-        markers = spark.createDataFrame([(b, True) for b in touched], f"{BUCKET} int, _marker boolean")
+        markers = spark.range(1).select(F.explode(F.array(*[F.lit(int(b)) for b in touched])).alias(BUCKET)) \
+            .select(F.col(BUCKET).cast("int").alias(BUCKET), F.lit(True).alias("_marker"))
         write_partitions(out.unionByName(markers, allowMissingColumns=True), self.results, [BUCKET])
 
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
@@ -204,7 +211,8 @@ def run_port_radius_counts(spark: SparkSession, pings: DataFrame, ports: DataFra
     ranks = [r["RANK"] for r in ports.select("RANK").collect()]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        all_ports = batch.sparkSession.createDataFrame([(r,) for r in ranks], "RANK int")
+        all_ports = batch.sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(int(r)) for r in ranks]).cast("array<int>")).alias("RANK"))
         per_port = batch.groupBy("RANK").agg(F.sum("_n").alias("n_pings"), F.count(F.lit(1)).alias("n_vessels"))
         out = all_ports.join(per_port, "RANK", "left").select(
             "RANK",
@@ -240,7 +248,11 @@ def run_archive_ingest(spark: SparkSession, archives: DataFrame, dest: str, root
     from wakeline.plans.ingest import ingest_archives
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_archives(batch.sparkSession, batch, dest, report_dir=os.path.join(root, "reports", f"batch={batch_id}"))
+        batch.persist()
+        try:
+            ingest_archives(batch.sparkSession, batch, dest, report_dir=os.path.join(root, "reports", f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return _start(archives, os.path.join(root, "checkpoint"), handle, available_now)
 
