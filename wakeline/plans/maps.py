@@ -75,7 +75,10 @@ def vessel_tracks_map(spark: SparkSession, tables_dir: str, out: str | None = No
     PT.vessel_tracks(spark, tables_dir).write.mode("overwrite").parquet(tracks_path)
     tracks = spark.read.parquet(tracks_path)
     summary = _summary(tracks).first()
-    first = tracks.orderBy("MMSI", "segment_id").limit(cap)
+    # The top-k runs over the narrow keys; the (at most cap) chosen keys then
+    # select the tracks, so no task ever gathers cap tracks per partition.
+    first_keys = tracks.select("MMSI", "segment_id").orderBy("MMSI", "segment_id").limit(cap)
+    first = tracks.join(F.broadcast(first_keys), ["MMSI", "segment_id"], "left_semi")
     features = L.track_features(first)
     report = {"n_tracks": summary["n_tracks"], "n_vessels": summary["n_vessels"], "center": None}
     if summary["n_tracks"] > 0:
