@@ -113,6 +113,16 @@ def wrap_degrees(x: Column) -> Column:
     return F.pmod(x + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Higher-order functions run interpreted, where every reference to a
+    shared sub-expression would be computed again; binding it through a
+    one-element array computes it a single time per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def point_segment_m(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     """Euclidean distance from the origin to the segment A-B in a plane.
 
@@ -138,18 +148,24 @@ def track_point_m(track, lon, lat) -> Column:
     plon, plat = _d(lon), _d(lat)
     kx = F.lit(EARTH_RADIUS_M) * F.cos(F.radians(plat)) * F.lit(math.pi / 180.0)
     ky = F.lit(EARTH_RADIUS_M * math.pi / 180.0)
-    planar = F.transform(
-        trk,
-        lambda v: F.struct(
-            (wrap_degrees(v["lon"] - plon) * kx).alias("x"),
-            ((v["lat"] - plat) * ky).alias("y"),
-        ),
-    )
-    n = F.size(planar)
-    edges = F.zip_with(
-        F.slice(planar, 1, F.greatest(n - 1, F.lit(1))),
-        F.slice(planar, 2, F.greatest(n - 1, F.lit(1))),
-        lambda a, b: point_segment_m(a["x"], a["y"], b["x"], b["y"]),
-    )
-    vertex = F.sqrt(F.pow(planar[0]["x"], 2) + F.pow(planar[0]["y"], 2))
-    return F.when(n == 0, F.lit(None).cast("double")).when(n == 1, vertex).otherwise(F.array_min(edges))
+
+    def least(planar):
+        n = F.size(planar)
+        edges = F.zip_with(
+            F.slice(planar, 1, F.greatest(n - 1, F.lit(1))),
+            F.slice(planar, 2, F.greatest(n - 1, F.lit(1))),
+            lambda a, b: point_segment_m(a["x"], a["y"], b["x"], b["y"]),
+        )
+        vertex = F.sqrt(F.pow(planar[0]["x"], 2) + F.pow(planar[0]["y"], 2))
+        return F.when(n == 0, F.lit(None).cast("double")).when(n == 1, vertex).otherwise(F.array_min(edges))
+
+    def project(k):
+        return F.transform(
+            trk,
+            lambda v: F.struct(
+                (wrap_degrees(v["lon"] - plon) * k["kx"]).alias("x"),
+                ((v["lat"] - plat) * ky).alias("y"),
+            ),
+        )
+
+    return let(F.struct(kx.alias("kx")), lambda k: let(project(k), least))

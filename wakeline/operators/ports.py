@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, track_point_m
+from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, let, track_point_m
 
 # Port lists are small dimension tables. Up to this many rows the track-port
 # existence test carries them inside the expression; beyond it the test runs
@@ -201,17 +201,19 @@ def near_any_port(ports: DataFrame, distance_m: float = 100.0, track_col: str =
     ])
     lons = F.transform(track_col, lambda v: v["lon"])
     lats = F.transform(track_col, lambda v: v["lat"])
-    lon0, lon1, lat0, lat1 = F.array_min(lons), F.array_max(lons), F.array_min(lats), F.array_max(lats)
-    span = lon1 - lon0
+    box = F.struct(F.array_min(lons).alias("lon0"), F.array_max(lons).alias("lon1"),
+                   F.array_min(lats).alias("lat0"), F.array_max(lats).alias("lat1"))
 
-    def hit(p):
-        lat_ok = p["lat"].between(lat0 - F.lit(dlat), lat1 + F.lit(dlat))
+    def hit(p, b):
+        span = b["lon1"] - b["lon0"]
+        lat_ok = p["lat"].between(b["lat0"] - F.lit(dlat), b["lat1"] + F.lit(dlat))
         lon_ok = (span >= 180.0) | (p["dlon"] >= 180.0) | (
-            F.pmod(p["lon"] - lon0 + p["dlon"], F.lit(360.0)) <= span + 2 * p["dlon"])
+            F.pmod(p["lon"] - b["lon0"] + p["dlon"], F.lit(360.0)) <= span + 2 * p["dlon"])
         return F.when(lat_ok & lon_ok, track_point_m(F.col(track_col), p["lon"], p["lat"]) <= F.lit(float(distance_m))) \
             .otherwise(F.lit(False))
 
-    return F.coalesce(F.exists(plist, hit), F.lit(False))
+    # The box is computed once per track and shared by every port test.
+    return F.coalesce(let(box, lambda b: F.exists(plist, lambda p: hit(p, b))), F.lit(False))
 
 
 def nearest_port(ports: DataFrame, radius_m: float = 500.0, lon: str = "LON", lat: str = "LAT"):

@@ -44,18 +44,15 @@ def assemble_tracks(segmented: DataFrame, keys: Sequence[str] = ("MMSI",), id_co
     keys = list(keys)
     ok = F.col("LON").isNotNull() & F.col("LAT").isNotNull()
     vertex = F.when(ok, F.struct(F.col("BaseDateTime").alias("t"), F.col("LON").alias("lon"), F.col("LAT").alias("lat")))
+    # The line is finished inside the aggregate's own output, so later filters
+    # on it (port tests) read a column instead of re-deriving it.
+    ordered = F.sort_array(F.collect_list(vertex))
+    track = F.transform(ordered, lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
     agg = segmented.groupBy(*keys, id_col).agg(
         F.min("VesselName").alias("VesselName"),
-        F.sort_array(F.collect_list(vertex)).alias("_pts"),
-    )
-    track = F.transform(F.col("_pts"), lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
-    return agg.select(
-        *keys,
-        id_col,
-        "VesselName",
-        F.size("_pts").cast("long").alias("n_points"),
         track.alias("track"),
     )
+    return agg.select(*keys, id_col, "VesselName", F.size("track").cast("long").alias("n_points"), "track")
 
 
 def min_points(tracks: DataFrame, n: int = 3) -> DataFrame:
