@@ -40,9 +40,9 @@ def write_partitions(df: DataFrame, dest: str, by: list[str], replace_all: bool
 
 
 def read_archive_table(spark: SparkSession, dest: str) -> DataFrame:
-    """The ingested ping table with its partition columns typed explicitly."""
-    return spark.read.schema(ARCHIVE_TABLE_SCHEMA).parquet(dest)
+    """The ingested ping table with its partition columns typed explicitly, in table order."""
+    return spark.read.schema(ARCHIVE_TABLE_SCHEMA).parquet(dest).select(*ARCHIVE_TABLE_SCHEMA.fieldNames())
 
 
 def read_day_table(spark: SparkSession, dest: str) -> DataFrame:
-    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(dest)
+    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(dest).select(*DAY_TABLE_SCHEMA.fieldNames())
