@@ -121,3 +121,25 @@ def test_archive_links_example(spark):
     got = sorted(r.url for r in archive_links(pages).collect())
     assert got == ["http://h/2024/a.zip", "http://h/2024/a.zip", "http://h/b.zip"]
     assert F is not None
+
+
+def test_zip_folder_and_plain_csv_folder(spark, scratch):
+    zips = os.path.join(scratch, "zips")
+    csvs = os.path.join(scratch, "csvs")
+    os.makedirs(zips)
+    os.makedirs(csvs)
+    body = "\r\n".join([HEADER] + GOOD + BAD)
+    with open(os.path.join(zips, "AIS_2024_03_02_Zone009.zip"), "wb") as f:
+        f.write(_zip({"AIS_2024_03_02_Zone009.csv": body}))
+    with open(os.path.join(zips, "AIS_2024_03_03_Zone009.zip"), "wb") as f:
+        f.write(b"PK\x03\x04 cut short")  # made-up broken download
+    with open(os.path.join(csvs, "AIS_2024_03_02_Zone009.csv"), "w", newline="") as f:
+        f.write(body + "\r\n")
+    arch = A.read_archive_files(spark, zips)
+    assert arch.count() == 2
+    from_zip = A.parse_lines(A.archive_lines(A.unpack_archives(arch)))
+    from_csv = A.read_ais_csv(spark, csvs)
+    assert from_zip.count() == 4
+    assert from_zip.exceptAll(from_csv).count() == 0 and from_csv.exceptAll(from_zip).count() == 0
+    bad = [r.archive for r in A.archive_status(arch).where("NOT readable").collect()]
+    assert len(bad) == 1 and bad[0].endswith("AIS_2024_03_03_Zone009.zip")

@@ -40,3 +40,23 @@ def test_wider_distance_never_loses_a_track(spark):
     banded = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0, broadcast=False).collect()}
     pairs = {r.MMSI for r in P.track_port_pairs(tracks, ports, 100.0).collect()}
     assert near == {"1", "2"} and near <= far and banded == near == pairs
+
+
+def test_strict_port_csv(spark, scratch):
+    import os
+
+    from wakeline.sources.tables import read_ports_csv
+
+    path = os.path.join(scratch, "ports.csv")
+    # Made-up port list: other header names, a quoted comma, quoted tonnage, CRLF, no final newline.
+    rows = ['Rank,"Port, Name",State,Tons,Lat,Lon', '1,Port of A & B,AB/CD,"12,345,678",33.75,-118.2',
+            '2,Port of C,CA,"999",30.0,-90.0']
+    with open(path, "w", newline="") as f:
+        f.write("\r\n".join(rows))
+    ports = P.load_ports(read_ports_csv(spark, path))
+    got = {r.RANK: r for r in ports.collect()}
+    assert got[1].TONNAGE == 12345678 and got[1].NAME == "Port of A & B" and got[2].STATE == "CA"
+    with open(path, "w", newline="") as f:
+        f.write("\r\n".join(rows + ["x,bad,row,1,2"]))
+    with pytest.raises(Exception):
+        read_ports_csv(spark, path).collect()

@@ -220,7 +220,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *typed,
         F.substring_index(F.col("member"), ".", 1).alias("source_file"),
         blank.alias("blank"),
-        (F.col("line_no") == 1).alias("header"),
+        F.coalesce(F.col("line_no") == 1, F.lit(False)).alias("header"),
         F.col("_reason").alias("reason"),
     )
 
@@ -257,3 +257,40 @@ def member_summary(unpacked: DataFrame) -> DataFrame:
         F.count(F.when(body & F.col("reason").isNull(), F.lit(1))).alias("n_kept"),
         F.count(F.when(body & F.col("reason").isNotNull(), F.lit(1))).alias("n_rejected"),
     ).select("archive", "member", "readable", "n_lines", "n_kept", "n_rejected")
+
+
+def read_archive_files(spark, folder: str, glob: str = "*.zip", recursive: bool = False) -> DataFrame:
+    """ZIP files in a folder as the archive table: path, modificationTime, length, content.
+
+    Spark's binary file source lists and reads the files on the executors;
+    the result feeds ``unpack_archives`` like the stored archive table.
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    df = reader.load(folder)
+    return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
+                     "length", "content")
+
+
+def read_csv_lines(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Plain (unzipped) CSV report files as lines: archive, member, line_no, line.
+
+    Line numbers are not known when a file is split across tasks, so
+    ``line_no`` is NULL; a header line is then recognised by its content (its
+    MMSI field reads ``MMSI``) and rejected like a repeated header.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).text(folder)
+    name = F.col("_metadata.file_name")
+    return lines.select(
+        F.col("_metadata.file_path").alias("archive"),
+        name.alias("member"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+    )
+
+
+def read_ais_csv(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Typed reports from a folder of plain CSV files, with ``source_file``; bad lines dropped."""
+    c = classify_lines(read_csv_lines(spark, folder, glob))
+    return c.where(~F.col("blank") & F.col("reason").isNull()).select(*PING_COLUMNS, "source_file")
