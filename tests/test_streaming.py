@@ -76,3 +76,31 @@ def test_streamed_clusters_and_counts_equal_batch(spark, scratch):
                                              os.path.join(scratch, "radius"))
         S._finish(q)
         assert _same(spark.read.parquet(target), PP.port_radius_counts(spark, src))
+
+
+def test_streaming_ingest_of_zip_folder_equals_batch(spark, scratch):
+    from tests.test_archives import GOOD, HEADER, _zip
+    from wakeline.plans.ingest import ingest_archives
+    from wakeline.sources import archives as A
+    from wakeline.sources.sinks import read_archive_table
+    from wakeline.streaming.sources import archive_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def drop(name, members):
+        with open(os.path.join(landing, name), "wb") as f:
+            f.write(members)
+
+    drop("AIS_2024_03_01_Zone001.zip", _zip({"AIS_2024_03_01_Zone001.csv": "\n".join([HEADER] + GOOD[:2])}))
+    drop("AIS_2024_03_02_Zone001.zip", b"not a zip file, made up for the test")
+    root = os.path.join(scratch, "stream")
+    dest = os.path.join(root, "pings")
+    S._finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
+    drop("AIS_2024_03_03_Zone001.zip", _zip({"AIS_2024_03_03_Zone001.csv": "\n".join([HEADER] + GOOD[2:])}))
+    S._finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
+    streamed = read_archive_table(spark, dest)
+    batch_dest = os.path.join(scratch, "batch")
+    ingest_archives(spark, A.read_archive_files(spark, landing), batch_dest)
+    assert _same(streamed, read_archive_table(spark, batch_dest))
+    assert streamed.count() == len(GOOD)

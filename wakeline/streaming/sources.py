@@ -19,17 +19,20 @@ def archive_stream(spark: SparkSession, folder: str, glob: str = "*.zip", max_fi
                    fmt: str = "binaryFile") -> DataFrame:
     """Archive files arriving in ``folder`` as (path, modificationTime, length, content).
 
-    ``binaryFile`` reads ZIP files as they land; ``parquet`` reads tables of
-    archive rows in that same shape.
+    ``binaryFile`` reads ZIP files as they land (oldest first); ``parquet``
+    reads tables of archive rows in that same shape.
     """
-    reader = spark.readStream.format(fmt).option("pathGlobFilter", glob)
-    if fmt != "binaryFile":
-        from pyspark.sql import types as T
-
-        reader = reader.schema(T.StructType([
-            T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampNTZType()),
-            T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
-        ]))
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    when = T.TimestampType() if fmt == "binaryFile" else T.TimestampNTZType()
+    schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", when),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+    ])
+    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.load(folder)
+    df = reader.load(folder)
+    return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
+                     "length", "content")
