@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import sqltext as _q
 
 from wakeline.operators import ports as P
-from wakeline.operators.filters import time_window, within_radius
-from wakeline.operators.tracks import track_summary as _track_summary
+from wakeline.operators.filters import within_radius
 from wakeline.plans.pipeline import centroid_tracks as _centroid_tracks
 from wakeline.plans.pipeline import daily_positions, ranged_positions
 from wakeline.settings import SPAN_END, SPAN_START
