@@ -77,7 +77,11 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, dest: str, modifie
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Whole ingest of the archive table into a day and source partitioned Parquet table."""
+    """Whole ingest of the archive table into a day and source partitioned Parquet table.
+
+    Pass ``dest`` to ingest into an existing table: sources present again are
+    replaced, others stay. Without it the table goes to a new run folder.
+    """
     dest = dest or os.path.join(job_dir(spark, "archive_ingest", tables_dir), "pings")
     ingest_archives(spark, read_table(spark, tables_dir, "archives"), dest)
     return read_archive_table(spark, dest)

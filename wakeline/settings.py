@@ -32,13 +32,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, inside the shared folder.
+    """A new folder for one run of a job over given inputs, inside the shared folder.
 
-    The same job over the same inputs always lands in the same folder, so a
-    rerun replaces its earlier output instead of starting a new table.
+    Runs of the same job over the same inputs sit side by side under one
+    folder named after the inputs; each run starts empty, so it never picks
+    up tables or streaming progress left by an earlier run. Callers that want
+    a run to resume or replace an earlier one pass that folder explicitly.
     """
+    import uuid
+
     tag = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "wakeline", job, tag)
+    return os.path.join(shared_dir(spark), "wakeline", job, tag, f"run-{uuid.uuid4().hex[:12]}")
 
 
 def table_path(tables_dir: str, name: str) -> str:
