@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import duck, same_rows, spark_rows
 from tests.conftest import tables
-from wakeline.plans import clusters, ingest, ports, quality, tracks
+from wakeline.plans import clusters, ingest, maps, ports, quality, tracks
 
 CASES = [
     ("ping_sphere_steps", tracks.ping_sphere_steps, tracks.PING_SPHERE_STEPS_SQL),
@@ -34,6 +34,7 @@ CASES = [
     ("port_tracks_summary", ports.port_tracks_summary, ports.PORT_TRACKS_SUMMARY_SQL),
     ("daily_port_tracks", ports.daily_port_tracks, ports.DAILY_PORT_TRACKS_SQL),
     ("port_visits", ports.port_visits, ports.PORT_VISITS_SQL),
+    ("map_centers", maps.map_centers, maps.MAP_CENTERS_SQL),
     ("repeated_ping_rows", quality.repeated_ping_rows, quality.REPEATED_PING_ROWS_SQL),
     ("time_ties", quality.time_ties, quality.TIME_TIES_SQL),
     ("position_quality", quality.position_quality, quality.POSITION_QUALITY_SQL),

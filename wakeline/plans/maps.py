@@ -136,3 +136,14 @@ def port_overview_map(spark: SparkSession, tables_dir: str, out: str | None = No
     centre = {"LAT": 40.7, "LON": -74.0, "zoom": 5} if big is None else {"LAT": big["LAT"], "LON": big["LON"], "zoom": 5}
     _write_report(spark, out, {"n_ports": n, "center": centre})
     return layer
+
+
+# Reference SQL (DuckDB) for the map centres; tests compare the job with it.
+MAP_CENTERS_SQL = (
+    f"SELECT * FROM (SELECT 'tracks' AS kind, CAST(track[1].lat AS DOUBLE) AS LAT, CAST(track[1].lon AS DOUBLE) AS LON, "
+    f"10 AS zoom FROM ({PT.VESSEL_TRACKS_SQL}) ORDER BY MMSI, segment_id LIMIT 1) "
+    f"UNION ALL SELECT * FROM (SELECT 'points' AS kind, LAT, LON, 10 AS zoom FROM ({PC.CLUSTERED_POINTS_SQL}) "
+    f"ORDER BY MMSI, cluster_id LIMIT 1) "
+    f"UNION ALL SELECT 'ports' AS kind, COALESCE((SELECT CAST(LAT AS DOUBLE) FROM ({PP.LARGEST_PORT_SQL})), 40.7) AS LAT, "
+    f"COALESCE((SELECT CAST(LON AS DOUBLE) FROM ({PP.LARGEST_PORT_SQL})), -74.0) AS LON, 5 AS zoom"
+)
