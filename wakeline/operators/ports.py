@@ -149,11 +149,6 @@ def _near_line(tracks: DataFrame, ports: DataFrame, distance_m: float):
 _HELPERS = ["_lon0", "_lon1", "_lat0", "_lat1", "p_lat", "p_lon", "_dlon"]
 
 
-def port_count_fits_broadcast(ports: DataFrame, limit: int = MAX_BROADCAST_PORTS) -> bool:
-    """Whether the port list is small enough to broadcast (one cheap count)."""
-    return ports.limit(limit + 1).count() <= limit
-
-
 def _banded_pairs(t: DataFrame, p: DataFrame, box, margin_deg: float, band_deg: float = 1.0) -> DataFrame:
     """Candidate (track, port) pairs by an equi-join on latitude bands.
 
@@ -178,17 +173,24 @@ def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 10
     return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= F.lit(float(distance_m))).drop(*_HELPERS)
 
 
-def near_any_port(ports: DataFrame, distance_m: float = 100.0, track_col: str = "track"):
+def small_port_list(ports: DataFrame, limit: int = MAX_BROADCAST_PORTS):
+    """The ports' positions if there are at most ``limit`` of them, else None (one bounded fetch)."""
+    rows = ports.select("RANK", F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
+        .limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
+
+
+def near_any_port(ports, distance_m: float = 100.0, track_col: str = "track"):
     """A Column: whether any port lies within distance_m of the track's line.
 
-    The port list is a small dimension; after a row-count check it is carried
-    into the expression as a literal array, so the test needs no join and each
-    track stops at its first matching port. Each port is first tested against
-    the track's box widened by the distance, and only then measured exactly.
+    ``ports`` is a small port DataFrame or the rows of ``small_port_list``. The
+    list is carried into the expression as a literal array, so the test needs
+    no join and each track stops at its first matching port. Each port is
+    first tested against the track's box widened by the distance, and only
+    then measured exactly.
     """
-    rows = ports.select(F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
-        .limit(MAX_BROADCAST_PORTS + 1).collect()
-    if len(rows) > MAX_BROADCAST_PORTS:
+    rows = ports if isinstance(ports, list) else small_port_list(ports)
+    if rows is None:
         raise ValueError("port list too large to inline; use tracks_near_ports(..., broadcast=False)")
     if not rows:
         return F.lit(False)
@@ -248,9 +250,8 @@ def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 1
     ports inlined, needing no join; otherwise the matching keys come from
     the band join and select the tracks with a semi join.
     """
-    if broadcast is None:
-        broadcast = port_count_fits_broadcast(ports)
-    if not broadcast:
+    rows = small_port_list(ports) if broadcast is not False else None
+    if rows is None:
         keys = track_port_pairs(tracks.select("MMSI", "segment_id", "track"), ports, distance_m)
         return tracks.join(keys.select("MMSI", "segment_id"), ["MMSI", "segment_id"], "left_semi")
-    return tracks.where(near_any_port(ports, distance_m))
+    return tracks.where(near_any_port(rows, distance_m))

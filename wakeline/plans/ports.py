@@ -124,8 +124,9 @@ def port_tracks_summary(spark: SparkSession, tables_dir: str, distance_m: float
     """
     cand = centroid_tracks(spark, tables_dir)
     ports = load_ports(spark, tables_dir)
-    if P.port_count_fits_broadcast(ports):
-        flagged = cand.select("MMSI", P.near_any_port(ports, distance_m).alias("_m"))
+    rows = P.small_port_list(ports)
+    if rows is not None:
+        flagged = cand.select("MMSI", P.near_any_port(rows, distance_m).alias("_m"))
     else:
         matched = P.tracks_near_ports(cand.select("MMSI", "segment_id", "track"), ports, distance_m, False) \
             .select("MMSI", "segment_id", F.lit(True).alias("_m"))
