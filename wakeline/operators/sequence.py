@@ -41,6 +41,7 @@ ORDER_COLUMNS = ("BaseDateTime", "LON", "LAT")
 WIDTH = "_chunk_width"
 CHUNK = "_chunk"
 
+
 def epoch_seconds(col: str | Column = "BaseDateTime") -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
     c = F.col(col) if isinstance(col, str) else col
