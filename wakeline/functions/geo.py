@@ -96,6 +96,33 @@ def spheroid_m(lon1, lat1, lon2, lat2) -> Column:
     return F.when(chord < F.lit(_CHORD_LIMIT_M), chord).otherwise(_lambert_m(lon1, lat1, lon2, lat2))
 
 
+def with_spheroid_m(df, lon1: str, lat1: str, lon2: str, lat2: str, out: str):
+    """Add column ``out`` = ``spheroid_m`` of the four coordinate columns, in stages.
+
+    Each intermediate (the short-range distance, reduced latitudes, central
+    angle) is its own column and is referenced by name afterwards, so the
+    generated code stays small and every intermediate is computed once.
+    """
+    one_f = 1.0 - WGS84_F
+    c = F.col
+    staged = (
+        df.withColumn("_sd_chord", _chord_m(c(lon1), c(lat1), c(lon2), c(lat2)))
+        .withColumn("_sd_b1", F.atan2(F.lit(one_f) * F.sin(F.radians(_d(lat1))), F.cos(F.radians(_d(lat1)))))
+        .withColumn("_sd_b2", F.atan2(F.lit(one_f) * F.sin(F.radians(_d(lat2))), F.cos(F.radians(_d(lat2)))))
+    )
+    h = F.pow(F.sin((c("_sd_b2") - c("_sd_b1")) / 2), 2) + F.cos(c("_sd_b1")) * F.cos(c("_sd_b2")) * F.pow(
+        F.sin(F.radians(_d(lon2) - _d(lon1)) / 2), 2)
+    staged = staged.withColumn("_sd_h", F.when(h > 1.0, F.lit(1.0)).otherwise(h)) \
+        .withColumn("_sd_s", F.lit(2.0) * F.asin(F.sqrt(c("_sd_h"))))
+    sigma, b1, b2 = c("_sd_s"), c("_sd_b1"), c("_sd_b2")
+    p, q = (b1 + b2) / 2, (b2 - b1) / 2
+    x = (sigma - F.sin(sigma)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(sigma / 2), 2)
+    y = (sigma + F.sin(sigma)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(sigma / 2), 2)
+    lam = F.lit(WGS84_A) * (sigma - F.lit(WGS84_F / 2.0) * (x + y))
+    result = F.when(c("_sd_chord") < F.lit(_CHORD_LIMIT_M), c("_sd_chord")).otherwise(lam)
+    return staged.withColumn(out, result).drop("_sd_chord", "_sd_b1", "_sd_b2", "_sd_h", "_sd_s")
+
+
 def spheroid_exceeds(lon1, lat1, lon2, lat2, limit_m: float) -> Column:
     """Whether the ellipsoid distance is above ``limit_m``; NULL if a coordinate is.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
 
-from wakeline.functions.geo import haversine_m, spheroid_m
+from wakeline.functions.geo import haversine_m, with_spheroid_m
 from wakeline.operators import tracks as T
 from wakeline.plans.pipeline import plan_chunks, ranged_positions, segments, tracks_from_points
 from wakeline.operators.sequence import previous_positions
@@ -30,8 +30,17 @@ def ping_sphere_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ping_spheroid_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every timed report with the vessel's previous report and the WGS84 step to it."""
-    return _steps(spark, tables_dir, spheroid_m)
+    """Every timed report with the vessel's previous report and the WGS84 step to it.
+
+    The short-range part is computed once in its own column; the long-line
+    formula runs only for steps beyond its reach.
+    """
+    pings = read_pings(spark, tables_dir).where(F.col("BaseDateTime").isNotNull())
+    pts = pings.select("MMSI", "BaseDateTime", F.col("LON").cast("double").alias("LON"),
+                       F.col("LAT").cast("double").alias("LAT"))
+    out = previous_positions(pts, plan_chunks(spark, pts))
+    out = with_spheroid_m(out, "prev_lon", "prev_lat", "LON", "LAT", "step_m")
+    return out.select("MMSI", "BaseDateTime", "LON", "LAT", "prev_lon", "prev_lat", "step_m")
 
 
 def approx_step_quantiles(spark: SparkSession, tables_dir: str, probs=(0.25, 0.5, 0.9, 0.99),
