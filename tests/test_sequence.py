@@ -135,3 +135,18 @@ def test_wider_gap_never_gives_more_segments(spark):
     narrow = assign_segments(df, ch, 200.0).groupBy("MMSI").agg(F.max("segment_id").alias("n"))
     wide = assign_segments(df, ch, 5000.0).groupBy("MMSI").agg(F.max("segment_id").alias("w"))
     assert narrow.join(wide, "MMSI").where("w > n").count() == 0
+
+
+def test_epoch_seconds_ignore_session_time_zone(spark):
+    from wakeline.operators.sequence import epoch_seconds
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        times = ["2024-03-10 01:59:59", "2024-03-10 02:30:00", "2024-03-10 03:10:00", "2024-11-03 01:30:00"]
+        df = spark.createDataFrame([(t,) for t in times], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+        got = [r[0] for r in df.select(epoch_seconds("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    expected = [int((datetime.fromisoformat(t) - datetime(1970, 1, 1)).total_seconds()) for t in times]
+    assert got == expected

@@ -43,9 +43,14 @@ CHUNK = "_chunk"
 
 
 def epoch_seconds(col: str | Column = "BaseDateTime") -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
+    """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp.
+
+    Built from the date and clock fields, so the session time zone (and its
+    daylight-saving gaps) never enters: the result always grows with time.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
 
 
 def literal_table(spark, rows, schema) -> DataFrame:
