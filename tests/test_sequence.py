@@ -150,3 +150,21 @@ def test_epoch_seconds_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     expected = [int((datetime.fromisoformat(t) - datetime(1970, 1, 1)).total_seconds()) for t in times]
     assert got == expected
+
+
+def test_bursty_vessel_gets_narrow_chunks(spark):
+    from wakeline.operators.sequence import CHUNK, WIDTH
+
+    # Made-up vessel: 100 reports spread over ten days, 900 within one hour.
+    t0 = datetime(2024, 3, 3)
+    rows = [("000000009", t0 + timedelta(hours=2.4 * k), -70.0 + 0.0001 * k, 40.0, None) for k in range(100)]
+    rows += [("000000009", t0 + timedelta(days=5, seconds=4 * k), -71.0 + 0.0001 * k, 41.0, None) for k in range(900)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    ch = Chunking.plan(df, ["MMSI"], rows_per_chunk=100, max_hot=5)
+    width = ch.hot.first()[WIDTH]
+    assert width <= 3600 * 100 // 900
+    biggest = ch.apply(df).groupBy(CHUNK).count().agg(F.max("count")).first()[0]
+    assert biggest <= 250
+    got = assign_segments(df, ch, 500.0).select("MMSI", "BaseDateTime", "LON", "LAT", "segment_id").collect()
+    got = sorted((tuple(r) for r in got), key=lambda x: (x[0], x[1], repr(x)))
+    assert got == brute_segments([r[:4] for r in rows], 500.0)

@@ -15,8 +15,10 @@ with more rows than one task should hold is split into time chunks:
    ``rows_per_chunk``. The list is cut to ``max_hot`` entries by a top-k, so
    its size is bounded no matter how large the data grows; it is fetched
    once and broadcast as a small local table. Each listed vessel gets a chunk
-   width in seconds so that a chunk holds about ``rows_per_chunk`` rows; all
-   other vessels form a single chunk. Chunks are whole seconds, so tied
+   width in seconds so that a chunk holds about ``rows_per_chunk`` rows, on
+   average over its span and also in its densest hour (a second small
+   aggregate over the listed vessels only); all other vessels form a single
+   chunk. Chunks are whole seconds, so tied
    times always share a chunk. When no vessel is that heavy, the plan is a
    plain window per vessel with nothing added.
 2. ``ordered_runs`` computes previous positions, flags and chunk-local running
@@ -36,6 +38,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ORDER_COLUMNS = ("BaseDateTime", "LON", "LAT")
 WIDTH = "_chunk_width"
@@ -84,16 +87,33 @@ class Chunking:
             .orderBy(F.col("_n").desc(), *keys)
             .limit(max_hot)
         )
-        width = F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n")).cast("long"),
-        )
-        hot = stats.select(*keys, width.alias(WIDTH))
-        rows = hot.collect()
+        rows = stats.collect()
         if not rows:
             return cls(keys=keys, hot=None)
+        spark = points.sparkSession
+        # Chunk widths assume rows spread evenly in time; to hold up against
+        # bursts, each listed vessel's densest hour also bounds its width.
+        listed = literal_table(spark, rows, stats.schema)
+        timed = points.where(F.col("BaseDateTime").isNotNull())
+        if len(keys) == 1:
+            timed = timed.where(F.col(keys[0]).isin([r[keys[0]] for r in rows]))
+        peaks = (
+            timed.join(F.broadcast(listed.select(*keys)), keys, "left_semi")
+            .groupBy(*keys, F.floor(secs / 3600).alias("_hour"))
+            .agg(F.count(F.lit(1)).alias("_c"))
+            .groupBy(*keys)
+            .agg(F.max("_c").alias("_peak"))
+        )
+        peak_of = {tuple(r[k] for k in keys): r["_peak"] for r in peaks.collect()}
+        hot_rows = []
+        for r in rows:
+            even = -(-(r["_t1"] - r["_t0"] + 1) * rows_per_chunk // r["_n"])
+            peak = peak_of.get(tuple(r[k] for k in keys), 1)
+            burst = 3600 * rows_per_chunk // max(peak, 1)
+            hot_rows.append({**{k: r[k] for k in keys}, WIDTH: max(1, min(even, burst))})
+        schema = T.StructType([stats.schema[k] for k in keys] + [T.StructField(WIDTH, T.LongType())])
         hot_keys = [r[keys[0]] for r in rows] if len(keys) == 1 else None
-        return cls(keys=keys, hot=literal_table(points.sparkSession, rows, hot.schema), hot_keys=hot_keys)
+        return cls(keys=keys, hot=literal_table(spark, hot_rows, schema), hot_keys=hot_keys)
 
     @classmethod
     def none(cls, keys: Sequence[str] = ("MMSI",)) -> "Chunking":
