@@ -40,23 +40,23 @@ def test_streamed_tracks_equal_batch_with_late_file_and_restart(spark, scratch):
     os.makedirs(landing)
     _land(spark, src, landing, parts=3)
     root = os.path.join(scratch, "tracks")
-    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S._tracks_of)
-    S._finish(q)
+    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S.tracks_of)
+    S.finish(q)
     assert _same(store.read(spark, S.TRACK_COLUMNS), PT.vessel_tracks(spark, src))
     # Late copies of early reports arrive in a new file: repeats must be counted again.
     late = spark.read.parquet(os.path.join(src, "pings.parquet")).limit(500)
     late.coalesce(1).write.parquet(os.path.join(scratch, "late"))
     f = [x for x in os.listdir(os.path.join(scratch, "late")) if x.endswith(".parquet")][0]
     os.rename(os.path.join(scratch, "late", f), os.path.join(landing, "pings-999.parquet"))
-    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S._tracks_of)
-    S._finish(q)
+    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S.tracks_of)
+    S.finish(q)
     both = spark.read.parquet(os.path.join(src, "pings.parquet")).unionByName(late)
     from wakeline.plans.pipeline import ranged_positions, tracks_from_points
 
     assert _same(store.read(spark, S.TRACK_COLUMNS), tracks_from_points(spark, ranged_positions(both)))
     # A restart with nothing new changes nothing.
-    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S._tracks_of)
-    S._finish(q)
+    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S.tracks_of)
+    S.finish(q)
     assert _same(store.read(spark, S.TRACK_COLUMNS), tracks_from_points(spark, ranged_positions(both)))
 
 
@@ -66,15 +66,15 @@ def test_streamed_clusters_and_counts_equal_batch(spark, scratch):
     os.makedirs(landing)
     _land(spark, src, landing, parts=2)
     q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1),
-                                os.path.join(scratch, "clusters"), S._clusters_of)
-    S._finish(q)
+                                os.path.join(scratch, "clusters"), S.clusters_of)
+    S.finish(q)
     assert _same(store.read(spark, S.CLUSTER_COLUMNS), PC.clustered_points(spark, src))
 
     ports = PP.load_ports(spark, src)
     for attempt in range(2):  # the second run restarts from the checkpoint
         q, target = S.run_port_radius_counts(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), ports,
                                              os.path.join(scratch, "radius"))
-        S._finish(q)
+        S.finish(q)
         assert _same(spark.read.parquet(target), PP.port_radius_counts(spark, src))
 
 
@@ -96,9 +96,9 @@ def test_streaming_ingest_of_zip_folder_equals_batch(spark, scratch):
     drop("AIS_2024_03_02_Zone001.zip", b"not a zip file, made up for the test")
     root = os.path.join(scratch, "stream")
     dest = os.path.join(root, "pings")
-    S._finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
+    S.finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
     drop("AIS_2024_03_03_Zone001.zip", _zip({"AIS_2024_03_03_Zone001.csv": "\n".join([HEADER] + GOOD[2:])}))
-    S._finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
+    S.finish(S.run_archive_ingest(spark, archive_stream(spark, landing, max_files=1), dest, root))
     streamed = read_archive_table(spark, dest)
     batch_dest = os.path.join(scratch, "batch")
     ingest_archives(spark, A.read_archive_files(spark, landing), batch_dest)

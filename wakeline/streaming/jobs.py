@@ -35,7 +35,8 @@ def _start(df: DataFrame, checkpoint: str, handler, available_now: bool, name: s
     return w.start()
 
 
-def _finish(query) -> None:
+def finish(query) -> None:
+    """Wait for a query started with ``available_now`` and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -99,7 +100,7 @@ def _vessel_query(spark: SparkSession, tables_dir: str, job: str, recompute, col
                   glob: str = "pings*.parquet") -> DataFrame:
     root = job_dir(spark, job, tables_dir)
     query, store = run_vessel_job(spark, _ping_source(spark, tables_dir, glob), root, recompute)
-    _finish(query)
+    finish(query)
     return store.read(spark, columns)
 
 
@@ -107,19 +108,22 @@ TRACK_COLUMNS = ["MMSI", "segment_id", "VesselName", "n_points", "track"]
 CLUSTER_COLUMNS = ["MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "LON"]
 
 
-def _tracks_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
+def tracks_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
+    """Recompute step for ``run_vessel_job``: vessel tracks of the given reports."""
     from wakeline.plans.pipeline import ranged_positions, tracks_from_points
 
     return tracks_from_points(spark, ranged_positions(pings))
 
 
-def _clusters_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
+def clusters_of(spark: SparkSession, pings: DataFrame) -> DataFrame:
+    """Recompute step for ``run_vessel_job``: clustered points of the given reports."""
     from wakeline.plans.pipeline import centroids, ranged_positions
 
     return centroids(spark, ranged_positions(pings), 100.0).select(*CLUSTER_COLUMNS)
 
 
-def _port_tracks_of(tables_dir: str):
+def port_tracks_of(tables_dir: str):
+    """Recompute step for ``run_vessel_job``: port-passing tracks, ports read from ``tables_dir``."""
     def recompute(spark: SparkSession, pings: DataFrame) -> DataFrame:
         from wakeline.plans.pipeline import centroid_tracks, ranged_positions
         from wakeline.plans.ports import load_ports
@@ -131,22 +135,22 @@ def _port_tracks_of(tables_dir: str):
 
 def streaming_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessel tracks kept current as report files arrive; final rows equal the batch job."""
-    return _vessel_query(spark, tables_dir, "streaming_tracks", _tracks_of, TRACK_COLUMNS)
+    return _vessel_query(spark, tables_dir, "streaming_tracks", tracks_of, TRACK_COLUMNS)
 
 
 def streaming_track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track and vessel counts over the streamed tracks."""
-    return track_summary(_vessel_query(spark, tables_dir, "streaming_tracks", _tracks_of, TRACK_COLUMNS))
+    return track_summary(_vessel_query(spark, tables_dir, "streaming_tracks", tracks_of, TRACK_COLUMNS))
 
 
 def streaming_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustered points kept current as report files arrive; final rows equal the batch job."""
-    return _vessel_query(spark, tables_dir, "streaming_clusters", _clusters_of, CLUSTER_COLUMNS)
+    return _vessel_query(spark, tables_dir, "streaming_clusters", clusters_of, CLUSTER_COLUMNS)
 
 
 def streaming_port_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Port-passing centroid tracks kept current as report files arrive."""
-    return _vessel_query(spark, tables_dir, "streaming_port_tracks", _port_tracks_of(tables_dir), TRACK_COLUMNS)
+    return _vessel_query(spark, tables_dir, "streaming_port_tracks", port_tracks_of(tables_dir), TRACK_COLUMNS)
 
 
 def _publish(target: str):
@@ -189,7 +193,7 @@ def streaming_radius_count(spark: SparkSession, tables_dir: str, radius_m: float
         return spark.createDataFrame([], "day date, n_within bigint")
     query, target = run_radius_counts(spark, _ping_source(spark, tables_dir, "pings*.parquet"),
                                       float(big["LAT"]), float(big["LON"]), root, radius_m)
-    _finish(query)
+    finish(query)
     if not os.path.exists(target.replace("file:", "")):
         return spark.createDataFrame([], "day date, n_within bigint")
     return spark.read.parquet(target).select("day", "n_within")
@@ -235,7 +239,7 @@ def streaming_port_radius_counts(spark: SparkSession, tables_dir: str, radius_m:
     root = job_dir(spark, "streaming_port_radius_counts", tables_dir)
     query, target = run_port_radius_counts(spark, _ping_source(spark, tables_dir, "pings*.parquet"), ports, root,
                                            radius_m)
-    _finish(query)
+    finish(query)
     return spark.read.parquet(target).select("RANK", "n_pings", "n_vessels")
 
 
@@ -262,5 +266,5 @@ def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "streaming_ingest", tables_dir)
     dest = os.path.join(root, "pings")
     source = archive_stream(spark, tables_dir, glob="archives*.parquet", fmt="parquet")
-    _finish(run_archive_ingest(spark, source, dest, root))
+    finish(run_archive_ingest(spark, source, dest, root))
     return read_archive_table(spark, dest)
