@@ -104,3 +104,40 @@ def test_streaming_ingest_of_zip_folder_equals_batch(spark, scratch):
     ingest_archives(spark, A.read_archive_files(spark, landing), batch_dest)
     assert _same(streamed, read_archive_table(spark, batch_dest))
     assert streamed.count() == len(GOOD)
+
+
+def test_untouched_vessels_keep_their_rows(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from wakeline.plans.pipeline import ranged_positions, tracks_from_points
+    from wakeline.schema import PING_SCHEMA
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    t0 = datetime(2024, 3, 4)
+
+    def ping(m, k, lon):
+        return (m, t0 + timedelta(minutes=k), 40.0, lon) + (None,) * 13
+
+    def drop(name, rows):
+        out = os.path.join(scratch, "tmp-" + name)
+        spark.createDataFrame(rows, PING_SCHEMA).coalesce(1).write.parquet(out)
+        f = [x for x in os.listdir(out) if x.endswith(".parquet")][0]
+        os.rename(os.path.join(out, f), os.path.join(landing, name))
+
+    # Made-up reports: two vessels in one bucket; the second file only holds late reports of vessel A.
+    drop("pings-000.parquet", [ping("A", k, -70.0 + 0.001 * k) for k in range(0, 20, 2)]
+         + [ping("B", k, -60.0 + 0.001 * k) for k in range(10)])
+    root = os.path.join(scratch, "store")
+    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S.tracks_of,
+                                buckets=1)
+    S.finish(q)
+    drop("pings-001.parquet", [ping("A", k, -70.0 + 0.001 * k) for k in range(1, 20, 2)] + [ping("A", 5, -69.0)])
+    q, store = S.run_vessel_job(spark, ping_stream(spark, landing, "pings-*.parquet", max_files=1), root, S.tracks_of,
+                                buckets=1)
+    S.finish(q)
+    everything = spark.read.schema(PING_SCHEMA).parquet(landing)
+    expected = tracks_from_points(spark, ranged_positions(everything))
+    got = store.read(spark, S.TRACK_COLUMNS)
+    assert _same(got, expected)
+    assert {r.MMSI for r in got.collect()} == {"A", "B"}

@@ -67,3 +67,10 @@ def stage_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(shared_dir(spark), "wakeline", "stages", f"{name}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

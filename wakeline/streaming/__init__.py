@@ -7,7 +7,7 @@ Two patterns are used:
 * Sequence jobs (clusters, tracks, port tracks), where one late report can
   renumber everything after it for its vessel, keep every report in a store
   partitioned by vessel bucket and, after each micro-batch, rerun the batch
-  job for the buckets that received reports, replacing just those buckets'
-  results. Writes are keyed by batch id and bucket, so a micro-batch replayed
+  job for the vessels that received reports, rewriting only the buckets they
+  fall in. Writes are keyed by batch id and bucket, so a micro-batch replayed
   after a failure overwrites its own output instead of adding to it.
 """

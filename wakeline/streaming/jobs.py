@@ -20,7 +20,7 @@ from wakeline.functions.geo import haversine_m
 from wakeline.operators import ports as P
 from wakeline.operators.tracks import track_summary
 from wakeline.schema import PING_COLUMNS
-from wakeline.settings import job_dir
+from wakeline.settings import job_dir, path_exists
 from wakeline.sources.sinks import read_archive_table, write_partitions
 from wakeline.streaming.sources import archive_stream, ping_stream
 
@@ -61,25 +61,38 @@ class VesselStore:
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the micro-batch, then recompute the vessels it touched.
+
+        Results are partitioned by bucket; a touched bucket is rewritten with
+        the recomputed rows of its touched vessels plus the unchanged rows of
+        its other vessels. A replayed micro-batch stores the same reports
+        under its own batch id and recomputes the same vessels, so it leaves
+        the same tables.
+        """
         spark = batch.sparkSession
-        # The micro-batch is read twice (stored, then its buckets listed);
-        # keep it for the length of this handler only.
         rows = batch.select(*PING_COLUMNS).withColumn(BUCKET, self.bucket_of()).withColumn("_batch", F.lit(int(batch_id)))
         rows.persist()
         try:
             write_partitions(rows, self.reports, [BUCKET, "_batch"])
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+            if not touched:
+                return
+            vessels = rows.select("MMSI").distinct()
+            stored = spark.read.parquet(self.reports).where(F.col(BUCKET).isin(touched)) \
+                .join(vessels, "MMSI", "left_semi").select(*PING_COLUMNS, BUCKET)
+            fresh = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of()).withColumn("_marker", F.lit(False))
+            out = fresh
+            if path_exists(spark, self.results):
+                kept = spark.read.parquet(self.results).where(F.col(BUCKET).isin(touched) & ~F.col("_marker")) \
+                    .join(vessels, "MMSI", "left_anti")
+                out = kept.unionByName(fresh, allowMissingColumns=True)
+            # One marker row per touched bucket, so a bucket left without any
+            # result rows still has its old rows replaced.
+            markers = spark.range(1).select(F.explode(F.array(*[F.lit(int(b)) for b in touched])).alias(BUCKET)) \
+                .select(F.col(BUCKET).cast("int").alias(BUCKET), F.lit(True).alias("_marker"))
+            write_partitions(out.unionByName(markers, allowMissingColumns=True), self.results, [BUCKET])
         finally:
             rows.unpersist()
-        if not touched:
-            return
-        stored = spark.read.parquet(self.reports).where(F.col(BUCKET).isin(touched)).select(*PING_COLUMNS, BUCKET)
-        out = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of()).withColumn("_marker", F.lit(False))
-        # One marker row per touched bucket, so a bucket whose reports now
-        # yield no result rows still has its old rows replaced.
-        markers = spark.range(1).select(F.explode(F.array(*[F.lit(int(b)) for b in touched])).alias(BUCKET)) \
-            .select(F.col(BUCKET).cast("int").alias(BUCKET), F.lit(True).alias("_marker"))
-        write_partitions(out.unionByName(markers, allowMissingColumns=True), self.results, [BUCKET])
 
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         return spark.read.parquet(self.results).where(~F.col("_marker")).select(*columns)
@@ -194,7 +207,7 @@ def streaming_radius_count(spark: SparkSession, tables_dir: str, radius_m: float
     query, target = run_radius_counts(spark, _ping_source(spark, tables_dir, "pings*.parquet"),
                                       float(big["LAT"]), float(big["LON"]), root, radius_m)
     finish(query)
-    if not os.path.exists(target.replace("file:", "")):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], "day date, n_within bigint")
     return spark.read.parquet(target).select("day", "n_within")
 
