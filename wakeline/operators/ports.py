@@ -239,7 +239,11 @@ def nearest_port(ports: DataFrame, radius_m: float = 500.0, lon: str = "LON", la
         F.when(F.abs(la - p["lat"]) <= F.lit(band), haversine_m(lo, la, p["lon"], p["lat"])).alias("d"),
         p["rank"].alias("rank")))
     near = F.filter(cands, lambda c: c["d"] < F.lit(float(radius_m)))
-    return F.array_min(near)["rank"]
+    # Most reports are far from every port: a hash-set test on the latitude
+    # band (bands holding a port and their neighbours) skips the port loop.
+    bands = sorted({math.floor(r["lat"] / band) + k for r in rows for k in (-1, 0, 1)})
+    in_band = F.floor(la / F.lit(band)).cast("long").isin(bands)
+    return F.when(in_band, F.array_min(near)["rank"])
 
 
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
