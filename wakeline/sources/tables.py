@@ -51,8 +51,3 @@ def read_ports_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", "true")
         .csv(path)
     )
-
-
-def positions_of(df: DataFrame) -> DataFrame:
-    return df.select("MMSI", "BaseDateTime", F.col("LON").cast("double").alias("LON"),
-                     F.col("LAT").cast("double").alias("LAT"), "VesselName")
