@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
-
 from wakeline.operators import clusters as C
 from wakeline.plans.pipeline import centroids, clusters, daily_positions, ranged_positions
 from wakeline.settings import SPAN_END, SPAN_START

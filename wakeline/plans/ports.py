@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
-
 from wakeline.operators import ports as P
 from wakeline.operators.filters import within_radius
 from wakeline.plans.pipeline import centroid_tracks as _centroid_tracks
@@ -46,7 +45,7 @@ def radius_pings(spark: SparkSession, tables_dir: str, radius_m: float = 500.0)
     pings = read_pings(spark, tables_dir)
     point = _largest_point(spark, tables_dir)
     if point is None:
-        return pings.withColumn("distance_m", F.lit(None).cast("double")).limit(0)
+        return pings.withColumn("distance_m", F.lit(None).cast("double")).where(F.lit(False))
     return within_radius(pings, point[0], point[1], radius_m, distance_col="distance_m")
 
 

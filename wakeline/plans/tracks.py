@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
-
 from wakeline.functions.geo import haversine_m, with_spheroid_m
 from wakeline.operators import tracks as T
 from wakeline.plans.pipeline import plan_chunks, ranged_positions, segments, tracks_from_points
