@@ -48,3 +48,15 @@ def test_time_range_prunes_day_partitions(spark, scratch):
     assert re.search(r"PartitionFilters: \[[^\]]*day", plan)
     whole = read_day_table(spark, dest)
     assert df.count() == whole.where("BaseDateTime BETWEEN '2024-03-10 00:00:00' AND '2024-03-11 00:00:00'").count()
+
+
+def test_day_rewrite_replaces_instead_of_appending(spark, scratch):
+    from wakeline.sources.sinks import read_day_table
+
+    dest = os.path.join(scratch, "by_day_twice")
+    pings = read_pings(spark, tables("sf0.001"))
+    PI.write_pings_by_day(pings, dest)
+    PI.write_pings_by_day(pings, dest)
+    back = read_day_table(spark, dest)
+    assert back.count() == pings.count()
+    assert back.drop("day").exceptAll(pings).count() == 0
