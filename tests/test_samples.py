@@ -1,0 +1,22 @@
+"""Seeded samples inside jobs: subsets of the full result, no repeats, stable on rerun."""
+
+from tests.conftest import tables
+from wakeline.plans import clusters as PC
+from wakeline.plans import maps as PM
+from wakeline.plans import ports as PP
+
+
+def test_sampled_port_tracks(spark):
+    d = tables("sf0.01")
+    full = {(r.MMSI, r.segment_id) for r in PP.port_tracks(spark, d).collect()}
+    a = [(r.MMSI, r.segment_id) for r in PP.port_tracks_sampled(spark, d, n=60, seed=3).collect()]
+    b = [(r.MMSI, r.segment_id) for r in PP.port_tracks_sampled(spark, d, n=60, seed=3).collect()]
+    assert len(a) == len(set(a)) and set(a) <= full and sorted(a) == sorted(b)
+
+
+def test_point_map_sample(spark):
+    d = tables("sf0.001")
+    markers = {(r.MMSI, r.cluster_id, r.label) for r in PC.point_markers(spark, d).collect()}
+    a = [(r.MMSI, r.cluster_id, r.label) for r in PM.clustered_points_map(spark, d, cap=50, seed=5).collect()]
+    b = [(r.MMSI, r.cluster_id, r.label) for r in PM.clustered_points_map(spark, d, cap=50, seed=5).collect()]
+    assert len(a) == 50 == len(set(a)) and set(a) <= markers and sorted(a) == sorted(b)
