@@ -2,9 +2,9 @@
 
 No piece of the vocabulary goes on after a letter into a space, or holds a line
 break. So a text falls into parts that are tokenised on their own, and the count
-at the end of each part is the count before it plus the part's own. From these
-running counts, the tokens of any prefix, or the longest prefix within a token
-budget, follow with at most one part looked at again.
+at the end of each part is the count before it plus the part's own. Inside a part,
+the count of a prefix is that of a shorter prefix plus its last token. From these
+counts follow the tokens of any prefix, and the longest prefix within a budget.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ class PrefixCounter:
             raise ValueError("the model changes texts before it splits them, or has pieces that cross words")
         self._model = SentencePieceProcessor(model_proto=model)
         self._known = {"\n": 1, " ": 1}
+        self._tokens: dict[str, list[int]] = {}
+        self._pieces = {p.piece.replace(_SPACE, " ") for p in proto.pieces if p.type == p.NORMAL}
+        self._longest = max(map(len, self._pieces))
 
     def _learn(self, parts: set[str]) -> None:
         """Counts new parts. The model puts a space before what it is given; a line break keeps it off a part without one."""
@@ -64,6 +67,30 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         return sum(self._split(text)[1])
 
+    def _ids(self, text: str) -> list[int]:
+        """Token ids of a text inside a part."""
+        if text not in self._tokens:
+            if len(self._tokens) > REMEMBERED:
+                self._tokens = {}
+            self._tokens[text] = self._model.encode("\n" + text)[2:]
+        return self._tokens[text]
+
+    def inside(self, part: str) -> list[int]:
+        """The tokens of every prefix of a part, from none to all of it.
+
+        Of the pieces that a prefix ends in, its last token is the one that does
+        not merge with the last token of what stands before it.
+        """
+        part, last, counts = part.replace(_SPACE, " "), [""], [0]
+        for end in range(1, len(part) + 1):
+            for start in range(end - 1, max(end - self._longest, 0) - 1, -1):
+                piece, before = part[start:end], last[start]
+                if (piece in self._pieces or end - start == 1) and self._ids(before + piece) == self._ids(before) + self._ids(piece):
+                    break
+            last.append(piece)
+            counts.append(counts[start] + len(self._ids(piece)))
+        return counts
+
     def count_prefix(self, text: str, chars: int, running: tuple[list[int], list[int]]) -> int:
         """Tokens of the first ``chars`` characters, from the running counts of the whole text."""
         ends, counts = running
@@ -72,10 +99,7 @@ class PrefixCounter:
             return 0
         whole = bisect_right(ends, chars)
         start = ends[whole - 1] if whole else -1
-        rest = (" " + text)[start + 1 : chars + 1]
-        if rest:
-            self._learn({rest})
-        return (counts[whole - 1] if whole else 0) + (self._known[rest] if rest else 0)
+        return (counts[whole - 1] if whole else 0) + self.inside((" " + text)[start + 1 : chars + 1])[-1]
 
     def longest_prefix(self, text: str, limit: int, running: tuple[list[int], list[int]]) -> int:
         """Most characters from the start whose tokens are within ``limit``."""
@@ -83,8 +107,9 @@ class PrefixCounter:
         if not counts or counts[-1] <= limit:
             return len(text)
         whole = bisect_right(counts, limit)
-        start = max(ends[whole - 1], 0) if whole else 0
-        return next((n for n in range(ends[whole] - 1, start, -1) if self.count_prefix(text, n, running) <= limit), start)
+        start, left = (ends[whole - 1], limit - counts[whole - 1]) if whole else (-1, limit)
+        counts = self.inside((" " + text)[start + 1 : ends[whole] + 1])
+        return max(start + max(n for n, count in enumerate(counts) if count <= left), 0)
 
 
 def token_counts(docs: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -> DataFrame:
