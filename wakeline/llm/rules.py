@@ -20,8 +20,8 @@ from wakeline.llm.sqltext import let, words
 BUCKETS = 1 << 13
 MIN_RATIO = -0.2
 SYMBOLS = "#*$%&|<>"
-#: White space, or a change between letters or digits and other signs; so marks around a word are words too.
-_BREAKS = r"[\x20\x09-\x0D]+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\x20\x09-\x0D])|(?<=[^\p{L}\p{N}\x20\x09-\x0D])(?=[\p{L}\p{N}])"
+#: Runs of letters and digits, and runs of other signs; so marks around a word are words too.
+_WORDS = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++|[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]++"
 
 
 def repeated_words(words: Column, size: int = 3) -> Column:
@@ -64,8 +64,8 @@ def text_statistics(text: str | Column) -> Column:
 
 def _ngrams(text: str | Column) -> Column:
     """Buckets of all words and word pairs."""
-    text = F.col(text) if isinstance(text, str) else text
-    return let(words(text, _BREAKS), lambda w: F.concat(
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    return let(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0)), lambda w: F.concat(
         F.transform(w, lambda x: bucket(BUCKETS, x)),
         F.slice(F.transform(w, lambda x, i: bucket(BUCKETS, x, F.get(w, i + 1))), 1, F.greatest(F.size(w) - 1, F.lit(0))),
     ))
