@@ -70,9 +70,11 @@ class Words:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value given for each word."""
-        total = np.zeros((len(values) + 1, *values.shape[1:]))
-        np.cumsum(values, axis=0, out=total[1:])
-        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+        out = np.zeros((len(self.counts), *values.shape[1:]), values.dtype)
+        filled = self.counts > 0
+        if filled.any():
+            out[filled] = np.add.reduceat(values, self.bounds[:-1][filled], axis=0)
+        return out
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
