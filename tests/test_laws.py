@@ -8,13 +8,12 @@ from wakeline.plans import clusters as PC
 from wakeline.plans import ingest as PI
 from wakeline.plans import ports as PP
 from wakeline.plans import quality as PQ
-from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings
 
 
 def test_cluster_sizes_sum_to_ranged_pings(spark):
     d = tables("odd")
-    total = time_window(read_pings(spark, d), SPAN_START, SPAN_END).count()
+    total = time_window(read_pings(spark, d)).count()
     assert PC.cluster_sizes(spark, d).agg(F.sum("n_pings")).first()[0] == total
 
 

@@ -26,7 +26,7 @@ report = st.tuples(
 def test_chunked_segments_equal_definition(spark, rows, rows_per_chunk):
     data = [(m, T0 + timedelta(seconds=s * 30), lo, la, None) for m, s, lo, la in rows]
     df = spark.createDataFrame(data, SCHEMA)
-    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk, max_hot=3)
+    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk)
     got = assign_segments(df, chunking, 500.0).select("MMSI", "BaseDateTime", "LON", "LAT", "segment_id").collect()
     got = sorted((tuple(r) for r in got), key=lambda x: (x[0], x[1], repr(x)))
     assert got == brute_segments([r[:4] for r in data], 500.0)
@@ -60,7 +60,7 @@ def test_chunked_clusters_equal_definition(spark, rows, rows_per_chunk):
 
     data = [(m, T0 + timedelta(seconds=s * 30), lo, la, None) for m, s, lo, la in rows]
     df = spark.createDataFrame(data, SCHEMA)
-    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk, max_hot=3)
+    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk)
     got = assign_clusters(df, chunking, 100.0).select("MMSI", "BaseDateTime", "LON", "LAT", "cluster_id").collect()
     got = sorted((tuple(r) for r in got), key=lambda x: (x[0], x[1], repr(x)))
     assert got == brute_clusters([r[:4] for r in data], 100.0)

@@ -73,7 +73,7 @@ def made_up_pings():
 def test_segments_match_brute_force(spark, rows_per_chunk):
     rows = made_up_pings()
     df = spark.createDataFrame(rows, SCHEMA)
-    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk, max_hot=10)
+    chunking = Chunking.plan(df, ["MMSI"], rows_per_chunk=rows_per_chunk)
     got = assign_segments(df, chunking, 500.0).select("MMSI", "BaseDateTime", "LON", "LAT", "segment_id").collect()
     got = sorted((tuple(r) for r in got), key=lambda x: (x[0], x[1], repr(x)))
     assert got == brute_segments([r[:4] for r in rows], 500.0)
@@ -81,7 +81,7 @@ def test_segments_match_brute_force(spark, rows_per_chunk):
 
 def test_cluster_ids_start_at_one_and_never_decrease(spark):
     df = spark.createDataFrame(made_up_pings(), SCHEMA)
-    out = assign_clusters(df, Chunking.plan(df, ["MMSI"], rows_per_chunk=4, max_hot=10), 100.0).collect()
+    out = assign_clusters(df, Chunking.plan(df, ["MMSI"], rows_per_chunk=4), 100.0).collect()
     by = {}
     for r in out:
         by.setdefault(r["MMSI"], []).append((r["BaseDateTime"], r["cluster_id"]))
@@ -160,7 +160,7 @@ def test_bursty_vessel_gets_narrow_chunks(spark):
     rows = [("000000009", t0 + timedelta(hours=2.4 * k), -70.0 + 0.0001 * k, 40.0, None) for k in range(100)]
     rows += [("000000009", t0 + timedelta(days=5, seconds=4 * k), -71.0 + 0.0001 * k, 41.0, None) for k in range(900)]
     df = spark.createDataFrame(rows, SCHEMA)
-    ch = Chunking.plan(df, ["MMSI"], rows_per_chunk=100, max_hot=5)
+    ch = Chunking.plan(df, ["MMSI"], rows_per_chunk=100)
     width = ch.hot.first()[WIDTH]
     assert width <= 3600 * 100 // 900
     biggest = ch.apply(df).groupBy(CHUNK).count().agg(F.max("count")).first()[0]

@@ -17,16 +17,21 @@ def ts_lit(value: datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def time_window(pings: DataFrame, start, end, column: str = "BaseDateTime") -> DataFrame:
-    """Rows with start <= time <= end; both ends are included, NULL times are out.
+def time_window(pings: DataFrame, start=None, end=None, column: str = "BaseDateTime") -> DataFrame:
+    """Rows with start <= time <= end; both ends are included and may be left open, NULL times are out.
 
     If the table carries a ``day`` partition column, a matching day predicate is
     added so that Parquet partition pruning skips days outside the range.
     """
-    cond = F.col(column).between(ts_lit(start), ts_lit(end))
-    if "day" in pings.columns:
-        cond = cond & F.col("day").between(ts_lit(start).cast("date"), ts_lit(end).cast("date"))
-    return pings.where(cond)
+    out = pings.where(F.col(column).isNotNull())
+    days = "day" in pings.columns
+    if start is not None:
+        out = out.where(F.col(column) >= ts_lit(start))
+        out = out.where(F.col("day") >= ts_lit(start).cast("date")) if days else out
+    if end is not None:
+        out = out.where(F.col(column) <= ts_lit(end))
+        out = out.where(F.col("day") <= ts_lit(end).cast("date")) if days else out
+    return out
 
 
 def positions(pings: DataFrame, with_name: bool = True) -> DataFrame:

@@ -11,10 +11,8 @@ shared by many transponders) that hold a large share of all rows. So a vessel
 with more rows than one task should hold is split into time chunks:
 
 1. ``Chunking.plan`` counts rows per vessel (a partial aggregation over the
-   id and time columns only) and keeps the heaviest vessels above
-   ``rows_per_chunk``. The list is cut to ``max_hot`` entries by a top-k, so
-   its size is bounded no matter how large the data grows; it is fetched
-   once and broadcast as a small local table. Each listed vessel gets a chunk
+   id and time columns only) and stores those above ``rows_per_chunk`` as a
+   table, however many they are. Each listed vessel gets a chunk
    width in seconds so that a chunk holds about ``rows_per_chunk`` rows, on
    average over its span and also in its densest hour (a second small
    aggregate over the listed vessels only); all other vessels form a single
@@ -38,7 +36,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from wakeline.sources.stage import materialize
 
 ORDER_COLUMNS = ("BaseDateTime", "LON", "LAT")
 WIDTH = "_chunk_width"
@@ -56,64 +55,42 @@ def epoch_seconds(col: str | Column = "BaseDateTime") -> Column:
     return days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
 
 
-def literal_table(spark, rows, schema) -> DataFrame:
-    """A small table held as literals in the plan: no Python worker reads it."""
-    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
-
-
 @dataclass
 class Chunking:
     """Which vessels are split into time chunks, and how wide the chunks are."""
 
     keys: list[str]
     hot: DataFrame | None
-    hot_keys: list | None = None
 
     @classmethod
-    def plan(cls, points: DataFrame, keys: Sequence[str] = ("MMSI",), rows_per_chunk: int = 1_000_000,
-             max_hot: int = 1000) -> "Chunking":
-        """Bounded list of heavy vessels: at most ``max_hot`` rows, broadcast.
+    def plan(cls, points: DataFrame, keys: Sequence[str] = ("MMSI",), rows_per_chunk: int = 1_000_000) -> "Chunking":
+        """Every vessel with more than ``rows_per_chunk`` reports, and its chunk width.
 
-        Only rows with a time take part; the list is a top-k of row counts.
+        Only rows with a time take part. The list is a stored table, so it may
+        be of any length; Spark broadcasts it where it is small enough.
         """
         keys = list(keys)
+        spark = points.sparkSession
         secs = epoch_seconds()
-        stats = (
-            points.where(F.col("BaseDateTime").isNotNull())
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
-            .where(F.col("_n") > F.lit(rows_per_chunk))
-            .orderBy(F.col("_n").desc(), *keys)
-            .limit(max_hot)
-        )
-        rows = stats.collect()
-        if not rows:
+        timed = points.where(F.col("BaseDateTime").isNotNull())
+        heavy = materialize(spark, timed.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"),
+        ).where(F.col("_n") > F.lit(rows_per_chunk)), "heavy-vessels")
+        if heavy.isEmpty():
             return cls(keys=keys, hot=None)
-        spark = points.sparkSession
         # Chunk widths assume rows spread evenly in time; to hold up against
         # bursts, each listed vessel's densest hour also bounds its width.
-        listed = literal_table(spark, rows, stats.schema)
-        timed = points.where(F.col("BaseDateTime").isNotNull())
-        if len(keys) == 1:
-            timed = timed.where(F.col(keys[0]).isin([r[keys[0]] for r in rows]))
         peaks = (
-            timed.join(F.broadcast(listed.select(*keys)), keys, "left_semi")
+            timed.join(heavy.select(*keys), keys, "left_semi")
             .groupBy(*keys, F.floor(secs / 3600).alias("_hour"))
             .agg(F.count(F.lit(1)).alias("_c"))
             .groupBy(*keys)
             .agg(F.max("_c").alias("_peak"))
         )
-        peak_of = {tuple(r[k] for k in keys): r["_peak"] for r in peaks.collect()}
-        hot_rows = []
-        for r in rows:
-            even = -(-(r["_t1"] - r["_t0"] + 1) * rows_per_chunk // r["_n"])
-            peak = peak_of.get(tuple(r[k] for k in keys), 1)
-            burst = 3600 * rows_per_chunk // max(peak, 1)
-            hot_rows.append({**{k: r[k] for k in keys}, WIDTH: max(1, min(even, burst))})
-        schema = T.StructType([stats.schema[k] for k in keys] + [T.StructField(WIDTH, T.LongType())])
-        hot_keys = [r[keys[0]] for r in rows] if len(keys) == 1 else None
-        return cls(keys=keys, hot=literal_table(spark, hot_rows, schema), hot_keys=hot_keys)
+        even = F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n"))
+        burst = F.floor(F.lit(3600.0 * rows_per_chunk) / F.col("_peak"))
+        width = F.greatest(F.lit(1), F.least(even, burst)).cast("long").alias(WIDTH)
+        return cls(keys=keys, hot=materialize(spark, heavy.join(peaks, keys).select(*keys, width), "chunk-widths"))
 
     @classmethod
     def none(cls, keys: Sequence[str] = ("MMSI",)) -> "Chunking":
@@ -132,7 +109,7 @@ class Chunking:
         elif self.hot is None:
             out = df.withColumn(WIDTH, F.lit(None).cast("long"))
         else:
-            out = df.join(F.broadcast(self.hot), self.keys, "left")
+            out = df.join(self.hot, self.keys, "left")
         chunk = F.when(F.col(WIDTH).isNull(), F.lit(0).cast("long")).otherwise(
             F.floor(epoch_seconds() / F.col(WIDTH)).cast("long")
         )
@@ -185,10 +162,6 @@ def ordered_runs(
     df = df.withColumn("_flag", inner.cast("long")).withColumn("_run", F.sum("_flag").over(w_time))
 
     split = df.where(F.col(WIDTH).isNotNull())
-    if chunking.hot_keys and len(keys) == 1:
-        # A literal list of the split vessels reaches the scan, so storage
-        # statistics can skip data of other vessels in this second pass.
-        split = split.where(F.col(keys[0]).isin(chunking.hot_keys))
     fields = [f"v{i}" for i in range(len(values))]
     pos = F.struct(*[F.col(v).alias(f) for v, f in zip(values, fields)])
     summary = split.groupBy(*part).agg(

@@ -8,35 +8,34 @@ from pyspark.sql import functions as F
 from wakeline.functions import sqltext as _q
 from wakeline.operators import clusters as C
 from wakeline.plans.pipeline import centroids, clusters, daily_positions, ranged_positions
-from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings
 
 
 CENTROID_COLUMNS = ["MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "LON"]
 
 
-def ping_clusters(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def ping_clusters(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_step_m: float = 100.0) -> DataFrame:
     """Every report in the range with its cluster id (new cluster after an ellipsoidal step > limit)."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
     return clusters(spark, pts, max_step_m).select("MMSI", "BaseDateTime", "LON", "LAT", "VesselName", "cluster_id")
 
 
-def clustered_points(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def clustered_points(spark: SparkSession, tables_dir: str, start=None, end=None,
                      max_step_m: float = 100.0) -> DataFrame:
     """One centroid per cluster: earliest time, smallest name, mean position."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
     return centroids(spark, pts, max_step_m).select(*CENTROID_COLUMNS)
 
 
-def cluster_sizes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def cluster_sizes(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_step_m: float = 100.0) -> DataFrame:
     """Reports, positioned reports and time span per cluster, to check the thinning."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
     return C.cluster_sizes(clusters(spark, pts, max_step_m))
 
 
-def daily_clustered_points(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def daily_clustered_points(spark: SparkSession, tables_dir: str, start=None, end=None,
                            max_step_m: float = 100.0) -> DataFrame:
     """Clustered points of each one-day range on its own; ids restart per day."""
     pts = daily_positions(read_pings(spark, tables_dir), start, end)
@@ -49,7 +48,7 @@ def point_markers_of(points: DataFrame) -> DataFrame:
     label = F.concat(
         F.lit("MMSI: "), F.coalesce(F.col("MMSI"), F.lit("")),
         F.lit(" Vessel: "), F.coalesce(F.col("VesselName"), F.lit("")),
-        F.lit(" Time: "), F.coalesce(F.date_format("BaseDateTime", "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+        F.lit(" Time: "), F.coalesce(F.substring(F.col("BaseDateTime").cast("string"), 1, 19), F.lit("")),
     )
     return points.select("MMSI", "cluster_id", "LAT", "LON", label.alias("label"))
 

@@ -10,7 +10,6 @@ from wakeline.operators import ports as P
 from wakeline.operators.filters import within_radius
 from wakeline.plans.pipeline import centroid_tracks as _centroid_tracks
 from wakeline.plans.pipeline import daily_positions, ranged_positions
-from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings, read_ports_raw
 
 
@@ -84,7 +83,7 @@ def approx_port_vessels(spark: SparkSession, tables_dir: str, radius_m: float =
         "RANK", F.coalesce("n_vessels_approx", F.lit(0).cast("long")).alias("n_vessels_approx"))
 
 
-def centroid_tracks(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def centroid_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                     max_step_m: float = 50.0, max_gap_m: float = 100.0, n_min: int = 3) -> DataFrame:
     """Tracks over 50 m cluster centroids cut at 100 m gaps: the candidates for the port test."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
@@ -137,7 +136,7 @@ def port_tracks_summary(spark: SparkSession, tables_dir: str, distance_m: float
     )
 
 
-def daily_port_tracks(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def daily_port_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                       distance_m: float = 100.0) -> DataFrame:
     """The flagship run separately for each one-day range; ids restart every day."""
     pts = daily_positions(read_pings(spark, tables_dir), start, end)
@@ -169,8 +168,8 @@ def _port_changed(prev, cur):
     return F.when(prev.eqNullSafe(cur), F.lit(0)).otherwise(F.lit(1))
 
 
-def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, start=SPAN_START,
-                end=SPAN_END) -> DataFrame:
+def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, start=None,
+                end=None) -> DataFrame:
     """Visits: runs of a vessel's consecutive reports that are near the same port.
 
     Each report is tagged with the nearest port within ``radius_m`` (or none);

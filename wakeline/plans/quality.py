@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wakeline.operators import quality as Q
 from wakeline.operators.filters import time_window
 from wakeline.operators.sampling import weighted_pick
-from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings
 
 
@@ -38,13 +37,13 @@ def time_window_pings(spark: SparkSession, tables_dir: str, start="2024-03-10 00
     return time_window(read_pings(spark, tables_dir), start, end)
 
 
-def random_vessel(spark: SparkSession, tables_dir: str, seed: int = 42, start=SPAN_START, end=SPAN_END) -> DataFrame:
+def random_vessel(spark: SparkSession, tables_dir: str, seed: int = 42, start=None, end=None) -> DataFrame:
     """One vessel id drawn with probability proportional to its reports in the range."""
     return weighted_pick(time_window(read_pings(spark, tables_dir), start, end).select("MMSI"), "MMSI", seed)
 
 
-def random_vessel_pings(spark: SparkSession, tables_dir: str, seed: int = 42, start=SPAN_START,
-                        end=SPAN_END) -> DataFrame:
+def random_vessel_pings(spark: SparkSession, tables_dir: str, seed: int = 42, start=None,
+                        end=None) -> DataFrame:
     """All reports in the range of one randomly drawn vessel.
 
     The draw is a single row, so it is broadcast into a semi join.
@@ -54,8 +53,8 @@ def random_vessel_pings(spark: SparkSession, tables_dir: str, seed: int = 42, st
     return pings.join(F.broadcast(pick), "MMSI", "left_semi")
 
 
-def random_vessel_report(spark: SparkSession, tables_dir: str, seed: int = 42, start=SPAN_START,
-                         end=SPAN_END) -> DataFrame:
+def random_vessel_report(spark: SparkSession, tables_dir: str, seed: int = 42, start=None,
+                         end=None) -> DataFrame:
     """The range's row count, one random vessel, and that vessel's own row count.
 
     The per-vessel counts that drive the draw also give both numbers, so the

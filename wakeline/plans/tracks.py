@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.functions import sqltext as _q
 from wakeline.functions.geo import haversine_m, with_spheroid_m
 from wakeline.operators import tracks as T
-from wakeline.plans.pipeline import plan_chunks, ranged_positions, segments, tracks_from_points
+from wakeline.plans.pipeline import daily_positions, day_range, plan_chunks, ranged_positions, segments, tracks_from_points
 from wakeline.operators.sequence import previous_positions
-from wakeline.settings import SPAN_END, SPAN_START
 from wakeline.sources.tables import read_pings
 
 
@@ -59,7 +58,7 @@ def approx_step_quantiles(spark: SparkSession, tables_dir: str, probs=(0.25, 0.5
     )
 
 
-def ping_segments(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def ping_segments(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_gap_m: float = 500.0) -> DataFrame:
     """Every report in the range with its segment id (new segment after a jump > max_gap_m)."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
@@ -67,14 +66,14 @@ def ping_segments(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SP
     return seg.select("MMSI", "BaseDateTime", "LON", "LAT", "VesselName", "segment_id")
 
 
-def assemble_tracks(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def assemble_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                     max_gap_m: float = 500.0) -> DataFrame:
     """Every segment as an ordered line of its positions, with smallest name and point count."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
     return T.assemble_tracks(segments(spark, pts, max_gap_m))
 
 
-def vessel_tracks(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def vessel_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_gap_m: float = 500.0, n_min: int = 3) -> DataFrame:
     """Per-vessel tracks from raw reports: segments cut at jumps, at least three positions."""
     pts = ranged_positions(read_pings(spark, tables_dir), start, end)
@@ -99,18 +98,14 @@ def approx_track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_track_summary(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+def daily_track_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
                         max_gap_m: float = 500.0) -> DataFrame:
     """Track and vessel counts of each one-day range computed on its own; zero days included."""
-    from wakeline.plans.pipeline import daily_positions
-
-    pts = daily_positions(read_pings(spark, tables_dir), start, end)
+    pings = read_pings(spark, tables_dir)
+    pts = daily_positions(pings, start, end)
     tracks = tracks_from_points(spark, pts, max_gap_m, 3, keys=("day", "MMSI"))
     counts = tracks.groupBy("day").agg(F.count(F.lit(1)).alias("n_tracks"), F.count_distinct("MMSI").alias("n_vessels"))
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.lit(start.strftime("%Y-%m-%d")).cast("date"),
-        F.date_sub(F.lit(end.strftime("%Y-%m-%d")).cast("date"), 1),
-    )).alias("day"))
+    days = spark.range(1).select(F.explode(F.sequence(*day_range(ranged_positions(pings, start, end), start, end))).alias("day"))
     return days.join(counts, "day", "left").select(
         "day",
         F.coalesce("n_tracks", F.lit(0).cast("long")).alias("n_tracks"),

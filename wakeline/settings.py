@@ -11,15 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-# Time span covered by the position archive, both ends included.
-SPAN_START = datetime(2024, 3, 1, 0, 0, 0)
-SPAN_END = datetime(2024, 3, 29, 0, 0, 0)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; creates a temporary one only if unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -57,11 +51,6 @@ def rows_per_chunk(spark: SparkSession) -> int:
     return int(spark.conf.get("wakeline.rowsPerChunk", "1000000"))
 
 
-def max_hot_vessels(spark: SparkSession) -> int:
-    """Upper bound on the broadcast list of split vessels (``wakeline.maxHotVessels``)."""
-    return int(spark.conf.get("wakeline.maxHotVessels", "1000"))
-
-
 def stage_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one intermediate table of this run, inside the shared folder."""
     import uuid

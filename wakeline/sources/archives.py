@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,10 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNPACKED_SCHEMA = "archive string, member string, readable boolean, line_no bigint, line string"
 
+# What reading a damaged archive can raise.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError, RuntimeError)
+
 # Lines per pandas batch handed back to Spark.
 _BATCH_LINES = 20_000
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*'
 # A whole line of exactly 17 CSV fields.
 LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{16}}$"
 # One field, starting at the line start or just after a comma.
@@ -62,33 +66,33 @@ def _rows(archive: str, member: str | None, readable: bool, numbered: list[tuple
 def _unpack_one(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     """Rows of one archive: a marker per member (line 0) and then its lines.
 
-    An archive that is not a readable ZIP yields one row with readable false.
+    Every member is checked first, so an archive that is not a readable ZIP, or
+    is damaged anywhere, yields a single row with readable false and no lines.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = [i.filename for i in zf.infolist() if i.filename.endswith(".csv")]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+        damaged = zf.testzip() is not None
+    except _DAMAGE:
+        damaged = True
+    if damaged:
         yield _rows(path, None, False, [(0, None)])
         return
     with zf:
         for name in members:
             buf: list[tuple[int, str | None]] = [(0, None)]
             n = 0
-            try:
-                with zf.open(name) as fh:
-                    for raw in fh:
-                        n += 1
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        if raw.endswith(b"\r"):
-                            raw = raw[:-1]
-                        buf.append((n, raw.decode("utf-8", errors="replace")))
-                        if len(buf) >= _BATCH_LINES:
-                            yield _rows(path, name, True, buf)
-                            buf = []
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-                yield _rows(path, None, False, [(0, None)])
-                return
+            with zf.open(name) as fh:
+                for raw in fh:
+                    n += 1
+                    if raw.endswith(b"\n"):
+                        raw = raw[:-1]
+                    if raw.endswith(b"\r"):
+                        raw = raw[:-1]
+                    buf.append((n, raw.decode("utf-8", errors="replace")))
+                    if len(buf) >= _BATCH_LINES:
+                        yield _rows(path, name, True, buf)
+                        buf = []
             if buf:
                 yield _rows(path, name, True, buf)
 
@@ -126,15 +130,14 @@ def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for content in pdf["content"]:
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    zf.infolist()
-                ok.append(True)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                    ok.append(zf.testzip() is None)
+            except _DAMAGE:
                 ok.append(False)
         yield pd.DataFrame({"archive": pdf["path"], "readable": ok})
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
-    """Whether each archive opens as a ZIP file; reads only its directory, decompresses nothing."""
+    """Whether each archive is a ZIP file whose members are all undamaged."""
     return archives.select("path", "content").mapInPandas(_status_batches, "archive string, readable boolean")
 
 
@@ -156,7 +159,7 @@ _KINDS = ["id"] + [_kind(t) for _, t in PING_FIELDS[1:]]
 
 
 def _parse_time(v: Column) -> Column:
-    return F.try_to_timestamp(F.regexp_replace(v, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return F.when(v.rlike(_TIME), v.try_cast("timestamp_ntz"))
 
 
 def _field_problem(v: Column, kind: Column, name: Column) -> Column:
