@@ -22,10 +22,30 @@ def _executed(df) -> str:
 
 def test_tracks_and_port_tracks_shuffle_once(spark):
     d = tables("sf0.01")
-    for df in (PT.vessel_tracks(spark, d), PP.centroid_tracks(spark, d), PP.port_tracks(spark, d)):
+    for df in (PT.vessel_tracks(spark, d), PP.centroid_tracks(spark, d)):
         plan = _executed(df)
         assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
         assert "Join" not in plan and "CartesianProduct" not in plan
+    # The port test joins the small port list on latitude bands without moving the tracks.
+    plan = _executed(PP.port_tracks(spark, d)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
+    assert set(re.findall(r"\w*Join|CartesianProduct", plan)) == {"BroadcastHashJoin"}
+
+
+def test_counting_tracks_builds_no_lines(spark):
+    d = tables("sf0.001")
+    for job in (PT.track_summary, PT.approx_track_summary, PT.daily_track_summary):
+        optimized = job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_list" not in optimized
+
+
+def test_jobs_read_only_the_days_of_their_range(spark, scratch):
+    from wakeline.plans import quality as PQ
+
+    PI.write_pings_by_day(read_pings(spark, tables("sf0.001")), os.path.join(scratch, "pings.parquet"))
+    limits = {"start": "2024-03-10 00:00:00", "end": "2024-03-11 00:00:00"}
+    for job in (PQ.time_window_pings, PT.vessel_tracks):
+        assert re.search(r"PartitionFilters: \[[^\]]*day", _explain(spark, job(spark, scratch, **limits)))
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark):

@@ -1,5 +1,7 @@
 """Port list parsing, labels, the largest port and the track-port test."""
 
+import os
+
 import pytest
 
 from wakeline.operators import ports as P
@@ -35,16 +37,28 @@ def test_wider_distance_never_loses_a_track(spark):
         [("1", 0, [(0.0, 0.0), (0.001, 0.0), (0.002, 0.0)]), ("2", 0, [(179.999, 1.0), (-179.999, 1.0), (-179.998, 1.0)])],
         "MMSI string, segment_id bigint, track array<struct<lon:double,lat:double>>")
     ports = P.load_ports(spark.createDataFrame([(1, "P", "S", "1", 0.0008, 0.001), (2, "Q", "S", "2", 1.0005, 180.0)], RAW))
-    near = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0, broadcast=True).collect()}
-    far = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 1000.0, broadcast=True).collect()}
-    banded = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0, broadcast=False).collect()}
+    near = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 100.0).collect()}
+    far = {r.MMSI for r in P.tracks_near_ports(tracks, ports, 1000.0).collect()}
     pairs = {r.MMSI for r in P.track_port_pairs(tracks, ports, 100.0).collect()}
-    assert near == {"1", "2"} and near <= far and banded == near == pairs
+    assert near == {"1", "2"} and near <= far and near == pairs
 
 
-def test_strict_port_csv(spark, scratch):
-    import os
+@pytest.mark.parametrize("n_ports", [50, 6000])
+def test_port_results_hold_for_any_number_of_ports(spark, n_ports):
+    # Ports lie on a line 0.01 degrees apart; one day's track passes port 7, the other day's passes none.
+    raw = spark.range(n_ports).selectExpr("id AS RANK", "'P' AS NAME", "'S' AS STATE", "'1' AS TONNAGE",
+                                          "CAST(id * 0.01 AS FLOAT) AS LAT", "CAST(10 AS FLOAT) AS LON")
+    ports = P.load_ports(raw)
+    tracks = spark.createDataFrame(
+        [("mon", "1", 0, [(10.0, 0.0699), (10.0, 0.0701)]), ("tue", "1", 0, [(10.0, 0.074), (10.0, 0.076)])],
+        "day string, MMSI string, segment_id bigint, track array<struct<lon:double,lat:double>>")
+    near = P.tracks_near_ports(tracks, ports, 100.0, ("day", "MMSI", "segment_id")).collect()
+    assert [r.day for r in near] == ["mon"]
+    pings = spark.createDataFrame([(10.0, 0.0701), (10.0, 0.075), (10.0, 0.066), (None, 0.07)], "LON double, LAT double")
+    assert {r.LAT: r.port for r in P.with_nearest_port(pings, ports).collect()} == {0.0701: 7, 0.075: None, 0.066: 7, 0.07: None}
+
 
+def test_strict_port_csv(spark, scratch):
     from wakeline.sources.tables import read_ports_csv
 
     path = os.path.join(scratch, "ports.csv")
@@ -60,3 +74,20 @@ def test_strict_port_csv(spark, scratch):
         f.write("\r\n".join(rows + ["x,bad,row,1,2"]))
     with pytest.raises(Exception):
         read_ports_csv(spark, path).collect()
+
+
+def test_visits_end_between_reports_of_one_second(spark, scratch):
+    """Within one second a vessel is at the port, away and back: two visits."""
+    from wakeline.plans.ports import port_visits
+    from wakeline.schema import PING_SCHEMA
+
+    rows = [("1", 0, 0.0), ("1", 1, 0.0), ("1", 1, 0.01), ("1", 1, 0.02), ("1", 2, 0.02)]
+    pings = spark.createDataFrame(rows, "MMSI string, s int, LON float").selectExpr(
+        *[{"MMSI": "MMSI", "LON": "LON", "LAT": "CAST(0 AS FLOAT) AS LAT",
+           "BaseDateTime": "TIMESTAMP_NTZ'2024-03-01 00:00:00' + make_dt_interval(0, 0, 0, s) AS BaseDateTime"}.get(
+               f.name, f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}") for f in PING_SCHEMA.fields])
+    pings.write.parquet(os.path.join(scratch, "pings.parquet"))
+    spark.createDataFrame([(1, "P", "S", "1", 0.0, 0.0), (2, "Q", "S", "1", 0.0, 0.02)], RAW) \
+        .write.parquet(os.path.join(scratch, "ports.parquet"))
+    visits = sorted((r.RANK, r.arrival.second, r.departure.second, r.n_pings) for r in port_visits(spark, scratch).collect())
+    assert visits == [(1, 0, 1, 2), (2, 1, 2, 2)]

@@ -40,6 +40,10 @@ CASES = [
     ("position_quality", quality.position_quality, quality.POSITION_QUALITY_SQL),
     ("daily_ping_counts", quality.daily_ping_counts, quality.DAILY_PING_COUNTS_SQL),
     ("time_window_pings", quality.time_window_pings, quality.TIME_WINDOW_PINGS_SQL),
+    ("segment_speeds", tracks.segment_speeds, tracks.SEGMENT_SPEEDS_SQL),
+    ("traffic_density", quality.traffic_density, quality.TRAFFIC_DENSITY_SQL),
+    ("reporting_gaps", quality.reporting_gaps, quality.REPORTING_GAPS_SQL),
+    ("clean_pings", quality.clean_pings, quality.CLEAN_PINGS_SQL),
     ("archive_link_list", ingest.archive_link_list, ingest.ARCHIVE_LINK_LIST_SQL),
 ]
 

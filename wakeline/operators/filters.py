@@ -47,10 +47,6 @@ def positions(pings: DataFrame, with_name: bool = True) -> DataFrame:
     return pings.select(*cols)
 
 
-def has_position(lon: str = "LON", lat: str = "LAT") -> Column:
-    return F.col(lon).isNotNull() & F.col(lat).isNotNull()
-
-
 def latitude_band(lat: float, radius_m: float) -> Column:
     """A cheap pre-filter: latitudes that can lie within radius_m of the point.
 
@@ -69,13 +65,3 @@ def within_radius(pings: DataFrame, lat: float, lon: float, radius_m: float = 50
     if distance_col:
         return out.withColumn(distance_col, d).where(F.col(distance_col) < radius_m)
     return out.where(d < radius_m)
-
-
-def drop_header_rows(pings: DataFrame) -> DataFrame:
-    """Rows whose id is not the header word; repeated headers and NULL ids go."""
-    return pings.where(F.col("MMSI") != F.lit("MMSI"))
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows, as a DataFrame (a partial count per task)."""
-    return df.agg(F.count(F.lit(1)).alias("n"))

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, let, track_point_m
-
-# Port lists are small dimension tables. Up to this many rows the track-port
-# existence test carries them inside the expression; beyond it the test runs
-# as a latitude-band equi-join.
-MAX_BROADCAST_PORTS = 5_000
+from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, track_point_m
 
 
 def _whole_int(raw, what: str):
@@ -67,18 +63,12 @@ def port_markers(ports: DataFrame) -> DataFrame:
 
 
 def port_overview(ports: DataFrame) -> DataFrame:
-    """Every marker with the port count and the centre on the largest port (zoom 5).
-
-    The port list is a small fixed dimension, so one window over it is cheap.
-    """
-    everything = Window.partitionBy()
-    key = F.struct(F.col("TONNAGE"), (-F.col("RANK")).alias("r"))
-    centre = F.max_by(F.struct("LAT", "LON"), key).over(everything)
-    return ports.select(
-        "RANK", "LAT", "LON", port_label().alias("label"),
-        F.count(F.lit(1)).over(everything).alias("n_ports"),
-        centre["LAT"].alias("center_lat"), centre["LON"].alias("center_lon"),
-        F.lit(5).alias("zoom"),
+    """Every marker with the port count and the centre on the largest port (zoom 5)."""
+    largest = F.max_by(F.struct("LAT", "LON"), F.struct(F.col("TONNAGE"), (-F.col("RANK")).alias("r")))
+    whole = ports.agg(F.count(F.lit(1)).alias("n_ports"), largest.alias("centre")).withColumn("_all", F.lit(1))
+    return ports.withColumn("_all", F.lit(1)).join(F.broadcast(whole), "_all").select(
+        "RANK", "LAT", "LON", port_label().alias("label"), "n_ports",
+        F.col("centre.LAT").alias("center_lat"), F.col("centre.LON").alias("center_lon"), F.lit(5).alias("zoom"),
     )
 
 
@@ -173,89 +163,26 @@ def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 10
     return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= F.lit(float(distance_m))).drop(*_HELPERS)
 
 
-def small_port_list(ports: DataFrame, limit: int = MAX_BROADCAST_PORTS):
-    """The ports' positions if there are at most ``limit`` of them, else None (one bounded fetch)."""
-    rows = ports.select("RANK", F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
-        .limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def near_any_port(ports, distance_m: float = 100.0, track_col: str = "track"):
-    """A Column: whether any port lies within distance_m of the track's line.
+def with_nearest_port(pings: DataFrame, ports: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Add ``port``, the RANK of the nearest port strictly within radius_m, else NULL.
 
-    ``ports`` is a small port DataFrame or the rows of ``small_port_list``. The
-    list is carried into the expression as a literal array, so the test needs
-    no join and each track stops at its first matching port. Each port is
-    first tested against the track's box widened by the distance, and only
-    then measured exactly.
+    Equal distances go to the smaller rank. Each latitude band as wide as the
+    radius has one row with the ports in it and beside it; a report meets
+    that row in an equi-join, so it is never copied, however many ports there are.
     """
-    rows = ports if isinstance(ports, list) else small_port_list(ports)
-    if rows is None:
-        raise ValueError("port list too large to inline; use tracks_near_ports(..., broadcast=False)")
-    if not rows:
-        return F.lit(False)
-    dlat = distance_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
-    plist = F.array(*[
-        F.struct(F.lit(r["lat"]).alias("lat"), F.lit(r["lon"]).alias("lon"),
-                 F.lit(dlat / math.cos(math.radians(r["lat"])) if math.cos(math.radians(r["lat"])) > 1e-9 else 360.0)
-                 .alias("dlon"))
-        for r in rows
-    ])
-    lons = F.transform(track_col, lambda v: v["lon"])
-    lats = F.transform(track_col, lambda v: v["lat"])
-    box = F.struct(F.array_min(lons).alias("lon0"), F.array_max(lons).alias("lon1"),
-                   F.array_min(lats).alias("lat0"), F.array_max(lats).alias("lat1"))
-
-    def hit(p, b):
-        span = b["lon1"] - b["lon0"]
-        lat_ok = p["lat"].between(b["lat0"] - F.lit(dlat), b["lat1"] + F.lit(dlat))
-        lon_ok = (span >= 180.0) | (p["dlon"] >= 180.0) | (
-            F.pmod(p["lon"] - b["lon0"] + p["dlon"], F.lit(360.0)) <= span + 2 * p["dlon"])
-        return F.when(lat_ok & lon_ok, track_point_m(F.col(track_col), p["lon"], p["lat"]) <= F.lit(float(distance_m))) \
-            .otherwise(F.lit(False))
-
-    # The box is computed once per track and shared by every port test.
-    return F.coalesce(let(box, lambda b: F.exists(plist, lambda p: hit(p, b))), F.lit(False))
-
-
-def nearest_port(ports: DataFrame, radius_m: float = 500.0, lon: str = "LON", lat: str = "LAT"):
-    """A Column: RANK of the nearest port strictly within radius_m (great circle), else NULL.
-
-    The port list (checked to be small) is inlined; a latitude test skips
-    the trigonometry for ports that cannot be near. Equal distances go to
-    the smaller rank.
-    """
-    rows = ports.select("RANK", F.col("LAT").cast("double").alias("lat"), F.col("LON").cast("double").alias("lon")) \
-        .limit(MAX_BROADCAST_PORTS + 1).collect()
-    if len(rows) > MAX_BROADCAST_PORTS:
-        raise ValueError("port list too large to inline; use near_point_pairs")
-    if not rows:
-        return F.lit(None).cast("int")
     band = radius_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
-    plist = F.array(*[F.struct(F.lit(int(r["RANK"])).alias("rank"), F.lit(r["lat"]).alias("lat"),
-                               F.lit(r["lon"]).alias("lon")) for r in rows])
-    la, lo = F.col(lat).cast("double"), F.col(lon).cast("double")
-    cands = F.transform(plist, lambda p: F.struct(
-        F.when(F.abs(la - p["lat"]) <= F.lit(band), haversine_m(lo, la, p["lon"], p["lat"])).alias("d"),
-        p["rank"].alias("rank")))
-    near = F.filter(cands, lambda c: c["d"] < F.lit(float(radius_m)))
-    # Most reports are far from every port: a hash-set test on the latitude
-    # band (bands holding a port and their neighbours) skips the port loop.
-    bands = sorted({math.floor(r["lat"] / band) + k for r in rows for k in (-1, 0, 1)})
-    in_band = F.floor(la / F.lit(band)).cast("long").isin(bands)
-    return F.when(in_band, F.array_min(near)["rank"])
+    spot = F.struct(F.col("RANK").alias("rank"), F.col("LON").cast("double").alias("lon"), F.col("LAT").cast("double").alias("lat"))
+    home = F.floor(F.col("LAT").cast("double") / band).cast("long")
+    near = ports.select(spot.alias("spot"), F.explode(F.array(home - 1, home, home + 1)).alias("_band")) \
+        .groupBy("_band").agg(F.collect_list("spot").alias("_spots"))
+    reach = F.transform("_spots", lambda p: F.struct(
+        haversine_m(F.col("LON").cast("double"), F.col("LAT").cast("double"), p["lon"], p["lat"]).alias("d"), p["rank"].alias("rank")))
+    nearest = F.array_min(F.filter(reach, lambda p: p["d"] < float(radius_m)))
+    banded = pings.withColumn("_band", F.floor(F.col("LAT").cast("double") / band).cast("long"))
+    return banded.join(near, "_band", "left").withColumn("port", nearest["rank"]).drop("_band", "_spots")
 
 
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
-                      broadcast: bool | None = None) -> DataFrame:
-    """Tracks with at least one port within distance_m of the line, once each.
-
-    With a small port list (checked by a count) this is a filter with the
-    ports inlined, needing no join; otherwise the matching keys come from
-    the band join and select the tracks with a semi join.
-    """
-    rows = small_port_list(ports) if broadcast is not False else None
-    if rows is None:
-        keys = track_port_pairs(tracks.select("MMSI", "segment_id", "track"), ports, distance_m)
-        return tracks.join(keys.select("MMSI", "segment_id"), ["MMSI", "segment_id"], "left_semi")
-    return tracks.where(near_any_port(rows, distance_m))
+                      keys: Sequence[str] = ("MMSI", "segment_id")) -> DataFrame:
+    """Tracks with at least one port within distance_m of the line, once each; ``keys`` identify a track."""
+    return track_port_pairs(tracks, ports, distance_m).select(*tracks.columns).dropDuplicates(list(keys))

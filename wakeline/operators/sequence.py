@@ -34,7 +34,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.sources.stage import materialize
@@ -119,6 +119,14 @@ class Chunking:
 FlagRule = Callable[..., Column]
 
 
+def _up_to_row(keys: Sequence[str], by_time: bool) -> WindowSpec:
+    """Rows up to the current one: with ``by_time`` all of its second, else in the full order."""
+    w = Window.partitionBy(*keys)
+    if by_time:
+        return w.orderBy("BaseDateTime").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return w.orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def ordered_runs(
     points: DataFrame,
     chunking: Chunking,
@@ -127,6 +135,7 @@ def ordered_runs(
     id_col: str,
     keep_prev: bool = True,
     values: Sequence[str] = ("LON", "LAT"),
+    by_time: bool = True,
 ) -> DataFrame:
     """Add a running id (and the previous row's values) to time-ordered rows.
 
@@ -136,20 +145,19 @@ def ordered_runs(
     flag of a row that has a previous row, over the columns in ``values``
     (by default the position, so the rule is ``(prev_lon, prev_lat, lon,
     lat)``); a key's first row gets ``first_flag``. The id is the sum of
-    flags over the key's rows with a time up to the row's own. With
+    flags over the key's rows with a time up to the row's own, or, without
+    ``by_time``, over the rows up to its own in the full order. With
     ``keep_prev`` the previous values come out as ``prev_<name>`` columns
     (``prev_lon``, ``prev_lat`` for the position).
     """
     keys = chunking.keys
     values = list(values)
     if chunking.hot is None:
-        return _plain_runs(points, keys, flag_rule, first_flag, id_col, keep_prev, values)
+        return _plain_runs(points, keys, flag_rule, first_flag, id_col, keep_prev, values, by_time)
     df = chunking.apply(points)
     part = [*keys, WIDTH, CHUNK]
     w = Window.partitionBy(*part).orderBy(*ORDER_COLUMNS)
-    w_time = Window.partitionBy(*part).orderBy("BaseDateTime").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    w_time = _up_to_row(part, by_time)
     lagged = [f"_p{i}" for i in range(len(values))]
     for name, v in zip(lagged, values):
         df = df.withColumn(name, F.lag(v).over(w))
@@ -192,12 +200,10 @@ def ordered_runs(
 
 
 def _plain_runs(points: DataFrame, keys: list[str], flag_rule: FlagRule, first_flag: int, id_col: str,
-                keep_prev: bool, values: list[str]) -> DataFrame:
+                keep_prev: bool, values: list[str], by_time: bool) -> DataFrame:
     """The single-window form, used when no vessel needs splitting."""
     w = Window.partitionBy(*keys).orderBy(*ORDER_COLUMNS)
-    w_time = Window.partitionBy(*keys).orderBy("BaseDateTime").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    w_time = _up_to_row(keys, by_time)
     prev_names = [f"prev_{v.lower()}" for v in values]
     df = points
     for name, v in zip(prev_names, values):

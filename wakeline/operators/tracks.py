@@ -39,7 +39,8 @@ def assemble_tracks(segmented: DataFrame, keys: Sequence[str] = ("MMSI",), id_co
     """One row per segment: smallest name, and its positions in order as a line.
 
     Points are ordered by (time, lon, lat); repeated points stay, and reports
-    without a position are left out. ``n_points`` is the line's length.
+    without a position are left out. ``n_points`` is the line's length,
+    counted by itself, so that jobs that only count tracks never build lines.
     """
     keys = list(keys)
     ok = F.col("LON").isNotNull() & F.col("LAT").isNotNull()
@@ -50,9 +51,10 @@ def assemble_tracks(segmented: DataFrame, keys: Sequence[str] = ("MMSI",), id_co
     track = F.transform(ordered, lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
     agg = segmented.groupBy(*keys, id_col).agg(
         F.min("VesselName").alias("VesselName"),
+        F.count(vertex).alias("n_points"),
         track.alias("track"),
     )
-    return agg.select(*keys, id_col, "VesselName", F.size("track").cast("long").alias("n_points"), "track")
+    return agg.select(*keys, id_col, "VesselName", "n_points", "track")
 
 
 def min_points(tracks: DataFrame, n: int = 3) -> DataFrame:

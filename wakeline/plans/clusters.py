@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import sqltext as _q
 from wakeline.operators import clusters as C
 from wakeline.plans.pipeline import centroids, clusters, daily_positions, ranged_positions
-from wakeline.sources.tables import read_pings
+from wakeline.sources.tables import read_table
 
 
 CENTROID_COLUMNS = ["MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "LON"]
@@ -17,28 +17,28 @@ CENTROID_COLUMNS = ["MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "
 def ping_clusters(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_step_m: float = 100.0) -> DataFrame:
     """Every report in the range with its cluster id (new cluster after an ellipsoidal step > limit)."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return clusters(spark, pts, max_step_m).select("MMSI", "BaseDateTime", "LON", "LAT", "VesselName", "cluster_id")
 
 
 def clustered_points(spark: SparkSession, tables_dir: str, start=None, end=None,
                      max_step_m: float = 100.0) -> DataFrame:
     """One centroid per cluster: earliest time, smallest name, mean position."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return centroids(spark, pts, max_step_m).select(*CENTROID_COLUMNS)
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_step_m: float = 100.0) -> DataFrame:
     """Reports, positioned reports and time span per cluster, to check the thinning."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return C.cluster_sizes(clusters(spark, pts, max_step_m))
 
 
 def daily_clustered_points(spark: SparkSession, tables_dir: str, start=None, end=None,
                            max_step_m: float = 100.0) -> DataFrame:
     """Clustered points of each one-day range on its own; ids restart per day."""
-    pts = daily_positions(read_pings(spark, tables_dir), start, end)
+    pts = daily_positions(read_table(spark, tables_dir, "pings"), start, end)
     out = centroids(spark, pts, max_step_m, keys=("day", "MMSI"))
     return out.select("day", "MMSI", "cluster_id", "BaseDateTime", "VesselName", "LAT", "LON")
 

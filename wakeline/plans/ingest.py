@@ -21,6 +21,7 @@ from wakeline.settings import job_dir
 from wakeline.sources import archives as A
 from wakeline.sources.links import archive_links
 from wakeline.sources.sinks import read_archive_table, read_day_table, with_day, write_partitions
+from wakeline.sources.stage import materialize
 from wakeline.sources.tables import read_pings, read_table
 
 
@@ -87,6 +88,24 @@ def archive_ingest(spark: SparkSession, tables_dir: str, dest: str | None = None
     return read_archive_table(spark, dest)
 
 
+def archive_download_status(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per archive file name, linked or stored: whether it is at hand and whole, and the links to fetch it from.
+
+    The links of missing or damaged files are written as a text list.
+    """
+    out = out or os.path.join(job_dir(spark, "archive_download_status", tables_dir), "to_fetch")
+    name = lambda path: F.substring_index(path, "/", -1).alias("file_name")
+    linked = archive_link_list(spark, tables_dir).groupBy(name("url")).agg(F.sort_array(F.collect_set("url")).alias("urls"))
+    stored = A.archive_status(read_table(spark, tables_dir, "archives")).groupBy(name("archive")).agg(F.max("readable").alias("whole"))
+    status = F.when(F.col("whole"), "stored").when(~F.col("whole"), "unreadable").otherwise("missing")
+    found = materialize(spark, linked.join(stored, "file_name", "full").select(
+        "file_name", status.alias("status"), F.coalesce("urls", F.array().cast("array<string>")).alias("urls"),
+        (~F.coalesce("whole", F.lit(False)) & F.col("urls").isNotNull()).alias("to_fetch"),
+    ), "archive-status")
+    found.where("to_fetch").select(F.explode("urls")).write.mode("overwrite").text(out)
+    return found
+
+
 def write_pings_by_day(pings: DataFrame, dest: str) -> None:
     """Rewrite reports as Parquet partitioned by calendar day, replacing the whole table."""
     write_partitions(with_day(pings), dest, ["day"], replace_all=True)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import layers as L
 from wakeline.operators import ports as P
-from wakeline.operators.sampling import seeded_sample
 from wakeline.operators.tracks import track_summary as _summary
 from wakeline.plans import clusters as PC
 from wakeline.plans import ports as PP
@@ -64,22 +63,18 @@ def map_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.unionByName(points).unionByName(ports)
 
 
-def vessel_tracks_map(spark: SparkSession, tables_dir: str, out: str | None = None, cap: int = 2000) -> DataFrame:
-    """Whole track-map job: summary counts, the first ``cap`` tracks as features, the centre.
+def full_tracks_map(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole track-map job: every track as a feature, the summary counts, the centre.
 
-    Tracks are built once and written to the output folder; counts, the
-    capped layer and the centre are read from that table.
+    Tracks are built once and written to the output folder; counts, layer
+    and centre are read from that table.
     """
-    out = out or job_dir(spark, "vessel_tracks_map", tables_dir)
+    out = out or job_dir(spark, "full_tracks_map", tables_dir)
     tracks_path = os.path.join(out, "tracks")
     PT.vessel_tracks(spark, tables_dir).write.mode("overwrite").parquet(tracks_path)
     tracks = spark.read.parquet(tracks_path)
     summary = _summary(tracks).first()
-    # The top-k runs over the narrow keys; the (at most cap) chosen keys then
-    # select the tracks, so no task ever gathers cap tracks per partition.
-    first_keys = tracks.select("MMSI", "segment_id").orderBy("MMSI", "segment_id").limit(cap)
-    first = tracks.join(F.broadcast(first_keys), ["MMSI", "segment_id"], "left_semi")
-    features = L.track_features(first)
+    features = L.track_features(tracks)
     report = {"n_tracks": summary["n_tracks"], "n_vessels": summary["n_vessels"], "center": None}
     if summary["n_tracks"] > 0:
         _write_layer(features, out, "features")
@@ -89,21 +84,19 @@ def vessel_tracks_map(spark: SparkSession, tables_dir: str, out: str | None = No
     return features
 
 
-def clustered_points_map(spark: SparkSession, tables_dir: str, out: str | None = None, cap: int = 100_000,
-                         seed: int = 42) -> DataFrame:
-    """Whole point-map job: store the clustered points, count them, export a seeded sample as markers."""
-    out = out or job_dir(spark, "clustered_points_map", tables_dir)
+def full_points_map(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole point-map job: store the clustered points, count them, export each as a marker."""
+    out = out or job_dir(spark, "full_points_map", tables_dir)
     pts_path = os.path.join(out, "clustered_points")
     PC.clustered_points(spark, tables_dir).write.mode("overwrite").parquet(pts_path)
     pts = spark.read.parquet(pts_path)
-    n = pts.count()
-    sample = seeded_sample(pts, cap, ["MMSI", "cluster_id"], seed)
-    markers = PC.point_markers_of(sample)
-    report = {"n_points": n, "center": None}
-    if n > 0:
+    markers = PC.point_markers_of(pts)
+    placed = F.when(F.col("LAT").isNotNull() & F.col("LON").isNotNull(), F.struct("MMSI", "cluster_id"))
+    found = pts.agg(F.count(F.lit(1)).alias("n"), F.min_by(F.struct("LAT", "LON"), placed).alias("first")).first()
+    report = {"n_points": found["n"], "center": None}
+    if found["first"] is not None:
         _write_layer(markers, out, "markers")
-        c = markers.orderBy("MMSI", "cluster_id").first()
-        report["center"] = {"LAT": c["LAT"], "LON": c["LON"], "zoom": 10}
+        report["center"] = {"LAT": found["first"]["LAT"], "LON": found["first"]["LON"], "zoom": 10}
     _write_report(spark, out, report)
     return markers
 

@@ -10,7 +10,8 @@ from wakeline.operators import ports as P
 from wakeline.operators.filters import within_radius
 from wakeline.plans.pipeline import centroid_tracks as _centroid_tracks
 from wakeline.plans.pipeline import daily_positions, ranged_positions
-from wakeline.sources.tables import read_pings, read_ports_raw
+from wakeline.sources.stage import materialize
+from wakeline.sources.tables import read_pings, read_ports_raw, read_table
 
 
 def load_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def approx_port_vessels(spark: SparkSession, tables_dir: str, radius_m: float =
 def centroid_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                     max_step_m: float = 50.0, max_gap_m: float = 100.0, n_min: int = 3) -> DataFrame:
     """Tracks over 50 m cluster centroids cut at 100 m gaps: the candidates for the port test."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return _centroid_tracks(spark, pts, max_step_m, max_gap_m, n_min)
 
 
@@ -114,56 +115,30 @@ def port_track_counts(spark: SparkSession, tables_dir: str, distance_m: float =
 
 
 def port_tracks_summary(spark: SparkSession, tables_dir: str, distance_m: float = 100.0) -> DataFrame:
-    """Candidate centroid tracks, those passing a port, and their vessels, in one pass.
+    """Candidate centroid tracks, those passing a port, and their vessels.
 
-    With a small port list every candidate gets an existence flag from the
-    inlined port test, so the candidates are built once and counted with and
-    without it; a large list goes through the band join instead.
+    The candidates are written once, so that counting and the port test read
+    a table instead of building the tracks twice.
     """
-    cand = centroid_tracks(spark, tables_dir)
-    ports = load_ports(spark, tables_dir)
-    rows = P.small_port_list(ports)
-    if rows is not None:
-        flagged = cand.select("MMSI", P.near_any_port(rows, distance_m).alias("_m"))
-    else:
-        matched = P.tracks_near_ports(cand.select("MMSI", "segment_id", "track"), ports, distance_m, False) \
-            .select("MMSI", "segment_id", F.lit(True).alias("_m"))
-        flagged = cand.select("MMSI", "segment_id").join(matched, ["MMSI", "segment_id"], "left")
-    return flagged.agg(
-        F.count(F.lit(1)).alias("n_candidates"),
-        F.count(F.when(F.col("_m"), F.lit(1))).alias("n_matching"),
-        F.count_distinct(F.when(F.col("_m"), F.col("MMSI"))).alias("n_vessels"),
+    tracks = materialize(spark, centroid_tracks(spark, tables_dir), "centroid-tracks")
+    passing = P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m)
+    both = tracks.select("MMSI", F.lit(False).alias("passes")).unionAll(passing.select("MMSI", F.lit(True)))
+    return both.agg(
+        F.count_if(~F.col("passes")).alias("n_candidates"),
+        F.count_if("passes").alias("n_matching"),
+        F.count_distinct(F.when(F.col("passes"), F.col("MMSI"))).alias("n_vessels"),
     )
 
 
 def daily_port_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                       distance_m: float = 100.0) -> DataFrame:
     """The flagship run separately for each one-day range; ids restart every day."""
-    pts = daily_positions(read_pings(spark, tables_dir), start, end)
+    pts = daily_positions(read_table(spark, tables_dir, "pings"), start, end)
     tracks = _centroid_tracks(spark, pts, 50.0, 100.0, 3, keys=("day", "MMSI"))
-    out = P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m)
+    out = P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m, ("day", "MMSI", "segment_id"))
     return out.select("day", "MMSI", "segment_id", "VesselName", "n_points", "track")
 
 
-def port_tracks_sampled(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42,
-                        distance_m: float = 100.0) -> DataFrame:
-    """A seeded sample of at most ``n`` centroid tracks, then those passing a port.
-
-    The candidates are written once to the job folder so that counting,
-    sampling and testing read a table instead of recomputing the tracks.
-    """
-    import os
-
-    from wakeline.operators.sampling import seeded_sample
-    from wakeline.settings import job_dir
-
-    path = os.path.join(job_dir(spark, "port_tracks_sampled", tables_dir), "candidates")
-    centroid_tracks(spark, tables_dir).write.mode("overwrite").parquet(path)
-    cand = spark.read.parquet(path)
-    drawn = seeded_sample(cand, n, ["MMSI", "segment_id"], seed)
-    return P.tracks_near_ports(drawn, load_ports(spark, tables_dir), distance_m)
-
-
 def _port_changed(prev, cur):
     return F.when(prev.eqNullSafe(cur), F.lit(0)).otherwise(F.lit(1))
 
@@ -181,9 +156,10 @@ def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, s
     from wakeline.operators.sequence import ordered_runs
     from wakeline.plans.pipeline import plan_chunks
 
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end).drop("VesselName")
-    pts = pts.withColumn("port", P.nearest_port(load_ports(spark, tables_dir), radius_m))
-    runs = ordered_runs(pts, plan_chunks(spark, pts), _port_changed, 1, "visit_id", keep_prev=False, values=("port",))
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end).drop("VesselName")
+    chunking = plan_chunks(spark, pts)
+    pts = P.with_nearest_port(pts, load_ports(spark, tables_dir), radius_m)
+    runs = ordered_runs(pts, chunking, _port_changed, 1, "visit_id", keep_prev=False, values=("port",), by_time=False)
     return runs.where(F.col("port").isNotNull()).groupBy("MMSI", F.col("port").alias("RANK"), "visit_id").agg(
         F.min("BaseDateTime").alias("arrival"),
         F.max("BaseDateTime").alias("departure"),
@@ -264,7 +240,7 @@ _TAGGED = (
 PORT_VISITS_SQL = (
     f"SELECT MMSI, port AS RANK, visit_id, MIN(BaseDateTime) AS arrival, MAX(BaseDateTime) AS departure, "
     f"CAST(COUNT(*) AS BIGINT) AS n_pings FROM ("
-    f"SELECT *, CAST(SUM(_f) OVER (PARTITION BY MMSI ORDER BY BaseDateTime RANGE BETWEEN UNBOUNDED PRECEDING "
+    f"SELECT *, CAST(SUM(_f) OVER (PARTITION BY MMSI ORDER BY {_q.ORDER} ROWS BETWEEN UNBOUNDED PRECEDING "
     f"AND CURRENT ROW) AS BIGINT) AS visit_id FROM ("
     f"SELECT *, CASE WHEN _rn = 1 THEN 1 WHEN port IS NOT DISTINCT FROM _pp THEN 0 ELSE 1 END AS _f FROM ("
     f"SELECT *, LAG(port) OVER _w AS _pp, ROW_NUMBER() OVER _w AS _rn FROM ({_TAGGED}) "

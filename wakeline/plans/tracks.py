@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
@@ -10,7 +10,7 @@ from wakeline.functions.geo import haversine_m, with_spheroid_m
 from wakeline.operators import tracks as T
 from wakeline.plans.pipeline import daily_positions, day_range, plan_chunks, ranged_positions, segments, tracks_from_points
 from wakeline.operators.sequence import previous_positions
-from wakeline.sources.tables import read_pings
+from wakeline.sources.tables import read_pings, read_table
 
 
 def _steps(spark: SparkSession, tables_dir: str, distance) -> DataFrame:
@@ -61,7 +61,7 @@ def approx_step_quantiles(spark: SparkSession, tables_dir: str, probs=(0.25, 0.5
 def ping_segments(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_gap_m: float = 500.0) -> DataFrame:
     """Every report in the range with its segment id (new segment after a jump > max_gap_m)."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     seg = segments(spark, pts, max_gap_m)
     return seg.select("MMSI", "BaseDateTime", "LON", "LAT", "VesselName", "segment_id")
 
@@ -69,14 +69,14 @@ def ping_segments(spark: SparkSession, tables_dir: str, start=None, end=None,
 def assemble_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                     max_gap_m: float = 500.0) -> DataFrame:
     """Every segment as an ordered line of its positions, with smallest name and point count."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return T.assemble_tracks(segments(spark, pts, max_gap_m))
 
 
 def vessel_tracks(spark: SparkSession, tables_dir: str, start=None, end=None,
                   max_gap_m: float = 500.0, n_min: int = 3) -> DataFrame:
     """Per-vessel tracks from raw reports: segments cut at jumps, at least three positions."""
-    pts = ranged_positions(read_pings(spark, tables_dir), start, end)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end)
     return tracks_from_points(spark, pts, max_gap_m, n_min)
 
 
@@ -86,22 +86,21 @@ def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact track count with a HyperLogLog++ estimate of distinct vessels.
+    """Exact track count with a sketched number of distinct vessels.
 
-    One global sketch with a 0.5% target error (65,536 registers), so small
-    counts almost always come out exact (linear counting) and large ones
-    stay well within 2%.
+    The theta sketch keeps up to 65,536 hashes, so smaller counts come out
+    exact and larger ones within 2%.
     """
     return vessel_tracks(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("n_tracks"),
-        F.approx_count_distinct("MMSI", 0.005).alias("n_vessels_approx"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("MMSI", 16)), F.lit(0)).cast("long").alias("n_vessels_approx"),
     )
 
 
 def daily_track_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
                         max_gap_m: float = 500.0) -> DataFrame:
     """Track and vessel counts of each one-day range computed on its own; zero days included."""
-    pings = read_pings(spark, tables_dir)
+    pings = read_table(spark, tables_dir, "pings")
     pts = daily_positions(pings, start, end)
     tracks = tracks_from_points(spark, pts, max_gap_m, 3, keys=("day", "MMSI"))
     counts = tracks.groupBy("day").agg(F.count(F.lit(1)).alias("n_tracks"), F.count_distinct("MMSI").alias("n_vessels"))
@@ -113,6 +112,23 @@ def daily_track_summary(spark: SparkSession, tables_dir: str, start=None, end=No
     )
 
 
+def segment_speeds(spark: SparkSession, tables_dir: str, max_gap_m: float = 500.0, n_min: int = 3) -> DataFrame:
+    """Per track, its length over the time between its first and last report, to flag speeds left by jumps."""
+    points = ranged_positions(read_table(spark, tables_dir, "pings"))
+    placed = segments(spark, points, max_gap_m).where("LON IS NOT NULL AND LAT IS NOT NULL")
+    before = Window.partitionBy("MMSI", "segment_id").orderBy("BaseDateTime", "LON", "LAT")
+    step = haversine_m(F.lag("LON").over(before), F.lag("LAT").over(before), F.col("LON"), F.col("LAT"))
+    tracks = placed.withColumn("step_m", step).groupBy("MMSI", "segment_id").agg(
+        F.min("BaseDateTime").alias("first_time"), F.max("BaseDateTime").alias("last_time"),
+        F.sum("step_m").alias("length_m"), F.count(F.lit(1)).alias("n_points"),
+    ).where(F.col("n_points") >= n_min)
+    elapsed = F.timestamp_diff("MICROSECOND", "first_time", "last_time") / 1e6
+    return tracks.withColumn("elapsed_s", elapsed).select(
+        "MMSI", "segment_id", "first_time", "last_time", "length_m", "elapsed_s",
+        F.when(F.col("elapsed_s") > 0, F.col("length_m") / 1852 / (F.col("elapsed_s") / 3600)).alias("speed_knots"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare the jobs with it.
 
@@ -170,3 +186,15 @@ VESSEL_DAILY_DISTANCE_SQL = (
     f"CAST(COUNT(*) FILTER (WHERE step_m > 500.0) AS BIGINT) AS n_jumps "
     f"FROM ({PING_SPHERE_STEPS_SQL}) GROUP BY 1, 2"
 )
+
+_PLACED_STEPS = (
+    f"SELECT MMSI, segment_id, BaseDateTime, {_q.hav('x0', 'y0', 'LON', 'LAT')} AS step_m FROM (SELECT *, LAG(LON) OVER w AS x0, "
+    f"LAG(LAT) OVER w AS y0 FROM ({_SEGMENTED}) WHERE LON IS NOT NULL AND LAT IS NOT NULL "
+    f"WINDOW w AS (PARTITION BY MMSI, segment_id ORDER BY BaseDateTime, LON, LAT))"
+)
+SEGMENT_SPEEDS_SQL = (
+    f"SELECT *, CASE WHEN elapsed_s > 0 THEN length_m / 1852 / (elapsed_s / 3600) END AS speed_knots FROM ("
+    f"SELECT MMSI, segment_id, MIN(BaseDateTime) AS first_time, MAX(BaseDateTime) AS last_time, SUM(step_m) AS length_m, "
+    f"epoch_us(MAX(BaseDateTime)) / 1e6 - epoch_us(MIN(BaseDateTime)) / 1e6 AS elapsed_s "
+    f"FROM ({_PLACED_STEPS}) GROUP BY MMSI, segment_id HAVING COUNT(*) >= 3)"
+)

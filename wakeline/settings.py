@@ -2,8 +2,8 @@
 
 Jobs that write (ingest, day-partitioned rewrites, streaming sinks and their
 progress logs) put their output under the session's checkpoint folder, which a
-cluster points at shared storage. Only when a session has none (a local test
-run) is a fresh temporary folder created and registered.
+cluster points at shared storage. A session on one machine that has none gets
+a fresh temporary folder; on a cluster a missing folder is an error.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; creates a temporary one only if unset."""
+    """The session's checkpoint folder; only a session on one machine may leave it unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="wakeline-")
         spark.sparkContext.setCheckpointDir(path)
