@@ -141,3 +141,23 @@ def test_untouched_vessels_keep_their_rows(spark, scratch):
     got = store.read(spark, S.TRACK_COLUMNS)
     assert _same(got, expected)
     assert {r.MMSI for r in got.collect()} == {"A", "B"}
+
+
+def test_streams_read_tables_of_several_part_files(spark, scratch):
+    from wakeline.plans import ingest as PI
+
+    src = tables("sf0.001")
+    for name in ("pings", "ports", "archives"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    near = PP.radius_pings(spark, src).where("BaseDateTime IS NOT NULL")
+    pairs = [
+        (S.streaming_tracks, PT.vessel_tracks(spark, src)),
+        (S.streaming_track_summary, PT.track_summary(spark, src)),
+        (S.streaming_clusters, PC.clustered_points(spark, src)),
+        (S.streaming_port_tracks, PP.port_tracks(spark, src)),
+        (S.streaming_radius_count, near.groupBy(F.to_date("BaseDateTime").alias("day")).count()),
+        (S.streaming_port_radius_counts, PP.port_radius_counts(spark, src)),
+        (S.streaming_ingest, PI.archive_ingest(spark, src)),
+    ]
+    for streamed, batch in pairs:
+        assert _same(streamed(spark, scratch), batch), streamed.__name__

@@ -185,4 +185,5 @@ def with_nearest_port(pings: DataFrame, ports: DataFrame, radius_m: float = 500.
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
                       keys: Sequence[str] = ("MMSI", "segment_id")) -> DataFrame:
     """Tracks with at least one port within distance_m of the line, once each; ``keys`` identify a track."""
-    return track_port_pairs(tracks, ports, distance_m).select(*tracks.columns).dropDuplicates(list(keys))
+    rest = [F.first(c).alias(c) for c in tracks.columns if c not in keys]
+    return track_port_pairs(tracks, ports, distance_m).groupBy(*keys).agg(*rest).select(*tracks.columns)

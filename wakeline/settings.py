@@ -66,3 +66,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder and file name pattern under which a stream finds a stored table's files.
+
+    A table is a folder of part files, as Spark writes it, or single files beside other tables.
+    """
+    path = table_path(tables_dir, name)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(p) and files.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{name}*.parquet"

@@ -20,7 +20,7 @@ from wakeline.functions.geo import haversine_m
 from wakeline.operators import ports as P
 from wakeline.operators.tracks import track_summary
 from wakeline.schema import PING_COLUMNS
-from wakeline.settings import job_dir, path_exists
+from wakeline.settings import job_dir, path_exists, table_files
 from wakeline.sources.sinks import read_archive_table, write_partitions
 from wakeline.streaming.sources import archive_stream, ping_stream
 
@@ -105,14 +105,13 @@ def run_vessel_job(spark: SparkSession, source: DataFrame, root: str,
     return _start(source, os.path.join(root, "checkpoint"), store.handle, available_now), store
 
 
-def _ping_source(spark: SparkSession, tables_dir: str, glob: str) -> DataFrame:
-    return ping_stream(spark, tables_dir, glob=glob)
+def _ping_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ping_stream(spark, *table_files(spark, tables_dir, "pings"))
 
 
-def _vessel_query(spark: SparkSession, tables_dir: str, job: str, recompute, columns: list[str],
-                  glob: str = "pings*.parquet") -> DataFrame:
+def _vessel_query(spark: SparkSession, tables_dir: str, job: str, recompute, columns: list[str]) -> DataFrame:
     root = job_dir(spark, job, tables_dir)
-    query, store = run_vessel_job(spark, _ping_source(spark, tables_dir, glob), root, recompute)
+    query, store = run_vessel_job(spark, _ping_source(spark, tables_dir), root, recompute)
     finish(query)
     return store.read(spark, columns)
 
@@ -204,7 +203,7 @@ def streaming_radius_count(spark: SparkSession, tables_dir: str, radius_m: float
     target = os.path.join(root, "result")
     if big is None:
         return spark.createDataFrame([], "day date, n_within bigint")
-    query, target = run_radius_counts(spark, _ping_source(spark, tables_dir, "pings*.parquet"),
+    query, target = run_radius_counts(spark, _ping_source(spark, tables_dir),
                                       float(big["LAT"]), float(big["LON"]), root, radius_m)
     finish(query)
     if not path_exists(spark, target):
@@ -250,7 +249,7 @@ def streaming_port_radius_counts(spark: SparkSession, tables_dir: str, radius_m:
 
     ports = load_ports(spark, tables_dir)
     root = job_dir(spark, "streaming_port_radius_counts", tables_dir)
-    query, target = run_port_radius_counts(spark, _ping_source(spark, tables_dir, "pings*.parquet"), ports, root,
+    query, target = run_port_radius_counts(spark, _ping_source(spark, tables_dir), ports, root,
                                            radius_m)
     finish(query)
     return spark.read.parquet(target).select("RANK", "n_pings", "n_vessels")
@@ -278,6 +277,6 @@ def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives ingested as they arrive; the final table equals the batch ingest."""
     root = job_dir(spark, "streaming_ingest", tables_dir)
     dest = os.path.join(root, "pings")
-    source = archive_stream(spark, tables_dir, glob="archives*.parquet", fmt="parquet")
+    source = archive_stream(spark, *table_files(spark, tables_dir, "archives"), fmt="parquet")
     finish(run_archive_ingest(spark, source, dest, root))
     return read_archive_table(spark, dest)
