@@ -204,3 +204,10 @@ def test_url_rules_and_links(spark):
     rows = urls.judge_urls(docs).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in rows] == [p[2:] for p in pages]
     assert (rows[0].host, rows[0].path, rows[2].path, rows[8].host, rows[9].path) == ("a.net", "/x", "/en/1", "", "")
+
+
+def test_a_path_rule_does_not_block_a_mostly_clean_host(spark):
+    urls_ = ["https://a.example.com/de/1", *(f"https://a.example.com/en/{i}" for i in range(3)), *(f"https://b.example.com/de/{i}" for i in range(3)), "https://b.example.com/en/1"]
+    pages = [(i, url, None) for i, url in enumerate(urls_)] + [(8, "http://fan.test/", '<a href="https://a.example.com/en/1">')]
+    rows = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block", *["allow"] * 3, *["block"] * 4, "allow"]

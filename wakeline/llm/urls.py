@@ -1,8 +1,9 @@
 """URL filtering: rules for hosts and paths, and trust that spreads over links between hosts for the rest.
 
 Trust starts at the hosts of pages that a rule allows and follows their links
-(personalised PageRank). Distrust starts at hosts of blocked pages and runs
-against the links, to whoever links there. A host with more distrust than trust is blocked.
+(personalised PageRank). Distrust starts at hosts of which the rules block
+half the pages or more, and runs against the links, to whoever links there. A host with more
+distrust than trust is blocked.
 """
 
 from __future__ import annotations
@@ -85,8 +86,9 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] = RULES, threshold: float
     A rule decides for the pages it fits; other pages follow their host, which is
     blocked if its distrust is above ``threshold`` times its trust. A host that
     neither reaches, and a page without a host, is allowed. Each seed host counts by the share of
-    its pages that the rules allow or block. Rows are kept one for one; existing
-    columns of those names are replaced.
+    its pages that the rules allow or block. One with more other pages than blocked ones
+    starts no distrust, so a rule for one path doesn't condemn a mostly clean host. Rows are
+    kept one for one; existing columns of those names are replaced.
     """
     spark = pages.sparkSession
     names = ("host", "path", "rule", "trust", "distrust", "verdict")
@@ -100,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] = RULES, threshold: float
     share = lambda names: F.avg(F.coalesce(F.col("rule").isin(names), F.lit(False)).cast("double"))
     seeds = materialize(spark, placed.where("host != ''").groupBy("host").agg(share(allowed).alias("good"), share(blocked).alias("bad")), "seeds")
     trust = spread(seeds.where("good > 0").select("host", F.col("good").alias("score")), links)
-    distrust = spread(seeds.where("bad > 0").select("host", F.col("bad").alias("score")), back)
+    distrust = spread(seeds.where("bad >= 0.5").select("host", F.col("bad").alias("score")), back)
     scores = trust.select("host", F.col("score").alias("trust"), F.lit(0.0).alias("distrust"))
     scores = scores.union(distrust.select("host", F.lit(0.0), "score")).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     judged = placed.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
