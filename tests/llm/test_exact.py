@@ -124,6 +124,14 @@ def test_account_numbers_need_their_checksum_and_context_lifts_scores(spark):
     assert {r.i: [s.kind for s in r.s] for r in found} == {0: ["iban"], 1: [], 2: ["national_phone"], 3: [], 4: ["ssn"]}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The account numbers are published examples; the texts around them are made up.
+    plain, spaced, british = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    docs = [(f"{spaced} BIC COBADEFFXXX", [spaced]), (f"{plain} EUR 250", [plain]), (f"{spaced} {british} 7", [spaced, british]), (f"{plain}0", [])]
+    found = spark.createDataFrame([(t,) for t, _ in docs], "text string").select("text", pii.personal_data("text").alias("s")).collect()
+    assert {r.text: [r.text[s.start : s.end] for s in r.s if s.kind == "iban"] for r in found} == dict(docs)
+
+
 def test_word_hashes_agree_with_words():
     docs = [*made_up(50, 6), None, "", "a" * 3_000_000, "End A end"]
     seen = {}
