@@ -167,6 +167,14 @@ def test_frequency_filter_keeps_counts_within_a_level():
     assert (stored.counts(grams[10_000:]) == 0).mean() > 0.97
 
 
+def test_rare_words_and_pairs_count_whatever_the_corpus_size(spark):
+    docs = [(0, "rare pair"), (1, "pair rare"), (2, "new pair")] + [(3, "common words " * 40_000)]
+    docs = spark.createDataFrame([*docs, (4, "rare pair")], "doc_id long, text string")
+    for shard_bytes in (1 << 12, 1 << 24):
+        score = {r.doc_id: r.score for r in lm.language_scores(docs, F.expr("doc_id in (3, 4)"), shard_bytes).collect()}
+        assert score[0] > score[1] + 1 and score[0] > score[2] + 1
+
+
 def test_rates_meet_the_targets(spark):
     docs = [(i, word * (1 + i % 7), lang) for i in range(300) for word, lang in [[("the of ", "en"), ("der und ", "de"), ("la de ", "fr")][i * i % 3]]]
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")

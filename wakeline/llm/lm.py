@@ -1,17 +1,17 @@
-"""Scoring texts with a language model kept in a log-frequency Bloom filter.
-
-Words and word pairs are counted over the training texts. Those frequent enough
-go into one Bloom filter: an n-gram whose count falls in level q is stored q
-times, with the numbers 1 to q, and read back by probing number after number
-until one is missing. At most ``MOST`` words, and as many pairs, can each hold
-more than a ``MOST``-th of all tokens, which bounds the filter for a corpus of
-any size.
+"""Scoring texts with a language model kept in log-frequency Bloom filters.
+
+Words and word pairs are dealt to shards by their hashes. A shard counts all of
+its n-grams over the training texts: words exactly, pairs in a Bloom filter, where
+one whose count falls in level q is stored q times, with the numbers 1 to q, and
+read back by probing number after number until one is missing. The number of
+shards grows with the texts, which bounds each for a corpus of any size. Texts
+are handled in blocks: a block asks every shard once for each n-gram that it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from wakeline.llm.texts import Words, mixed, word_chunks, word_table
 from wakeline.sources.stage import materialize
 
-MOST = 1 << 21
+#: Text whose n-grams one shard holds, on average.
+SHARD_BYTES = 1 << 24
+#: Chunks of words in a block.
+BLOCK_CHUNKS = 8
 LEVEL_BASE = 2**0.5
 BITS_PER_ENTRY = 12
 PROBES = 6
@@ -41,35 +44,6 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def _counts(docs: DataFrame, grams) -> DataFrame:
-    """(gram, n) over all texts; ``grams`` gives those of one chunk of words."""
-    kind = pa.schema([("gram", pa.int64()), ("n", pa.int64())])
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [grams(words) for words in word_chunks(batch.column(0), TABLE)]
-            names, times = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(times)], schema=kind)
-
-    return docs.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Grams in ascending order and their counts."""
-    rows = counts.toArrow()
-    names = rows.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    return names[order], rows.column("n").to_numpy()[order]
-
-
-def _find(names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted gram is among sorted names, and whether it is there."""
-    if not len(names):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-    return at, names[at] == wanted
-
-
 class FrequencyFilter:
     """A Bloom filter from n-gram hashes to counts, exact to within a level; ``least`` is the lowest count of level 1."""
 
@@ -88,73 +62,109 @@ class FrequencyFilter:
         step = mixed(first) | np.uint64(1)
         return ((first + np.uint64(i) * step) % np.uint64(self.size) for i in range(PROBES))
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the level that each n-gram was stored with; 0 for one that wasn't."""
-        out, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level that each n-gram was stored with; 0 for one that wasn't."""
+        out, left, level = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
         while len(left):
             level += 1
             held = np.ones(len(left), bool)
             for place in self._places(grams[left], level):
                 held &= (self.bits[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
             left = left[held]
-            out[left] = self.least * LEVEL_BASE ** (level - 0.5)
+            out[left] = level
         return out
 
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """The middle of the level that each n-gram was stored with; 0 for one that wasn't."""
+        return self.least * level_counts(self.levels(grams))
+
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Exact counts of frequent words for the plain score, and the filter for the model's own.
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > 0, LEVEL_BASE ** (levels - 0.5), 0.0)
 
-    ``unseen`` is the probability of a word that the filter doesn't hold: an equal
-    share of what the words outside of it have together.
+
+def _blocks(texts: pa.Array) -> Iterator[Words]:
+    for chunks in batched(word_chunks(texts, TABLE), BLOCK_CHUNKS):
+        sizes = np.concatenate([c.counts for c in chunks])
+        yield Words(np.concatenate([c.hashes for c in chunks]), np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def _joined(parts: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays stored as bytes, one after another, and where each but the last ends."""
+    parts = [np.frombuffer(part, kind) for part in parts.to_pylist()]
+    return np.concatenate([np.empty(0, kind), *parts]), np.cumsum([len(part) for part in parts])[:-1]
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams in ascending order, the sum of each one's counts, and where each given gram is among them."""
+    names, at = np.unique(grams, return_inverse=True)
+    return names, np.bincount(at, counts, len(names)).astype(np.int64), at
+
+
+_ASKED = {"block": "long", "shard": "int", "words": "binary", "word_n": "binary", "pairs": "binary", "pair_n": "binary", "places": "binary", "bounds": "binary", "learned": "long"}
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+
+
+def _asked(docs: DataFrame, shards: int) -> DataFrame:
+    """Per block, a row for each shard with the n-grams to look up there and their training counts, and one with its texts.
+
+    The row with the texts has no shard, the block's words, the place of each token among
+    them, and the texts' other columns. Of a pair, the lower half of its hash is enough inside a shard.
     """
+    edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
 
-    words: np.ndarray
-    word_counts: np.ndarray
-    filter: FrequencyFilter
-    tokens: int
-    distinct: int
-    unseen: float
-
-    def log_probability(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm of each token's probability after the one before it."""
-        names, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        single = self.filter.counts(names)
-        own, context = single[at[: len(tokens)]], single[at[len(tokens) :]]
-        plain = np.where(own > 0, own / (self.tokens + 1), self.unseen)
-        stored = (own > 0) & (context > 0)
-        pairs, where = np.unique(_pair(before[stored], tokens[stored]), return_inverse=True)
-        both = np.zeros(len(tokens))
-        both[stored] = np.minimum(self.filter.counts(pairs)[where] / context[stored], 1)
-        return np.log10(np.where(context > 0, PAIR_WEIGHT * both + (1 - PAIR_WEIGHT) * plain, plain))
-
-
-def train(counts: DataFrame, docs: DataFrame, most: int = MOST) -> LanguageModel:
-    """A model from the word counts of ``docs`` and their word pairs."""
-    context = docs.sparkSession.sparkContext
-    tokens, distinct = (int(v or 0) for v in counts.agg(F.sum("n"), F.count("*")).first())
-    least = tokens / most
-    words, word_counts = _table(counts.where(F.col("n") > least))
-    known = context.broadcast(words)
-
-    def pairs(chunk: Words) -> np.ndarray:
-        after, before, _ = _tokens(chunk)
-        names, at = np.unique(after, return_inverse=True)
-        common = _find(known.value, names)[1][at]
-        both = common & np.concatenate([[True], common[:-1]])
-        return _pair(before[both], after[both])
-
-    pair_names, pair_counts = _table(_counts(docs, pairs).where(F.col("n") > least))
-    stored = FrequencyFilter(np.concatenate([words, pair_names]), np.concatenate([word_counts, pair_counts]), max(least, 1.0))
-    rest = tokens - int(word_counts.sum())
-    unseen = (rest + 1) / (tokens + 1) / (distinct - len(words) + 1)
-    return LanguageModel(words, word_counts, stored, tokens, distinct, unseen)
-
-
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
-
-
-def language_scores(docs: DataFrame, training: Column, most: int = MOST) -> DataFrame:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, others = 0, batch.column("doc")
+            schema = pa.schema([*((name, _ARROW[kind]) for name, kind in _ASKED.items()), ("docs", pa.list_(others.type))])
+            row = lambda docs, size, **values: pa.record_batch([*(pa.array(values.get(f.name, [None] * size), f.type) for f in list(schema)[:-1]), docs], schema=schema)
+            for block in _blocks(batch.column("text")):
+                last = first + len(block.counts)
+                tokens, before, bounds = _tokens(block)
+                learned = np.repeat(batch.column("training").slice(first, last - first).to_numpy(zero_copy_only=False), np.diff(bounds))
+                words, word_n, places = _summed(tokens, learned)
+                pairs, pair_n, _ = _summed(_pair(before, tokens), learned)
+                number = batch.column("row")[first].as_py()
+                own = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), others.slice(first, last - first))
+                yield row(own, 1, block=[number], words=[words.tobytes()], places=[places.astype(np.int32).tobytes()], bounds=[bounds.astype(np.int64).tobytes()], learned=[int(learned.sum())])
+                split = lambda names, values: [part.tobytes() for part in np.split(values, np.searchsorted(names, edges[1:]))]
+                yield row(
+                    pa.nulls(shards, schema.field("docs").type), shards, block=[number] * shards, shard=range(shards),
+                    words=split(words, words), word_n=split(words, word_n.astype(np.int32)),
+                    pairs=split(pairs, pairs.astype(np.uint32)), pair_n=split(pairs, pair_n.astype(np.int32)),
+                )
+                first = last
+
+    kind = ", ".join(f"{name} {kind}" for name, kind in _ASKED.items())
+    return docs.mapInArrow(asked, f"{kind}, docs array<{docs.schema['doc'].dataType.simpleString()}>")
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """What one shard knows of the n-grams that each block asks for: exact counts of words, levels of pairs.
+
+    ``distinct`` adds up to the shard's number of training words.
+    """
+    words, ends = _joined(asked["words"], np.uint64)
+    _, word_n, at = _summed(words, _joined(asked["word_n"], np.int32)[0])
+    pairs, pair_ends = _joined(asked["pairs"], np.uint32)
+    names, pair_n, where = _summed(pairs.astype(np.uint64), _joined(asked["pair_n"], np.int32)[0])
+    levels = FrequencyFilter(names[pair_n > 0], pair_n[pair_n > 0], 1.0).levels(names)
+    return pa.table({
+        "block": asked["block"], "shard": asked["shard"],
+        "word_n": pa.array([part.tobytes() for part in np.split(word_n[at], ends)], pa.binary()),
+        "levels": pa.array([part.tobytes() for part in np.split(levels[where], pair_ends)], pa.binary()),
+        "distinct": pa.array([int((word_n > 0).sum())] + [0] * (len(asked) - 1), pa.int64()),
+    })
+
+
+def log_probability(own: np.ndarray, context: np.ndarray, both: np.ndarray, size: int) -> np.ndarray:
+    """Base-10 logarithm of tokens' probabilities, from the counts of each, of the one before it and of the pair, among ``size`` tokens."""
+    plain = np.maximum(own, 1) / (size + 1)
+    after = np.where(own > 0, np.minimum(both / np.maximum(context, 1), 1), 0)
+    return np.log10(np.where(context > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * plain, plain))
+
+
+def language_scores(docs: DataFrame, training: Column, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` without ``text``, with the tokens and log probabilities (base 10) of each text.
 
     The model learns from the rows where ``training`` is true. Tokens are the
@@ -163,44 +173,39 @@ def language_scores(docs: DataFrame, training: Column, most: int = MOST) -> Data
     training texts and ``train_tokens`` all tokens of those. A null or empty text
     has only its end. Without training texts every token is unseen. Rows are kept one for
     one; existing columns with these names are replaced.
-
-    Counts of frequent words travel to the tasks; the other words of each text
-    meet their counts in a join, in which no key is frequent.
     """
     spark = docs.sparkSession
-    learned = docs.where(training)
-    counts = materialize(spark, _counts(learned, lambda words: _tokens(words)[0]), "words")
-    model = train(counts, learned, most)
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("struct<n_tokens: long, n_common: long, common: double, score: double, rare: array<long>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        model, parts = shared.value, []
-        for words in word_chunks(texts, TABLE):
-            tokens, before, bounds = _tokens(words)
-            names, where = np.unique(tokens, return_inverse=True)
-            at, there = _find(model.words, names)
-            value = np.where(there, np.log10(model.word_counts[at] + 1.0), 0.0) if len(model.words) else np.zeros(len(names))
-            common = there[where]
-            rare = np.concatenate([[0], np.cumsum(~common)])[bounds]
-            sums = lambda v: np.add.reduceat(v, bounds[:-1])
-            parts.append(pa.StructArray.from_arrays([
-                pa.array(np.diff(bounds)), pa.array(sums(common.astype(np.int64))), pa.array(sums(value[where])),
-                pa.array(sums(model.log_probability(before, tokens))),
-                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~common].view(np.int64))),
-            ], fields=list(_SCORED)))
-        return pa.concat_arrays(parts) if parts else pa.array([], _SCORED)
-
-    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), scored("text").alias("of"))
-    rows = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = rows.select("row", F.explode("of.rare").alias("gram")).join(counts, "gram")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("sum"), F.count("*").alias("known"))
-    new = {
-        "n_tokens": F.col("of.n_tokens"),
-        "n_known": F.col("of.n_common") + F.coalesce("known", F.lit(0)),
-        "train_tokens": F.lit(model.tokens).cast("long"),
-        "base_score": F.col("of.common") + F.coalesce("sum", F.lit(0.0)) - F.col("of.n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1))),
-        "score": F.col("of.score"),
-    }
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(-(-size // shard_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.coalesce(training, F.lit(False)).alias("training"), "text",
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"),
+    )
+    asked = materialize(spark, _asked(rows, shards), "ngrams")
+    questions = asked.where("shard is not null").select("block", "shard", "words", "word_n", "pairs", "pair_n")
+    answers = materialize(spark, questions.groupBy("shard").applyInArrow(_answers, "block long, shard int, word_n binary, levels binary, distinct long"), "counts")
+    blocks = asked.where("shard is null").select("block", "words", "places", "bounds", "learned", "docs")
+    tokens = int(blocks.agg(F.sum("learned")).first()[0] or 0)
+    distinct = int(answers.agg(F.sum("distinct")).first()[0] or 0)
+
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("shard")
+        part = lambda name, kind: _joined(block[name], kind)[0]
+        places, bounds, names = part("places", np.int32), part("bounds", np.int64), part("words", np.uint64)
+        counts = _joined(found["word_n"], np.int64)[0]
+        own, after = counts[places], names[places]
+        context = np.concatenate([[counts[np.searchsorted(names, END)]], own[:-1]])
+        where = np.unique(_pair(np.concatenate([[END], after[:-1]]), after), return_inverse=True)[1]
+        both = level_counts(_joined(found["levels"], np.uint8)[0])[where]
+        sums = lambda v: np.add.reduceat(v, bounds[:-1])
+        return pa.table({
+            "doc": pa.concat_arrays(block["docs"].chunks).flatten(), "n_tokens": np.diff(bounds), "n_known": sums((own > 0).astype(np.int64)),
+            "base_score": sums(np.log10(own + 1.0)) - np.diff(bounds) * np.log10(tokens + distinct + 1.0),
+            "score": sums(log_probability(own, context, both, tokens)),
+        })
+
+    kind = f"doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    found = blocks.groupBy("block").cogroup(answers.drop("distinct").groupBy("block")).applyInArrow(scored, kind)
+    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != "text" and c.lower() not in new]
-    return rows.join(rare, "row", "left").select(*kept, *(value.alias(name) for name, value in new.items()))
+    return found.withColumn("train_tokens", F.lit(tokens).cast("long")).select(*kept, *new)
