@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontaminate, lm, mixing, pii, quality, rules, simhash, tokens, toxicity, urls
+from wakeline.llm import alignment, decontaminate, lm, mixing, packing, phrases, pii, quality, rules, simhash, tokens, toxicity, urls
 from wakeline.llm.labelled import fold, labelled_sample
 from wakeline.sources.stage import materialize
 from wakeline.sources.tables import read_table
@@ -23,13 +23,18 @@ LABEL_FOLDS = 5
 #: One document in seven is kept from the language model.
 TEXT_FOLDS, HELD_TEXT_FOLD = 7, 2
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
-TOKENIZER = "piece_bpe_32k.model"
+TOKENIZER, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select("doc_id", "text")
 
 
+def _tokenizer(name: str, folder: str | None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its words, those shared with benchmark passages, and a digest of the items they come from."""
     found = decontaminate.contamination(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
@@ -114,7 +119,22 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens, and how much of it fits a context of 4,096 tokens."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), "rb") as file:
-        found = tokens.token_counts(_documents(spark, tables_dir), file.read())
+    found = tokens.token_counts(_documents(spark, tables_dir), _tokenizer(TOKENIZER, tokenizer_dir))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return found.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > tokens.TOKEN_LIMIT).alias("over_limit"), "limit_chars")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 2,048 tokens."""
+    return packing.packed(_documents(spark, tables_dir), _tokenizer(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers cover each other, and how common its linked pairs are."""
+    models = (_tokenizer(name, tokenizer_dir) for name in (BYTE_TOKENIZER, TOKENIZER))
+    return alignment.aligned(_documents(spark, tables_dir), *models)
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))

@@ -83,12 +83,8 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def word_chunks(texts: pa.Array, table: WordTable, prefix: int | None = None) -> Iterator[Words]:
-    """Words of all texts, in order, about a megabyte of text at a time (a longer text comes alone).
-
-    A null text has no words. With ``prefix``, only the first so many bytes of
-    each word enter its hash.
-    """
+def text_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes of consecutive texts and their bounds, about a megabyte at a time (a longer text comes alone); a null text is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -97,25 +93,44 @@ def word_chunks(texts: pa.Array, table: WordTable, prefix: int | None = None) ->
         last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         part = offsets[first : last + 1]
-        yield _words(data[part[0] : part[-1]], part - part[0], table, prefix)
+        yield data[part[0] : part[-1]], part - part[0]
         first = last
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, table: WordTable, prefix: int | None) -> Words:
+def word_chunks(texts: pa.Array, table: WordTable, prefix: int | None = None) -> Iterator[Words]:
+    """Words of all texts, in order, chunk by chunk.
+
+    A null text has no words. With ``prefix``, only the first so many bytes of
+    each word enter its hash.
+    """
+    for data, offsets in text_chunks(texts):
+        yield _words(data, offsets, table, prefix)
+
+
+def run_starts(data: np.ndarray, offsets: np.ndarray, table: WordTable) -> np.ndarray:
+    """Where words begin; none goes on into the next text."""
     kind = table.kind[data]
     begins = np.empty(len(data), bool)
     begins[:1] = True
     np.not_equal(kind[1:], kind[:-1], out=begins[1:])
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     begins &= kind > 0
-    starts = np.flatnonzero(begins)
-    bounds = np.searchsorted(starts, offsets)
+    return np.flatnonzero(begins)
+
+
+def run_hashes(value: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the values from each start up to the next; zeros at the end of a run don't count."""
     if not len(starts):
-        return Words(np.empty(0, np.uint64), bounds)
-    power, inverse = _powers(1 << max(20, int(len(data) - 1).bit_length()))
+        return np.empty(0, np.uint64)
+    power, inverse = _powers(1 << max(20, int(len(value) - 1).bit_length()))
+    return mixed(np.add.reduceat(value * power[: len(value)], starts) * inverse[starts])
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, table: WordTable, prefix: int | None) -> Words:
+    starts = run_starts(data, offsets, table)
     value = table.value[data]
     if prefix:
         origin = np.concatenate([[0], starts])
         place = np.arange(len(data)) - np.repeat(origin, np.diff(origin, append=len(data)))
         value[place >= prefix] = 0
-    return Words(mixed(np.add.reduceat(value * power[: len(data)], starts) * inverse[starts]), bounds)
+    return Words(run_hashes(value, starts), np.searchsorted(starts, offsets))
