@@ -10,11 +10,10 @@ ask for the totals of their own pairs.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, batched
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,16 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from wakeline.llm.compact import from_planes, planes
-from wakeline.llm.parts import Lists, PartMemory
+from wakeline.llm.parts import Lists, PartMemory, joined
 from wakeline.llm.texts import text_chunks
 from wakeline.sources.stage import materialize
 
 #: Megabytes of text in a block, about.
-BLOCK_CHUNKS = 8
+BLOCK_CHUNKS = 4
+#: Distinct parts whose alignment a task remembers.
+REMEMBERED = 300_000
+#: Links beyond which a group's equal pairs are counted before they are written out.
+LARGE_GROUP = 1 << 16
 _SPACE = "▁"
 _NEW = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum")
 
@@ -41,15 +44,37 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Groups of two token lists over the same bytes, from the ids and the end of each token."""
-    index_a = {end: i for i, end in enumerate(ends_a, 1)}
-    index_b = {end: i for i, end in enumerate(ends_b, 1)}
-    groups, a, b = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        groups.append((ids_a[a : index_a[end]], ids_b[b : index_b[end]]))
-        a, b = index_a[end], index_b[end]
-    return groups
+def groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to where in each of two token lists the groups reach, from the byte at which each token ends."""
+    index_a = {end: i for i, end in enumerate(ends_a.tolist(), 1)}
+    index_b = {end: i for i, end in enumerate(ends_b.tolist(), 1)}
+    common = sorted(index_a.keys() & index_b.keys())
+    return np.array([index_a[end] for end in common], np.int64), np.array([index_b[end] for end in common], np.int64)
+
+
+def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, pair of ids and number of each link; inside a large group, equal pairs are given together."""
+    sizes_a, sizes_b = np.diff(stops_a, prepend=0), np.diff(stops_b, prepend=0)
+    large = np.flatnonzero(sizes_a * sizes_b > LARGE_GROUP)
+    counts = sizes_a * sizes_b
+    counts[large] = 0
+    group = np.repeat(np.arange(len(counts)), counts)
+    at_a, at_b = np.divmod(np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts), sizes_b[group])
+    pairs = a[(stops_a - sizes_a)[group] + at_a] << 32 | b[(stops_b - sizes_b)[group] + at_b]
+    found = [(group, pairs, np.ones(len(group), np.int64))]
+    for g in large.tolist():
+        ids_a, times_a = np.unique(a[stops_a[g] - sizes_a[g] : stops_a[g]], return_counts=True)
+        ids_b, times_b = np.unique(b[stops_b[g] - sizes_b[g] : stops_b[g]], return_counts=True)
+        found.append((np.full(len(ids_a) * len(ids_b), g), (ids_a[:, None] << 32 | ids_b).ravel(), np.outer(times_a, times_b).ravel()))
+    group, pairs, times = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(group, kind="stable") if len(large) else slice(None)
+    return group[order], pairs[order], times[order]
+
+
+def _table(names: list[bytes]) -> Lists:
+    table = Lists(np.uint8)
+    table.add(np.frombuffer(b"".join(names), np.uint8), np.fromiter(map(len, names), np.int64, len(names)))
+    return table
 
 
 class Aligner:
@@ -63,65 +88,65 @@ class Aligner:
             raise ValueError("the second model changes texts before it splits them, or has pieces that cross words")
         self._a, self._b = Tokenizer.from_buffer(model_a), SentencePieceProcessor(model_proto=model_b)
         self._a.encode_special_tokens = True
-        letters = byte_values()
-        self._bytes_a = {i: bytes(letters[c] for c in token) for token, i in self._a.get_vocab(with_added_tokens=False).items()}
-        self._bytes_b = [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(_SPACE, " ").encode() for p in proto.pieces]
+        letters, vocabulary = byte_values(), self._a.get_vocab(with_added_tokens=False)
+        names = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        self._size = max(max(names) + 1, len(proto.pieces))
+        self._bytes_a = _table([names.get(i, b"") for i in range(self._size)])
+        self._bytes_b = _table([bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(_SPACE, " ").encode() for p in proto.pieces])
+        self._written = _table([b"%d%c" % (i, mark) for mark in b",|;" for i in range(self._size)])
         self._forget()
-        self._memory = PartMemory(self._learn, self._forget)
+        self._memory = PartMemory(self._learn, self._forget, REMEMBERED)
 
     def _forget(self) -> None:
         """Per part: tokens of A and B, groups, links, and whether both give its bytes; its groups as text; its linked pairs and how often each."""
-        self._counts = np.empty((0, 5), np.int64)
-        self._texts: list[str] = []
+        self._counts, self._texts = Lists(np.int64), Lists(np.uint8)
         self._pairs, self._times = Lists(np.int64), Lists(np.int64)
 
     def _learn(self, parts: list[str]) -> int:
         """Aligns new parts. B puts a space before what it is given; a line break keeps it off the part, and both are left out again."""
-        counts, pairs, times = [], [], []
-        found_b = self._b.encode(["\n" + part for part in parts], num_threads=1)
-        for part, a, b in zip(parts, self._a.encode_batch_fast(parts, add_special_tokens=False), found_b, strict=True):
-            a, b, data = a.ids, b[2:], part.encode()
-            bytes_a, bytes_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-            if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
-                counts.append((0, 0, 0, 0, 0))
-                self._texts.append("")
-                pairs.append(())
-                times.append(())
-                continue
-            groups = align(a, list(accumulate(map(len, bytes_a))), b, list(accumulate(map(len, bytes_b))))
-            linked: Counter[int] = Counter()
-            for of_a, of_b in groups:
-                if len(of_a) == len(of_b) == 1:
-                    linked[of_a[0] << 32 | of_b[0]] += 1
-                else:
-                    others = Counter(of_b).items()
-                    for i, n in Counter(of_a).items():
-                        for j, m in others:
-                            linked[i << 32 | j] += n * m
-            counts.append((len(a), len(b), len(groups), linked.total(), 1))
-            self._texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            pairs.append(linked.keys())
-            times.append(linked.values())
-        self._counts = np.concatenate([self._counts, np.array(counts, np.int64).reshape(-1, 5)])
-        self._pairs.add(pairs)
-        self._times.add(times)
-        return sum(map(len, pairs))
+        of_a = [part.ids for part in self._a.encode_batch_fast(parts, add_special_tokens=False)]
+        of_b = [ids[2:] for ids in self._b.encode(["\n" + part for part in parts], num_threads=1)]
+        good = np.ones(len(parts), bool)
+        (a, sizes_a), (b, sizes_b) = joined(of_a), joined(of_b)
+        whole = "".join(parts).encode()
+        if self._bytes_a.take(a).tobytes() != whole or self._bytes_b.take(b).tobytes() != whole:
+            same = lambda ids, table, part: table.take(np.array(ids, np.int64)).tobytes() == part.encode()
+            good = np.array([same(x, self._bytes_a, part) and same(y, self._bytes_b, part) for x, y, part in zip(of_a, of_b, parts, strict=True)])
+            (a, sizes_a), (b, sizes_b) = (joined([ids if use else [] for ids, use in zip(of, good, strict=True)]) for of in (of_a, of_b))
+        stops_a, stops_b = groups(np.cumsum(self._bytes_a.sizes(a)), np.cumsum(self._bytes_b.sizes(b)))
+        group, pairs, times = links(a, b, stops_a, stops_b)
+        owner = np.repeat(np.arange(len(parts)), sizes_a)[stops_a - 1]
+        per_part = lambda of, values=None: np.bincount(of, values, len(parts)).astype(np.int64)
+        counts = np.stack([sizes_a, sizes_b, per_part(owner), per_part(owner[group], times), good], axis=1)
+        self._counts.add(counts.ravel(), np.full(len(parts), counts.shape[1]))
+        self._pairs.add(pairs, per_part(owner[group]))
+        self._times.add(times, per_part(owner[group]))
+        marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        marks_a[stops_a - 1], marks_b[stops_b - 1] = 1, 2
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.repeat(np.concatenate([[0], stops_b])[:-1], np.diff(stops_a, prepend=0))] = a + marks_a * self._size
+        written[np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))] = b + marks_b * self._size
+        self._texts.add(self._written.take(written), per_part(np.repeat(np.arange(len(parts)), sizes_a + sizes_b), self._written.sizes(written)))
+        return len(pairs)
 
     def texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]]:
         """For about a megabyte of texts, each with a space before it, at a time: their counts and digests, and (text, pair, times) of what is linked in each."""
         for data, offsets in text_chunks(texts):
             parts, bounds = self._memory.numbers(data, offsets)
-            counts = np.add.reduceat(self._counts[parts], bounds[:-1], axis=0)
+            counts = np.add.reduceat(self._counts.take(parts).reshape(-1, 5), bounds[:-1], axis=0)
             good = (counts[:, 4] == np.diff(bounds)) & (np.diff(offsets) > 1)
             counts[~good] = 0
-            digests, names = [], self._texts
-            for use, first, last in zip(good.tolist(), bounds.tolist(), bounds[1:].tolist(), strict=False):
-                digests.append(sha256(";".join([names[i] for i in parts[first:last].tolist()]).encode()).hexdigest() if use else "")
+            ends = np.concatenate([[0], np.cumsum(self._texts.sizes(parts))])[bounds].tolist()
+            written = memoryview(self._texts.take(parts))
+            digests = [sha256(written[a : b - 1]).hexdigest() if use else "" for use, a, b in zip(good.tolist(), ends, ends[1:], strict=False)]
             owner = np.repeat(np.arange(len(good)), np.diff(bounds))
             parts, owner = parts[good[owner]], owner[good[owner]]
-            pairs, times = self._pairs.take(parts), self._times.take(parts)
-            owner = np.repeat(owner, self._pairs.sizes[parts])
-            yield counts[:, :4], digests, owner, pairs, times
+            keys = np.repeat(owner, self._pairs.sizes(parts))
+            pairs, places = np.unique(self._pairs.take(parts), return_inverse=True)
+            keys, at = np.unique(keys * max(len(pairs), 1) + places, return_inverse=True)
+            times = np.bincount(at, self._times.take(parts), len(keys)).astype(np.int64)
+            owner, places = np.divmod(keys, max(len(pairs), 1))
+            yield counts[:, :4], digests, owner, pairs[places], times
 
 
 @lru_cache(maxsize=1)
@@ -135,12 +160,10 @@ def _block(chunks: tuple) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray
     firsts = np.cumsum([0, *(len(c[0]) for c in chunks)])
     owner = np.concatenate([c[2] + first for c, first in zip(chunks, firsts, strict=False)])
     names, places = np.unique(np.concatenate([c[3] for c in chunks]), return_inverse=True)
-    keys, at = np.unique(owner * max(len(names), 1) + places, return_inverse=True)
-    times = np.bincount(at, np.concatenate([c[4] for c in chunks]), len(keys)).astype(np.int64)
-    owner, places = np.divmod(keys, max(len(names), 1))
-    links = {"places": planes(places), "times": times.astype(np.int64).tobytes() if times.max(initial=0) >> 32 else planes(times)}
-    links["bounds"] = np.searchsorted(owner, np.arange(firsts[-1] + 1)).astype(np.int64).tobytes()
-    return np.concatenate([c[0] for c in chunks]), [d for c in chunks for d in c[1]], names, np.bincount(places, minlength=len(names)), links
+    times = np.concatenate([c[4] for c in chunks])
+    found = {"places": planes(places), "times": times.tobytes() if times.max(initial=0) >> 32 else planes(times)}
+    found["bounds"] = np.searchsorted(owner, np.arange(firsts[-1] + 1)).astype(np.int64).tobytes()
+    return np.concatenate([c[0] for c in chunks]), [d for c in chunks for d in c[1]], names, np.bincount(places, minlength=len(names)), found
 
 
 _BLOCK = "block long, pairs array<long>, documents array<long>, places binary, times binary, bounds binary"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wakeline.llm.parts import Lists, PartMemory
+from wakeline.llm.parts import Lists, PartMemory, joined
 from wakeline.llm.texts import text_chunks
 from wakeline.sources.stage import materialize
 
@@ -49,15 +49,15 @@ class TextTokenizer:
         self._ids = Lists(np.uint32)
 
     def _learn(self, parts: list[str]) -> int:
-        found = [part.ids for part in self._model.encode_batch_fast(parts, add_special_tokens=False)]
-        self._ids.add(found)
-        return sum(map(len, found))
+        ids, sizes = joined([part.ids for part in self._model.encode_batch_fast(parts, add_special_tokens=False)])
+        self._ids.add(ids, sizes)
+        return len(ids)
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text and an end."""
         for data, offsets in text_chunks(texts):
             parts, bounds = self._memory.numbers(data, offsets)
-            ends = np.concatenate([[0], np.cumsum(self._ids.sizes[parts])])[bounds]
+            ends = np.concatenate([[0], np.cumsum(self._ids.sizes(parts))])[bounds]
             yield from np.split(np.insert(self._ids.take(parts), ends[1:], END), ends[1:-1] + np.arange(1, len(ends) - 1))
 
 

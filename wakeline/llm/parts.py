@@ -9,14 +9,16 @@ again and again; it tokenises each once and looks the rest up by hash.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import batched, chain
 
 import numpy as np
-import pandas as pd
 
 from wakeline.llm.texts import run_hashes
 
 #: Distinct parts, and values of each list kept for them, that a task remembers.
-REMEMBERED, REMEMBERED_VALUES = 1_000_000, 16_000_000
+REMEMBERED, REMEMBERED_VALUES = 1_500_000, 12_000_000
+#: New parts tokenised at once.
+LEARNED_AT_ONCE = 4096
 #: Last two bytes of the characters outside ASCII that count as white space (and of some that don't, which does no harm).
 _SPACES = np.array(
     [0xC285, 0xC2A0, 0x9A80, 0x80A8, 0x80A9, 0x80AF, 0x819F, *range(0x8080, 0x808B)], np.uint16
@@ -43,45 +45,66 @@ class Lists:
     """Number lists of different lengths in one array; list ``i`` is looked up by its place."""
 
     def __init__(self, kind: type) -> None:
-        self.values, self.starts, self.sizes = np.empty(0, kind), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, lists: Sequence[Sequence[int]]) -> None:
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter((x for values in lists for x in values), self.values.dtype, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
-        self.sizes, self.values = np.concatenate([self.sizes, sizes]), np.concatenate([self.values, new])
+        self._values, self._starts, self._count = np.empty(1024, kind), np.zeros(1024, np.int64), 0
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        """Adds lists given one after another."""
+        used, count = int(self._starts[self._count]), self._count + len(sizes)
+        if count >= len(self._starts):
+            self._starts = np.concatenate([self._starts, np.zeros(len(self._starts) // 2 + len(sizes), np.int64)])
+        if used + len(values) > len(self._values):
+            self._values = np.concatenate([self._values, np.empty(len(self._values) // 2 + len(values), self._values.dtype)])
+        self._starts[self._count + 1 : count + 1] = used + np.cumsum(sizes)
+        self._values[used : used + len(values)] = values
+        self._count = count
+
+    def sizes(self, places: np.ndarray) -> np.ndarray:
+        return self._starts[places + 1] - self._starts[places]
 
     def take(self, places: np.ndarray) -> np.ndarray:
         """The lists at ``places``, one after another."""
-        sizes = self.sizes[places]
+        sizes = self.sizes(places)
         ends = np.cumsum(sizes)
-        return self.values[np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        return self._values[np.repeat(self._starts[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def joined(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists one after another, and the size of each."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
 class PartMemory:
-    """Numbers the distinct parts of texts; ``learn`` is given the new ones, and ``forget`` called when there are too many."""
+    """Numbers the distinct parts of texts from 0 on, by their hashes.
+
+    ``learn`` is given the new ones, some at a time and in order; ``forget`` is called
+    when more than ``limit`` are known or what was learned takes too many values, and numbering begins again.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], int], forget: Callable[[], None], limit: int = REMEMBERED) -> None:
+        self._learn, self._forget, self._limit = learn, forget, limit
+        self._clear()
 
-    def __init__(self, learn: Callable[[list[str]], int], forget: Callable[[], None]) -> None:
-        self._learn, self._forget = learn, forget
-        self._known: dict[int, int] = {}
-        self._values = 0
+    def _clear(self) -> None:
+        self._hashes, self._numbers, self._values = np.empty(0, np.uint64), np.empty(0, np.int32), 0
 
     def numbers(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each part in the bytes of consecutive texts, and the bounds of the texts among the parts."""
-        if len(self._known) > REMEMBERED or self._values > REMEMBERED_VALUES:
-            self._known, self._values = {}, 0
+        if len(self._hashes) > self._limit or self._values > REMEMBERED_VALUES:
+            self._clear()
             self._forget()
         starts = part_starts(data, offsets)
-        at, hashes = pd.factorize(run_hashes(data + np.uint64(1), starts))
-        known = self._known
-        numbers = np.fromiter((known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        missing = np.flatnonzero(numbers < 0)
-        if len(missing):
-            first = np.flatnonzero(np.diff(np.maximum.accumulate(at), prepend=-1))[missing]
-            begins, ends = starts[first], np.append(starts, len(data))[first + 1]
-            whole = data.tobytes()
-            new = [whole[a:b].decode("utf-8", "replace") for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-            numbers[missing] = np.arange(len(known), len(known) + len(new))
-            known.update(zip(hashes[missing].tolist(), numbers[missing].tolist(), strict=True))
-            self._values += self._learn(new)
-        return numbers[at], np.searchsorted(starts, offsets)
+        hashes, first, at = np.unique(run_hashes(data + np.uint64(1), starts), return_index=True, return_inverse=True)
+        places = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = places < len(self._hashes)
+        new[inside] = self._hashes[places[inside]] != hashes[inside]
+        if new.any():
+            known = len(self._hashes)
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._numbers = np.insert(self._numbers, places[new], np.arange(known, known + int(new.sum()), dtype=np.int32))
+            begins, ends = starts[first[new]].tolist(), np.append(starts, len(data))[first[new] + 1].tolist()
+            for some in batched(zip(begins, ends, strict=True), LEARNED_AT_ONCE):
+                self._values += self._learn([data[a:b].tobytes().decode("utf-8", "replace") for a, b in some])
+            places = np.searchsorted(self._hashes, hashes)
+        return self._numbers[places][at], np.searchsorted(starts, offsets)

@@ -29,7 +29,7 @@ LISTED = 2000
 #: A phrase goes if one that holds it has this share (in percent) of its count.
 CONTAINED_PERCENT = 80
 #: Megabytes of text in a block, about.
-BLOCK_CHUNKS = 16
+BLOCK_CHUNKS = 8
 #: A phrase doesn't reach across these.
 BREAKS = b".,;:!?\n\v\f\r"
 TABLE = word_table(b" \t", BREAKS)
@@ -170,11 +170,11 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, listed: int = LISTED
     blocks = materialize(spark, rows.mapInArrow(_blocks, _BLOCK), "word-blocks")
     words = blocks.select(F.inline("words")).groupBy("word", "lang", "text").agg(F.sum("n").alias("n"))
     words = materialize(spark, words, "words")
-    stripes = blocks.select("block", "tokens", "words").mapInArrow(_short_stripes, "block long, a long, b long, n long")
+    texts = blocks.select("block", "tokens", F.transform("words.word", lambda w: F.struct(w.alias("word"))).alias("words"))
+    stripes = texts.mapInArrow(_short_stripes, "block long, a long, b long, n long")
     pairs = materialize(spark, stripes.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
     frequent = stripes.select("block", "a", "b").join(pairs.select("a", "b"), ["a", "b"], "left_semi")
-    texts = blocks.select(F.col("block").alias("own"), "tokens", "words.word").select("own", "tokens", F.transform("word", lambda w: F.struct(w.alias("word"))).alias("words"))
-    longer = texts.groupBy("own").cogroup(frequent.groupBy("block")).applyInArrow(_long_stripes, "a long, b long, c long, d long, n long")
+    longer = texts.withColumnRenamed("block", "own").groupBy("own").cogroup(frequent.groupBy("block")).applyInArrow(_long_stripes, "a long, b long, c long, d long, n long")
     longer = longer.groupBy("a", "b", "c", "d").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     none = F.lit(None).cast("string").alias("lang")
     parts = words.where(F.col("n") >= least).select(F.array("word").alias("words"), "lang", "n")
