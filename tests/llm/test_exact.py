@@ -161,9 +161,10 @@ def test_plain_language_model_score_is_exact_when_few_words_are_common(spark):
 def test_frequency_filter_keeps_counts_within_a_level():
     grams = texts.mixed(np.arange(1, 20_001, dtype=np.uint64))
     counts = np.arange(20_000) % 5_000 + 1
-    stored = lm.FrequencyFilter(grams[:10_000], counts[:10_000], 1.0)
+    stored = lm.FrequencyFilter(grams[:10_000], counts[:10_000])
     ratio = stored.counts(grams[:10_000]) / counts[:10_000]
-    assert (ratio > 0.8).all() and (ratio < 1.2).mean() > 0.97
+    assert (ratio > 0.7).all() and (ratio <= 1).mean() > 0.97
+    assert (ratio[counts[:10_000] <= 8] == 1).mean() > 0.9
     assert (stored.counts(grams[10_000:]) == 0).mean() > 0.97
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wakeline.llm import decontaminate, lm, mixing, pii, quality, rules, simhash, tokens, toxicity, urls
+from wakeline.llm import alignment, decontaminate, lm, mixing, packing, phrases, pii, quality, rules, simhash, tokens, toxicity, urls
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven small birds sing in old trees near my house"
 ROWS = [
@@ -17,8 +17,8 @@ CLASHES = ["scan", "fingerprint", "component_id", "spans", "score", "of", "doc",
 LABELLED = [(WORDS, 1), ("*** $$$ ***", 0), (None, 0), ("", 1), ("women sing", 1), ("*** men", 0)] * 5
 
 
-def model() -> bytes:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def model(name: str = "piece_bpe_32k.model") -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -35,6 +35,8 @@ OPERATORS = {
     "toxicity without labels": lambda spark, docs: toxicity.toxicity_scores(docs, spark.createDataFrame([], "text string, label int")),
     "mix": lambda spark, docs: mixing.mix(docs, docs.select("text", F.col("lang").alias("label")), {"en": 1.0, "de": 1.0, "xx": 1.0}),
     "rules": lambda spark, docs: rules.quality_rules(docs, docs.select("doc_id")),
+    "alignment": lambda spark, docs: alignment.aligned(docs, model("byte_bpe_50k.json"), model()),
+    "packing": lambda spark, docs: packing.packed(docs, model("byte_bpe_50k.json")).where("piece = 0"),
     "tokens": lambda spark, docs: tokens.token_counts(docs, model()),
 }
 
@@ -67,3 +69,10 @@ def test_pipeline_stages_on_odd_and_empty_documents(spark, scratch):
             found = stage(spark, table, scratch)
             assert set(docs.columns) <= set(found.columns)
             assert found.count() <= table.count()
+
+
+def test_phrases_of_odd_texts(spark):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, lang string").withColumns({c: F.lit("own") for c in CLASHES})
+    found = phrases.collocations(docs, least=2).collect()
+    assert {r.lang for r in found} == {"en"} and all(r.a >= 2 for r in found)
+    assert phrases.collocations(docs.limit(0)).collect() == []

@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import Tokenizer
 
 from wakeline.llm.compact import from_planes, planes
-from wakeline.llm.parts import Lists, PartMemory, joined
+from wakeline.llm.parts import ByteLevelTokenizer, Lists, PartMemory, joined
 from wakeline.llm.texts import text_chunks
 from wakeline.sources.stage import materialize
 
@@ -86,10 +85,9 @@ class Aligner:
         crossing = any(_SPACE in p.piece.lstrip(_SPACE) or "\n" in p.piece for p in proto.pieces)
         if crossing or normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.add_dummy_prefix or not proto.trainer_spec.byte_fallback:
             raise ValueError("the second model changes texts before it splits them, or has pieces that cross words")
-        self._a, self._b = Tokenizer.from_buffer(model_a), SentencePieceProcessor(model_proto=model_b)
-        self._a.encode_special_tokens = True
-        letters, vocabulary = byte_values(), self._a.get_vocab(with_added_tokens=False)
-        names = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        self._a, self._b = ByteLevelTokenizer(model_a), SentencePieceProcessor(model_proto=model_b)
+        letters = byte_values()
+        names = {i: bytes(letters[c] for c in token) for i, token in self._a.vocabulary.items()}
         self._size = max(max(names) + 1, len(proto.pieces))
         self._bytes_a = _table([names.get(i, b"") for i in range(self._size)])
         self._bytes_b = _table([bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(_SPACE, " ").encode() for p in proto.pieces])
@@ -104,15 +102,16 @@ class Aligner:
 
     def _learn(self, parts: list[str]) -> int:
         """Aligns new parts. B puts a space before what it is given; a line break keeps it off the part, and both are left out again."""
-        of_a = [part.ids for part in self._a.encode_batch_fast(parts, add_special_tokens=False)]
+        a, sizes_a = self._a.encode(parts)
         of_b = [ids[2:] for ids in self._b.encode(["\n" + part for part in parts], num_threads=1)]
         good = np.ones(len(parts), bool)
-        (a, sizes_a), (b, sizes_b) = joined(of_a), joined(of_b)
+        b, sizes_b = joined(of_b)
         whole = "".join(parts).encode()
         if self._bytes_a.take(a).tobytes() != whole or self._bytes_b.take(b).tobytes() != whole:
-            same = lambda ids, table, part: table.take(np.array(ids, np.int64)).tobytes() == part.encode()
-            good = np.array([same(x, self._bytes_a, part) and same(y, self._bytes_b, part) for x, y, part in zip(of_a, of_b, parts, strict=True)])
-            (a, sizes_a), (b, sizes_b) = (joined([ids if use else [] for ids, use in zip(of, good, strict=True)]) for of in (of_a, of_b))
+            same = lambda ids, table, part: table.take(ids).tobytes() == part.encode()
+            each_a, each_b = (np.split(ids, np.cumsum(sizes)[:-1]) for ids, sizes in ((a, sizes_a), (b, sizes_b)))
+            good = np.array([same(x, self._bytes_a, part) and same(y, self._bytes_b, part) for x, y, part in zip(each_a, each_b, parts, strict=True)])
+            (a, sizes_a), (b, sizes_b) = ((ids[np.repeat(good, sizes)], sizes * good) for ids, sizes in ((a, sizes_a), (b, sizes_b)))
         stops_a, stops_b = groups(np.cumsum(self._bytes_a.sizes(a)), np.cumsum(self._bytes_b.sizes(b)))
         group, pairs, times = links(a, b, stops_a, stops_b)
         owner = np.repeat(np.arange(len(parts)), sizes_a)[stops_a - 1]
@@ -161,7 +160,7 @@ def _block(chunks: tuple) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray
     owner = np.concatenate([c[2] + first for c, first in zip(chunks, firsts, strict=False)])
     names, places = np.unique(np.concatenate([c[3] for c in chunks]), return_inverse=True)
     times = np.concatenate([c[4] for c in chunks])
-    found = {"places": planes(places), "times": times.tobytes() if times.max(initial=0) >> 32 else planes(times)}
+    found = {"places": planes(places), "times": planes(times)}
     found["bounds"] = np.searchsorted(owner, np.arange(firsts[-1] + 1)).astype(np.int64).tobytes()
     return np.concatenate([c[0] for c in chunks]), [d for c in chunks for d in c[1]], names, np.bincount(places, minlength=len(names)), found
 
@@ -215,8 +214,7 @@ def aligned(docs: DataFrame, model_a: bytes, model_b: bytes) -> DataFrame:
         found = found.sort_by("pair")
         places = from_planes(block["places"][0].as_py())
         bounds = np.frombuffer(block["bounds"][0].as_py(), np.int64)
-        times = block["times"][0].as_py()
-        times = from_planes(times) if len(times) == 4 * len(places) else np.frombuffer(times, np.int64)
+        times = from_planes(block["times"][0].as_py())
         sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
         texts = block["docs"].combine_chunks().flatten()
         n, best = (found[name].to_numpy().astype(np.int64)[places] for name in ("n", "best"))

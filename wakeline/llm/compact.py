@@ -6,9 +6,13 @@ import numpy as np
 
 
 def planes(values: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the next ones, and so on: the upper bytes of small numbers take no room."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Numbers from 0 on: how many bytes each takes, then the lowest bytes of all, the next ones, and so on."""
+    size = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([size]) + np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
 
 
 def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    stored = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((stored.shape[1], 8), np.uint8)
+    values[:, : data[0]] = stored.T
+    return values.view("<u8").ravel().astype(np.int64)

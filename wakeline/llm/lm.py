@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.compact import from_planes, planes
 from wakeline.llm.texts import Words, mixed, word_chunks, word_table
 from wakeline.sources.stage import materialize
 
@@ -25,7 +26,8 @@ from wakeline.sources.stage import materialize
 SHARD_BYTES = 1 << 24
 #: Chunks of words in a block.
 BLOCK_CHUNKS = 8
-LEVEL_BASE = 2**0.5
+#: The least count of each level: small counts are kept exactly, from 8 on two levels share each doubling.
+LEVEL_COUNTS = np.array([*range(1, 8), *(int(2 ** (i / 2)) for i in range(6, 120))], np.int64)
 BITS_PER_ENTRY = 12
 PROBES = 6
 PAIR_WEIGHT = 0.4
@@ -45,11 +47,10 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class FrequencyFilter:
-    """A Bloom filter from n-gram hashes to counts, exact to within a level; ``least`` is the lowest count of level 1."""
+    """A Bloom filter from n-gram hashes to counts, rounded down to the least count of their level."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, least: float) -> None:
-        self.least = least
-        levels = 1 + np.floor(np.log(np.maximum(counts / least, 1)) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        levels = np.searchsorted(LEVEL_COUNTS, counts, "right")
         self.size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
         bits = np.zeros(self.size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
@@ -75,12 +76,12 @@ class FrequencyFilter:
         return out
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the level that each n-gram was stored with; 0 for one that wasn't."""
-        return self.least * level_counts(self.levels(grams))
+        """The count that each n-gram was stored with; 0 for one that wasn't."""
+        return level_counts(self.levels(grams))
 
 
 def level_counts(levels: np.ndarray) -> np.ndarray:
-    return np.where(levels > 0, LEVEL_BASE ** (levels - 0.5), 0.0)
+    return np.concatenate([[0], LEVEL_COUNTS])[np.minimum(levels, len(LEVEL_COUNTS))]
 
 
 def _blocks(texts: pa.Array) -> Iterator[Words]:
@@ -108,8 +109,8 @@ _ARROW = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 def _asked(docs: DataFrame, shards: int) -> DataFrame:
     """Per block, a row for each shard with the n-grams to look up there and their training counts, and one with its texts.
 
-    The row with the texts has no shard, the block's words, the place of each token among
-    them, and the texts' other columns. Of a pair, the lower half of its hash is enough inside a shard.
+    The row with the texts has no shard, the block's words, the most frequent first, the place
+    of each token among them, and the texts' other columns. Of a pair, the lower half of its hash is enough inside a shard.
     """
     edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
 
@@ -125,8 +126,11 @@ def _asked(docs: DataFrame, shards: int) -> DataFrame:
                 words, word_n, places = _summed(tokens, learned)
                 pairs, pair_n, _ = _summed(_pair(before, tokens), learned)
                 number = batch.column("row")[first].as_py()
+                common = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+                rank = np.empty_like(common)
+                rank[common] = np.arange(len(common))
                 own = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), others.slice(first, last - first))
-                yield row(own, 1, block=[number], words=[words.tobytes()], places=[places.astype(np.int32).tobytes()], bounds=[bounds.astype(np.int64).tobytes()], learned=[int(learned.sum())])
+                yield row(own, 1, block=[number], words=[words[common].tobytes()], places=[planes(rank[places])], bounds=[bounds.astype(np.int64).tobytes()], learned=[int(learned.sum())])
                 split = lambda names, values: [part.tobytes() for part in np.split(values, np.searchsorted(names, edges[1:]))]
                 yield row(
                     pa.nulls(shards, schema.field("docs").type), shards, block=[number] * shards, shard=range(shards),
@@ -148,7 +152,7 @@ def _answers(asked: pa.Table) -> pa.Table:
     _, word_n, at = _summed(words, _joined(asked["word_n"], np.int32)[0])
     pairs, pair_ends = _joined(asked["pairs"], np.uint32)
     names, pair_n, where = _summed(pairs.astype(np.uint64), _joined(asked["pair_n"], np.int32)[0])
-    levels = FrequencyFilter(names[pair_n > 0], pair_n[pair_n > 0], 1.0).levels(names)
+    levels = FrequencyFilter(names[pair_n > 0], pair_n[pair_n > 0]).levels(names)
     return pa.table({
         "block": asked["block"], "shard": asked["shard"],
         "word_n": pa.array([part.tobytes() for part in np.split(word_n[at], ends)], pa.binary()),
@@ -191,10 +195,11 @@ def language_scores(docs: DataFrame, training: Column, shard_bytes: int = SHARD_
     def scored(block: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("shard")
         part = lambda name, kind: _joined(block[name], kind)[0]
-        places, bounds, names = part("places", np.int32), part("bounds", np.int64), part("words", np.uint64)
-        counts = _joined(found["word_n"], np.int64)[0]
+        places, bounds, names = from_planes(block["places"][0].as_py()), part("bounds", np.int64), part("words", np.uint64)
+        counts = np.empty(len(names), np.int64)
+        counts[np.argsort(names)] = _joined(found["word_n"], np.int64)[0]
         own, after = counts[places], names[places]
-        context = np.concatenate([[counts[np.searchsorted(names, END)]], own[:-1]])
+        context = np.concatenate([counts[names == END], own[:-1]])
         where = np.unique(_pair(np.concatenate([[END], after[:-1]]), after), return_inverse=True)[1]
         both = level_counts(_joined(found["levels"], np.uint8)[0])[where]
         sums = lambda v: np.add.reduceat(v, bounds[:-1])

@@ -21,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wakeline.llm.parts import Lists, PartMemory, joined
+from wakeline.llm.parts import ByteLevelTokenizer, Lists, PartMemory
 from wakeline.llm.texts import text_chunks
 from wakeline.sources.stage import materialize
 
@@ -40,8 +39,7 @@ class TextTokenizer:
     """Ids of texts under a byte-level BPE, without special tokens; ``model`` is the content of its JSON file."""
 
     def __init__(self, model: bytes) -> None:
-        self._model = Tokenizer.from_buffer(model)
-        self._model.encode_special_tokens = True
+        self._model = ByteLevelTokenizer(model)
         self._forget()
         self._memory = PartMemory(self._learn, self._forget)
 
@@ -49,7 +47,7 @@ class TextTokenizer:
         self._ids = Lists(np.uint32)
 
     def _learn(self, parts: list[str]) -> int:
-        ids, sizes = joined([part.ids for part in self._model.encode_batch_fast(parts, add_special_tokens=False)])
+        ids, sizes = self._model.encode(parts)
         self._ids.add(ids, sizes)
         return len(ids)
 

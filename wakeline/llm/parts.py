@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from itertools import batched, chain
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from wakeline.llm.texts import run_hashes
 
@@ -19,6 +20,7 @@ from wakeline.llm.texts import run_hashes
 REMEMBERED, REMEMBERED_VALUES = 1_500_000, 12_000_000
 #: New parts tokenised at once.
 LEARNED_AT_ONCE = 4096
+TOKENISED_TOGETHER = 100
 #: Last two bytes of the characters outside ASCII that count as white space (and of some that don't, which does no harm).
 _SPACES = np.array(
     [0xC285, 0xC2A0, 0x9A80, 0x80A8, 0x80A9, 0x80AF, 0x819F, *range(0x8080, 0x808B)], np.uint16
@@ -74,6 +76,35 @@ def joined(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
+class ByteLevelTokenizer:
+    """Ids of parts under a byte-level BPE, without special tokens; ``model`` is the content of its JSON file."""
+
+    def __init__(self, model: bytes) -> None:
+        self._model = Tokenizer.from_buffer(model)
+        self._model.encode_special_tokens = True
+        #: Tokens by id, written with one letter for each byte.
+        self.vocabulary = {i: token for token, i in self._model.get_vocab(with_added_tokens=False).items()}
+        self._sizes = np.array([len(self.vocabulary.get(i, "")) for i in range(max(self.vocabulary) + 1)])
+        if len({token for token in self.vocabulary.values() if len(token) == 1}) < 256:
+            raise ValueError("the tokenizer has no token for some bytes")
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after another, and how many each has.
+
+        Parts that fit together are tokenised as one text, which is faster, and told apart by their bytes.
+        """
+        texts, open_ = [[]], True
+        for part in parts:
+            if not open_ or part[0] not in " \n" or len(texts[-1]) == TOKENISED_TOGETHER:
+                texts.append([])
+            texts[-1].append(part)
+            open_ = not part[-1].isspace()
+        found = self._model.encode_batch_fast(["".join(text) for text in texts], add_special_tokens=False)
+        ids = joined([text.ids for text in found])[0]
+        ends = np.cumsum(np.fromiter((len(part.encode()) for part in parts), np.int64, len(parts)))
+        return ids, np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1, prepend=0)
+
+
 class PartMemory:
     """Numbers the distinct parts of texts from 0 on, by their hashes.
 

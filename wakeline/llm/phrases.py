@@ -38,7 +38,7 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 RANKED_PARTS = 64
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _words(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
     """Words of consecutive texts, with 0 at each break and after each text; and each distinct word's hash, text and owner of one occurrence."""
     starts = run_starts(data, offsets, TABLE)
     kinds = TABLE.kind[data]
@@ -50,8 +50,10 @@ def _words(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np
     names, first = names[names != 0], first[names != 0]
     changes = np.unique(np.concatenate([np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, offsets[1:]]))
     ends = changes[np.searchsorted(changes, starts[first], "right")]
-    whole = _LOWER[data].tobytes()
-    texts = np.array([whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends.tolist(), strict=True)], object)
+    sizes = ends - starts[first]
+    stops = np.cumsum(sizes)
+    letters = _LOWER[data[np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts[first] - stops + sizes, sizes)]]
+    texts = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(np.concatenate([[0], stops])), pa.py_buffer(letters))
     return np.insert(hashes, bounds[1:], 0), names, texts, owner[first]
 
 
@@ -61,25 +63,25 @@ _BLOCK = "block long, tokens binary, words array<struct<word: long, lang: string
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block: its distinct words, the most frequent first, and its text as their numbers from 1, with 0 for breaks."""
     for batch in batches:
-        seeds, langs = batch.column("seed").to_numpy().view(np.uint64), np.array(batch.column("lang").to_pylist(), object)
+        seeds, langs = batch.column("seed").to_numpy().view(np.uint64), batch.column("lang")
         first = 0
         for number, chunks in enumerate(batched(text_chunks(batch.column("text")), BLOCK_CHUNKS)):
             found = []
             for data, offsets in chunks:
                 last = first + len(offsets) - 1
                 *of, owner = _words(data, offsets, seeds[first:last])
-                found.append((*of, langs[first:last][owner]))
+                found.append((*of, langs.take(pa.array(owner + first))))
                 first = last
             tokens = np.concatenate([f[0] for f in found])
             names, at = np.unique(np.concatenate([f[1] for f in found]), return_index=True)
-            texts, owners = (np.concatenate([f[i] for f in found])[at] for i in (2, 3))
             places = np.searchsorted(names, tokens)
             counts = np.bincount(places[tokens != 0], minlength=len(names))
             order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(names) + 1, np.int64)
             rank[order] = np.arange(1, len(names) + 1)
+            texts, owners = (pa.concat_arrays([f[i] for f in found]).take(pa.array(at[order])).cast(pa.string()) for i in (2, 3))
             words = pa.StructArray.from_arrays(
-                [pa.array(names[order]), pa.array(owners[order], pa.string()), pa.array(texts[order], pa.string()), pa.array(counts[order])],
+                [pa.array(names[order]), owners, texts, pa.array(counts[order])],
                 ["word", "lang", "text", "n"],
             )
             yield pa.RecordBatch.from_pydict({
@@ -103,8 +105,8 @@ def _short_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             counts, pairs = counts[pairs >= 0], pairs[pairs >= 0]
             first, after = np.divmod(pairs, len(words) + 1)
             block = np.full(len(pairs), batch.column("block")[i].as_py())
-            for a in range(0, len(pairs), 1 << 18):
-                part = slice(a, a + (1 << 18))
+            for a in range(0, len(pairs), 1 << 16):
+                part = slice(a, a + (1 << 16))
                 yield pa.RecordBatch.from_pydict({"block": block[part], "a": words[first[part]], "b": words[after[part]], "n": counts[part]})
 
 
