@@ -5,12 +5,14 @@ import os
 import zipfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from wakeline.plans.ingest import ingest_archives
 from wakeline.sources import archives as A
 from wakeline.sources.links import archive_links
 from wakeline.sources.sinks import read_archive_table
+from wakeline.sources.versions import VersionedTable
 
 HEADER = "MMSI,BaseDateTime,LAT,LON,SOG,COG,Heading,VesselName,IMO,CallSign,VesselType,Status,Length,Width,Draft,Cargo,TransceiverClass"
 
@@ -99,7 +101,7 @@ def test_ingest_rerun_and_incremental_replace(spark, scratch):
     arch = _archives(spark)
     dest = os.path.join(scratch, "pings")
     bad = ingest_archives(spark, arch, dest)
-    assert bad == ["/in/AIS_2024_03_02_Zone003.zip"]
+    assert [r.archive for r in bad.collect()] == ["/in/AIS_2024_03_02_Zone003.zip"]
     first = read_archive_table(spark, dest)
     n = first.count()
     ingest_archives(spark, arch, dest)
@@ -143,3 +145,39 @@ def test_zip_folder_and_plain_csv_folder(spark, scratch):
     assert from_zip.exceptAll(from_csv).count() == 0 and from_csv.exceptAll(from_zip).count() == 0
     bad = [r.archive for r in A.archive_status(arch).where("NOT readable").collect()]
     assert len(bad) == 1 and bad[0].endswith("AIS_2024_03_03_Zone009.zip")
+
+
+def test_resent_source_loses_its_old_rows(spark, scratch):
+    # Made-up reports of one source: sent with two days, again with one, and again without a usable line.
+    line = lambda day: GOOD[0].replace(GOOD[0].split(",")[1], f"2024-03-0{day}T10:00:00")
+    sent = lambda *lines: spark.createDataFrame(
+        [("/in/AIS_2024_03_02_Zone001.zip", datetime(2024, 3, 3), 1, _zip({"AIS_2024_03_02_Zone001.csv": "\n".join([HEADER, *lines])}))],
+        "path string, modificationTime timestamp_ntz, length long, content binary",
+    )
+    other = _archives(spark).where("path like '%Zone002%'")
+    dest = os.path.join(scratch, "pings")
+    days = lambda: sorted(str(r.day) for r in read_archive_table(spark, dest).where("source_file = 'AIS_2024_03_02_Zone001'").collect())
+    ingest_archives(spark, sent(line(1), line(2)).unionByName(other), dest)
+    kept = read_archive_table(spark, dest).where("source_file like '%Zone002%'").count()
+    assert days() == ["2024-03-01", "2024-03-02"] and kept
+    ingest_archives(spark, sent(line(2)), dest)
+    assert days() == ["2024-03-02"]
+    ingest_archives(spark, sent(), dest)
+    assert days() == [] and read_archive_table(spark, dest).where("source_file like '%Zone002%'").count() == kept
+
+
+def test_stopped_write_leaves_the_old_table(spark, scratch):
+    table = VersionedTable(scratch, "k")
+    rows = lambda n: spark.createDataFrame([("a", n), ("b", n)], "k string, n int")
+    assert table.read(spark) is None
+    table.replace(rows(1), rows(1))
+    stop = F.udf(lambda n: 1 // 0, "int")
+    with pytest.raises(Exception, match="ZeroDivision"):
+        table.replace(rows(2).withColumn("n", stop("n")), rows(2))
+    # A list that was never completed doesn't count either.
+    os.makedirs(os.path.join(scratch, "versions", "7"))
+    assert {tuple(r) for r in table.read(spark).select("k", "n").collect()} == {("a", 1), ("b", 1)}
+    table.replace(rows(3).where("k = 'a'"), rows(3).where("k = 'a'"))
+    table.replace(rows(4).where("false"), rows(4).where("k = 'b'"))
+    assert {tuple(r) for r in table.read(spark).select("k", "n").collect()} == {("a", 3)}
+    assert len(table.unused_commits(spark)) == 2

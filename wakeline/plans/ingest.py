@@ -20,7 +20,7 @@ from wakeline.schema import PING_COLUMNS
 from wakeline.settings import job_dir
 from wakeline.sources import archives as A
 from wakeline.sources.links import archive_links
-from wakeline.sources.sinks import read_archive_table, read_day_table, with_day, write_partitions
+from wakeline.sources.sinks import archive_table, read_archive_table, read_day_table, with_day, write_partitions
 from wakeline.sources.stage import materialize
 from wakeline.sources.tables import read_pings, read_table
 
@@ -56,25 +56,22 @@ def bad_line_quarantine(spark: SparkSession, tables_dir: str, out: str | None =
     return spark.read.parquet(out)
 
 
-def ingest_archives(spark: SparkSession, archives: DataFrame, dest: str, modified_since=None,
-                    report_dir: str | None = None) -> list[str]:
-    """Parse archives into the ping table at ``dest``; returns the unreadable archive paths.
+def ingest_archives(spark: SparkSession, archives: DataFrame, dest: str, modified_since=None) -> DataFrame:
+    """Parse archives into the ping table at ``dest``; returns the unreadable ones (archive).
 
-    With ``modified_since`` only archives written at or after that time are
-    read, and only their sources' partitions are replaced.
+    Each source file in a readable archive takes the place of its earlier rows,
+    also when none of its lines is kept; unreadable archives change nothing. The table
+    changes in one step at the end. With ``modified_since`` only archives written
+    at or after that time are read.
     """
     if modified_since is not None:
         archives = archives.where(F.col("modificationTime") >= ts_lit(modified_since))
-    unpacked = A.unpack_archives(archives)
-    parsed = A.parse_lines(A.archive_lines(unpacked))
-    write_partitions(with_day(parsed).select(*PING_COLUMNS, "source_file", "day"), dest, ["day", "source_file"])
-    # The unreadable list is small (one row per broken file) and is fetched
-    # to return it and write the report.
-    bad = sorted(r["archive"] for r in A.archive_status(archives).where("NOT readable").collect())
-    report_dir = report_dir or dest.rstrip("/") + "_report"
-    spark.createDataFrame([(p,) for p in bad], "archive string").write.mode("overwrite").json(
-        os.path.join(report_dir, "unreadable"))
-    return bad
+    status = materialize(spark, A.archive_status(archives), "archive-status")
+    whole = status.where("readable")
+    lines = A.archive_lines(A.unpack_archives(archives.join(whole.select(F.col("archive").alias("path")), "path", "left_semi"), checked=True))
+    sources = whole.select(F.explode(F.transform("members", A.source_file)).alias("source_file"))
+    archive_table(dest).replace(with_day(A.parse_lines(lines)).select(*PING_COLUMNS, "source_file", "day"), sources, ["day"])
+    return status.where("NOT readable").select("archive")
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -108,7 +105,8 @@ def archive_download_status(spark: SparkSession, tables_dir: str, out: str | Non
 
 def write_pings_by_day(pings: DataFrame, dest: str) -> None:
     """Rewrite reports as Parquet partitioned by calendar day, replacing the whole table."""
-    write_partitions(with_day(pings), dest, ["day"], replace_all=True)
+    # Days are gathered before they are written, large ones in several files.
+    write_partitions(with_day(pings).hint("rebalance", F.col("day")), dest, ["day"], replace_all=True)
 
 
 def pings_by_day_write(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -63,7 +64,7 @@ def _rows(archive: str, member: str | None, readable: bool, numbered: list[tuple
     }, columns=["archive", "member", "readable", "line_no", "line"])
 
 
-def _unpack_one(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+def _unpack_one(path: str, content: bytes, checked: bool = False) -> Iterator[pd.DataFrame]:
     """Rows of one archive: a marker per member (line 0) and then its lines.
 
     Every member is checked first, so an archive that is not a readable ZIP, or
@@ -72,7 +73,7 @@ def _unpack_one(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = [i.filename for i in zf.infolist() if i.filename.endswith(".csv")]
-        damaged = zf.testzip() is not None
+        damaged = not checked and zf.testzip() is not None
     except _DAMAGE:
         damaged = True
     if damaged:
@@ -97,18 +98,19 @@ def _unpack_one(path: str, content: bytes) -> Iterator[pd.DataFrame]:
                 yield _rows(path, name, True, buf)
 
 
-def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpack_batches(batches: Iterator[pd.DataFrame], checked: bool = False) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            yield from _unpack_one(path, content)
+            yield from _unpack_one(path, content, checked)
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
+def unpack_archives(archives: DataFrame, checked: bool = False) -> DataFrame:
     """Every archive's ``.csv`` members as lines, plus status markers.
 
     Columns: archive, member, readable, line_no, line. Each member also gets
     a marker row with line_no 0 and no text, so empty members are still
     visible; an unreadable archive gives a single row with readable false.
+    Archives known to be whole (``checked``) are not tested again.
     """
     src = archives.select("path", "content")
     # Each archive is unpacked by one task. When the table arrives in fewer
@@ -121,24 +123,30 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
         splits = cores
     if splits < cores:
         src = src.repartition(cores, "path")
-    return src.mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    return src.mapInPandas(partial(_unpack_batches, checked=checked), UNPACKED_SCHEMA)
 
 
 def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        ok = []
+        members: list[list[str] | None] = []
         for content in pdf["content"]:
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    ok.append(zf.testzip() is None)
+                    names = [i.filename for i in zf.infolist() if i.filename.endswith(".csv")]
+                    members.append(names if zf.testzip() is None else None)
             except _DAMAGE:
-                ok.append(False)
-        yield pd.DataFrame({"archive": pdf["path"], "readable": ok})
+                members.append(None)
+        yield pd.DataFrame({"archive": pdf["path"], "readable": [m is not None for m in members], "members": members})
 
 
 def archive_status(archives: DataFrame) -> DataFrame:
-    """Whether each archive is a ZIP file whose members are all undamaged."""
-    return archives.select("path", "content").mapInPandas(_status_batches, "archive string, readable boolean")
+    """Whether each archive is a ZIP file whose members are all undamaged, and its CSV members."""
+    return archives.select("path", "content").mapInPandas(_status_batches, "archive string, readable boolean, members array<string>")
+
+
+def source_file(member: Column) -> Column:
+    """The name that a member's rows are stored under."""
+    return F.substring_index(member, ".", 1)
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:
@@ -221,7 +229,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("_reason", reason).select(
         "archive", "member", "line_no", "line", *extra,
         *typed,
-        F.substring_index(F.col("member"), ".", 1).alias("source_file"),
+        source_file(F.col("member")).alias("source_file"),
         blank.alias("blank"),
         F.coalesce(F.col("line_no") == 1, F.lit(False)).alias("header"),
         F.col("_reason").alias("reason"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.schema import PING_FIELDS
+from wakeline.sources.versions import VersionedTable
 
 ARCHIVE_TABLE_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in PING_FIELDS]
@@ -39,9 +40,14 @@ def write_partitions(df: DataFrame, dest: str, by: list[str], replace_all: bool
     df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(dest)
 
 
+def archive_table(dest: str) -> VersionedTable:
+    """The ingested ping table, in which each source file is replaced as a whole."""
+    return VersionedTable(dest, "source_file")
+
+
 def read_archive_table(spark: SparkSession, dest: str) -> DataFrame:
-    """The ingested ping table with its partition columns typed explicitly, in table order."""
-    return spark.read.schema(ARCHIVE_TABLE_SCHEMA).parquet(dest).select(*ARCHIVE_TABLE_SCHEMA.fieldNames())
+    """The current rows of the ingested ping table."""
+    return archive_table(dest).read(spark).select(*ARCHIVE_TABLE_SCHEMA.fieldNames())
 
 
 def read_day_table(spark: SparkSession, dest: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.schema import PING_COLUMNS
-from wakeline.settings import table_path
+from wakeline.settings import stage_dir, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +32,28 @@ def read_ais(spark: SparkSession, root: str, recursive: bool = False) -> DataFra
     return reader.parquet(root)
 
 
+def read_ping_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every report in the ``.parquet`` files below ``root``, at any depth and under any name.
+
+    Folder names add no columns. Spark passes over files whose names start
+    with ``_`` or ``.``, so those are first copied to the run's own folder.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = hadoop.Path(root)
+    files, paths, hidden = folder.getFileSystem(conf), [], stage_dir(spark, "hidden-files")
+    found = files.listFiles(folder, True)
+    while found.hasNext():
+        path = found.next().getPath()
+        if path.getName().endswith(".parquet"):
+            if path.getName()[0] in "_.":
+                copy = hadoop.Path(f"{hidden}/{len(paths)}.parquet")
+                hadoop.FileUtil.copy(files, path, copy.getFileSystem(conf), copy, False, conf)
+                path = copy
+            paths.append(path.toString())
+    return spark.read.option("recursiveFileLookup", "true").parquet(*paths).select(*PING_COLUMNS)
+
+
 def read_ports_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ports")
 

@@ -22,6 +22,8 @@ from wakeline.operators.tracks import track_summary
 from wakeline.schema import PING_COLUMNS
 from wakeline.settings import job_dir, path_exists, table_files
 from wakeline.sources.sinks import read_archive_table, write_partitions
+from wakeline.sources.stage import materialize
+from wakeline.sources.versions import VersionedTable
 from wakeline.streaming.sources import archive_stream, ping_stream
 
 BUCKET = "_vessel_bucket"
@@ -46,14 +48,14 @@ class VesselStore:
     """Reports kept by vessel bucket, and results recomputed per touched bucket.
 
     ``reports`` is Parquet partitioned by (bucket, batch id); ``results`` is
-    Parquet partitioned by bucket. ``recompute`` is a batch job from the
+    a table whose buckets are replaced in one step, so a stop loses none. ``recompute`` is a batch job from the
     reports of some buckets to their result rows.
     """
 
     def __init__(self, root: str, recompute: Callable[[SparkSession, DataFrame], DataFrame], buckets: int = 64):
         self.root = root
         self.reports = os.path.join(root, "reports")
-        self.results = os.path.join(root, "results")
+        self.results = VersionedTable(os.path.join(root, "results"), BUCKET)
         self.recompute = recompute
         self.buckets = buckets
 
@@ -80,22 +82,17 @@ class VesselStore:
             vessels = rows.select("MMSI").distinct()
             stored = spark.read.parquet(self.reports).where(F.col(BUCKET).isin(touched)) \
                 .join(vessels, "MMSI", "left_semi").select(*PING_COLUMNS, BUCKET)
-            fresh = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of()).withColumn("_marker", F.lit(False))
-            out = fresh
-            if path_exists(spark, self.results):
-                kept = spark.read.parquet(self.results).where(F.col(BUCKET).isin(touched) & ~F.col("_marker")) \
-                    .join(vessels, "MMSI", "left_anti")
-                out = kept.unionByName(fresh, allowMissingColumns=True)
-            # One marker row per touched bucket, so a bucket left without any
-            # result rows still has its old rows replaced.
-            markers = spark.range(1).select(F.explode(F.array(*[F.lit(int(b)) for b in touched])).alias(BUCKET)) \
-                .select(F.col(BUCKET).cast("int").alias(BUCKET), F.lit(True).alias("_marker"))
-            write_partitions(out.unionByName(markers, allowMissingColumns=True), self.results, [BUCKET])
+            fresh = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of())
+            current = self.results.read(spark)
+            if current is not None:
+                kept = current.where(F.col(BUCKET).isin(touched)).join(vessels, "MMSI", "left_anti")
+                fresh = kept.unionByName(fresh)
+            self.results.replace(fresh, rows.select(BUCKET))
         finally:
             rows.unpersist()
 
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        return spark.read.parquet(self.results).where(~F.col("_marker")).select(*columns)
+        return self.results.read(spark).select(*columns)
 
 
 def run_vessel_job(spark: SparkSession, source: DataFrame, root: str,
@@ -105,6 +102,44 @@ def run_vessel_job(spark: SparkSession, source: DataFrame, root: str,
     return _start(source, os.path.join(root, "checkpoint"), store.handle, available_now), store
 
 
+class LatestPositions:
+    """The newest known position of every vessel, kept by vessel bucket; a batch rewrites only the buckets it touches."""
+
+    def __init__(self, root: str, buckets: int = 64) -> None:
+        self.positions, self.buckets = VersionedTable(os.path.join(root, "positions"), BUCKET), buckets
+
+    @staticmethod
+    def reduce(reports: DataFrame) -> DataFrame:
+        """Per vessel, the last time, the easternmost and then northernmost position at that time, and its smallest name."""
+        named = reports.groupBy("MMSI", "BaseDateTime", "LON", "LAT").agg(F.min("VesselName").alias("VesselName"))
+        last = named.groupBy("MMSI").agg(F.max(F.struct("BaseDateTime", "LON", "LAT", "VesselName")).alias("last"))
+        return last.select("MMSI", "last.BaseDateTime", "last.LAT", "last.LON", "last.VesselName")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Merges a batch; the same batch again changes nothing, and late reports never replace newer ones."""
+        usable = F.col("BaseDateTime").isNotNull() & F.col("LAT").between(-90, 90) & F.col("LON").between(-180, 180)
+        spark = batch.sparkSession
+        new = materialize(spark, self.reduce(batch.where(usable)).withColumn(BUCKET, F.pmod(F.xxhash64("MMSI"), F.lit(self.buckets)).cast("int")), "latest")
+        touched, current = new.select(BUCKET).distinct(), self.positions.read(spark)
+        both = new if current is None else new.unionByName(current.join(touched, BUCKET, "left_semi"))
+        self.positions.replace(self.reduce(both).withColumn(BUCKET, F.pmod(F.xxhash64("MMSI"), F.lit(self.buckets)).cast("int")), touched)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.positions.read(spark).select("MMSI", "BaseDateTime", "LAT", "LON", "VesselName")
+
+
+def run_latest_positions(spark: SparkSession, source: DataFrame, root: str, available_now: bool = True):
+    latest = LatestPositions(root)
+    return _start(source, os.path.join(root, "checkpoint"), latest.handle, available_now), latest
+
+
+def streaming_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known position of every vessel, kept current as report files arrive."""
+    query, latest = run_latest_positions(spark, _ping_source(spark, tables_dir), job_dir(spark, "streaming_latest_positions", tables_dir))
+    finish(query)
+    return latest.read(spark)
+
+
 def _ping_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ping_stream(spark, *table_files(spark, tables_dir, "pings"))
 
@@ -266,7 +301,8 @@ def run_archive_ingest(spark: SparkSession, archives: DataFrame, dest: str, root
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_archives(batch.sparkSession, batch, dest, report_dir=os.path.join(root, "reports", f"batch={batch_id}"))
+            bad = ingest_archives(batch.sparkSession, batch, dest)
+            bad.withColumn("batch", F.lit(int(batch_id))).write.mode("append").json(os.path.join(root, "unreadable"))
         finally:
             batch.unpersist()
 
