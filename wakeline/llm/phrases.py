@@ -174,9 +174,11 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, listed: int = LISTED
     words = materialize(spark, words, "words")
     texts = blocks.select("block", "tokens", F.transform("words.word", lambda w: F.struct(w.alias("word"))).alias("words"))
     stripes = texts.mapInArrow(_short_stripes, "block long, a long, b long, n long")
-    pairs = materialize(spark, stripes.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
-    frequent = stripes.select("block", "a", "b").join(pairs.select("a", "b"), ["a", "b"], "left_semi")
-    longer = texts.withColumnRenamed("block", "own").groupBy("own").cogroup(frequent.groupBy("block")).applyInArrow(_long_stripes, "a long, b long, c long, d long, n long")
+    # The total goes to every block that holds the pair in the same shuffle that adds it up.
+    total = F.sum("n").over(Window.partitionBy("a", "b"))
+    frequent = materialize(spark, stripes.withColumn("total", total).where(F.col("total") >= least).drop("n"), "pairs")
+    pairs = frequent.groupBy("a", "b").agg(F.max("total").alias("n"))
+    longer = texts.withColumnRenamed("block", "own").groupBy("own").cogroup(frequent.select("block", "a", "b").groupBy("block")).applyInArrow(_long_stripes, "a long, b long, c long, d long, n long")
     longer = longer.groupBy("a", "b", "c", "d").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     none = F.lit(None).cast("string").alias("lang")
     parts = words.where(F.col("n") >= least).select(F.array("word").alias("words"), "lang", "n")
