@@ -1,4 +1,4 @@
-"""Whole numbers as bytes that compress well."""
+"""Whole numbers in few bytes."""
 
 from __future__ import annotations
 
@@ -16,3 +16,28 @@ def from_planes(data: bytes) -> np.ndarray:
     values = np.zeros((stored.shape[1], 8), np.uint8)
     values[:, : data[0]] = stored.T
     return values.view("<u8").ravel().astype(np.int64)
+
+
+def ascending(values: np.ndarray) -> bytes:
+    """Ascending 64-bit numbers, about two bits more than the logarithm of the mean gap for each.
+
+    The lower bits are stored as they are. The upper ones are marks in a row of
+    bits, each as far from the last one as the numbers' upper bits differ, and one more.
+    """
+    count = len(values)
+    width = max(0, int(values[-1]).bit_length() - count.bit_length()) if count else 0
+    low = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :width]
+    marks = (values >> np.uint64(width)).astype(np.int64) + np.arange(count)
+    high = np.zeros(int(marks[-1]) + 1 if count else 0, np.uint8)
+    high[marks] = 1
+    return np.array([count, width], "<u4").tobytes() + np.packbits(low).tobytes() + np.packbits(high).tobytes()
+
+
+def from_ascending(data: bytes) -> np.ndarray:
+    count, width = map(int, np.frombuffer(data, "<u4", 2))
+    stored = np.frombuffer(data, np.uint8, offset=8)
+    size = -(-count * width // 8)
+    low = np.zeros((count, 64), np.uint8)
+    low[:, :width] = np.unpackbits(stored[:size], count=count * width).reshape(count, width)
+    high = np.flatnonzero(np.unpackbits(stored[size:])) - np.arange(count)
+    return np.packbits(low, axis=1, bitorder="little").view("<u8").ravel() | high.astype(np.uint64) << np.uint64(width)

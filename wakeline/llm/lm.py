@@ -10,7 +10,7 @@ are handled in blocks: a block asks every shard once for each n-gram that it hol
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.compact import from_planes, planes
+from wakeline.llm.compact import ascending, from_ascending, from_planes, planes
 from wakeline.llm.texts import Words, mixed, word_chunks, word_table
 from wakeline.sources.stage import materialize
 
@@ -90,10 +90,14 @@ def _blocks(texts: pa.Array) -> Iterator[Words]:
         yield Words(np.concatenate([c.hashes for c in chunks]), np.concatenate([[0], np.cumsum(sizes)]))
 
 
-def _joined(parts: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def _joined(parts: pa.ChunkedArray, read: Callable[[bytes], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Arrays stored as bytes, one after another, and where each but the last ends."""
-    parts = [np.frombuffer(part, kind) for part in parts.to_pylist()]
-    return np.concatenate([np.empty(0, kind), *parts]), np.cumsum([len(part) for part in parts])[:-1]
+    arrays = [read(part.as_py()) for part in parts]
+    return np.concatenate(arrays), np.cumsum([len(part) for part in arrays])[:-1]
+
+
+def _numbers(kind: type) -> Callable[[bytes], np.ndarray]:
+    return lambda data: np.frombuffer(data, kind)
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,9 +114,11 @@ def _asked(docs: DataFrame, shards: int) -> DataFrame:
     """Per block, a row for each shard with the n-grams to look up there and their training counts, and one with its texts.
 
     The row with the texts has no shard, the block's words, the most frequent first, the place
-    of each token among them, and the texts' other columns. Of a pair, the lower half of its hash is enough inside a shard.
+    of each token among them, and the texts' other columns. Hashes are sent as their distance
+    from the shard's first one; of a pair's, the upper 32 bits are enough inside a shard.
     """
     edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+    cut = max(0, 33 - shards.bit_length())
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,11 +137,12 @@ def _asked(docs: DataFrame, shards: int) -> DataFrame:
                 rank[common] = np.arange(len(common))
                 own = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), others.slice(first, last - first))
                 yield row(own, 1, block=[number], words=[words[common].tobytes()], places=[planes(rank[places])], bounds=[bounds.astype(np.int64).tobytes()], learned=[int(learned.sum())])
-                split = lambda names, values: [part.tobytes() for part in np.split(values, np.searchsorted(names, edges[1:]))]
+                split = lambda names, values: np.split(values, np.searchsorted(names, edges[1:]))
+                hashes = lambda names, shift: [ascending((part - edge) >> np.uint64(shift)) for part, edge in zip(split(names, names), edges, strict=True)]
                 yield row(
                     pa.nulls(shards, schema.field("docs").type), shards, block=[number] * shards, shard=range(shards),
-                    words=split(words, words), word_n=split(words, word_n.astype(np.int32)),
-                    pairs=split(pairs, pairs.astype(np.uint32)), pair_n=split(pairs, pair_n.astype(np.int32)),
+                    words=hashes(words, 0), word_n=[planes(n) for n in split(words, word_n)],
+                    pairs=hashes(pairs, cut), pair_n=[planes(n) for n in split(pairs, pair_n)],
                 )
                 first = last
 
@@ -148,14 +155,14 @@ def _answers(asked: pa.Table) -> pa.Table:
 
     ``distinct`` adds up to the shard's number of training words.
     """
-    words, ends = _joined(asked["words"], np.uint64)
-    _, word_n, at = _summed(words, _joined(asked["word_n"], np.int32)[0])
-    pairs, pair_ends = _joined(asked["pairs"], np.uint32)
-    names, pair_n, where = _summed(pairs.astype(np.uint64), _joined(asked["pair_n"], np.int32)[0])
+    words, ends = _joined(asked["words"], from_ascending)
+    _, word_n, at = _summed(words, _joined(asked["word_n"], from_planes)[0])
+    pairs, pair_ends = _joined(asked["pairs"], from_ascending)
+    names, pair_n, where = _summed(pairs, _joined(asked["pair_n"], from_planes)[0])
     levels = FrequencyFilter(names[pair_n > 0], pair_n[pair_n > 0]).levels(names)
     return pa.table({
         "block": asked["block"], "shard": asked["shard"],
-        "word_n": pa.array([part.tobytes() for part in np.split(word_n[at], ends)], pa.binary()),
+        "word_n": pa.array([planes(part) for part in np.split(word_n[at], ends)], pa.binary()),
         "levels": pa.array([part.tobytes() for part in np.split(levels[where], pair_ends)], pa.binary()),
         "distinct": pa.array([int((word_n > 0).sum())] + [0] * (len(asked) - 1), pa.int64()),
     })
@@ -194,14 +201,14 @@ def language_scores(docs: DataFrame, training: Column, shard_bytes: int = SHARD_
 
     def scored(block: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("shard")
-        part = lambda name, kind: _joined(block[name], kind)[0]
+        part = lambda name, kind: _joined(block[name], _numbers(kind))[0]
         places, bounds, names = from_planes(block["places"][0].as_py()), part("bounds", np.int64), part("words", np.uint64)
         counts = np.empty(len(names), np.int64)
-        counts[np.argsort(names)] = _joined(found["word_n"], np.int64)[0]
+        counts[np.argsort(names)] = _joined(found["word_n"], from_planes)[0]
         own, after = counts[places], names[places]
         context = np.concatenate([counts[names == END], own[:-1]])
         where = np.unique(_pair(np.concatenate([[END], after[:-1]]), after), return_inverse=True)[1]
-        both = level_counts(_joined(found["levels"], np.uint8)[0])[where]
+        both = level_counts(_joined(found["levels"], _numbers(np.uint8))[0])[where]
         sums = lambda v: np.add.reduceat(v, bounds[:-1])
         return pa.table({
             "doc": pa.concat_arrays(block["docs"].chunks).flatten(), "n_tokens": np.diff(bounds), "n_known": sums((own > 0).astype(np.int64)),
