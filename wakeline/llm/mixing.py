@@ -9,6 +9,7 @@ match the targets.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,8 @@ from wakeline.llm.sqltext import let, words
 from wakeline.sources.stage import materialize
 
 BUCKETS = 1 << 12
-MAX_ROUNDS = 40
+#: Rounds after which the rates so far are stored, so that their expression stays short.
+STORED_ROUNDS = 20
 TOLERANCE = 1e-6
 
 
@@ -68,26 +70,36 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return judged.select(*kept, "judged.n_words", "judged.domains")
 
 
-def fit_rates(judged: DataFrame, targets: list[float], rounds: int = MAX_ROUNDS) -> DataFrame:
+def fit_rates(judged: DataFrame, targets: list[float]) -> DataFrame:
     """Adds ``rate``: how often each document enters the mix.
 
     The sum over documents of rate x words x domain probability is to be each
     domain's target share of all words. Every round sums it up over all documents
     and moves each rate against the misses of the domains it may belong to; rates
     stay at 0 or more. It ends when no domain misses by more than a millionth of
-    all words. A domain that no document can belong to is left out. An existing
+    all words, or when a round no longer brings the sums closer: then no rates meet
+    the targets, the closest ones are returned, and a warning says which shares they
+    reach. A domain that no document can belong to is left out. An existing
     ``rate`` is replaced. ``judged`` is read in every round, so pass a stored table.
     """
     share = [F.col("domains")[i] * F.col("n_words") for i in range(len(targets))]
-    rate = F.lit(1.0)
+    judged = judged.withColumn("rate", F.lit(1.0))
+    rate, rounds, before = F.col("rate"), 0, math.inf
     sums = judged.agg(*(F.sum(s).alias(f"d{i}") for i, s in enumerate(share))).first()
     have = [float(v or 0) for v in sums]
     wanted = [t / (sum(targets) or 1) * sum(have) for t in targets]
     now = have
-    for _ in range(rounds):
+    while True:
         miss = [(n - w) / h if h > 0 else 0.0 for n, w, h in zip(now, wanted, have, strict=True)]
         if max((abs(m) * h for m, h in zip(miss, have, strict=True)), default=0) <= TOLERANCE * sum(have):
             break
+        far = sum(m * m * h for m, h in zip(miss, have, strict=True))
+        if far >= before * (1 - 1e-6):
+            warnings.warn(f"No rates reach the target words {wanted}; the closest give {now}", stacklevel=2)
+            break
+        rounds, before = rounds + 1, far
+        if rounds % STORED_ROUNDS == 0:
+            judged, rate = materialize(judged.sparkSession, judged.withColumn("rate", rate), "rates"), F.col("rate")
         step = sum((F.col("domains")[i] * m for i, m in enumerate(miss)), F.lit(0.0))
         rate = F.greatest(rate - step, F.lit(0.0))
         now = [float(v or 0) for v in judged.agg(*(F.sum(rate * s) for s in share)).first()]
