@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import haversine_m, spheroid_m, track_point_m
+from wakeline.functions.geo import haversine_m, spheroid_m, track_point_m, with_spheroid_m
 
 A = 6378137.0
 F_ = 1 / 298.257223563
@@ -59,6 +59,17 @@ def test_spheroid_against_vincenty(spark):
             assert abs(r["d"] - ref) / ref < 1e-4, (lo1, la1, lo2, la2, r["d"], ref)
 
 
+def test_spheroid_between_nearly_opposite_points(spark):
+    # Published geodesic lengths; Vincenty's method doesn't converge for these.
+    known = [(0.0, 0.0, 180.0, 0.0, 20003931.459), (0.0, 0.0, 179.5, 0.5, 19936288.579), (0.0, 0.0, 179.7, 0.5, 19944127.421),
+             (0.0, 90.0, 50.0, -90.0, 20003931.459), (0.0, -30.0, 179.8, 29.9, 19989832.828)]
+    df = spark.createDataFrame(known, "lo1 double, la1 double, lo2 double, la2 double, m double")
+    staged = with_spheroid_m(df, "lo1", "la1", "lo2", "la2", "staged")
+    for r in staged.withColumn("plain", spheroid_m("lo1", "la1", "lo2", "la2")).collect():
+        assert abs(r.plain - r.m) / r.m < 5e-5, r
+        assert math.isclose(r.staged, r.plain, rel_tol=1e-9), r
+
+
 def test_haversine_known_values(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (10.0, 20.0, 10.0, 20.0), (0.0, 0.0, 180.0, 0.0)],
                                "a double, b double, c double, d double")

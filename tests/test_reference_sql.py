@@ -34,6 +34,8 @@ CASES = [
     ("port_tracks_summary", ports.port_tracks_summary, ports.PORT_TRACKS_SUMMARY_SQL),
     ("daily_port_tracks", ports.daily_port_tracks, ports.DAILY_PORT_TRACKS_SQL),
     ("port_visits", ports.port_visits, ports.PORT_VISITS_SQL),
+    ("port_voyages", ports.port_voyages, ports.PORT_VOYAGES_SQL),
+    ("vessel_register", quality.vessel_register, quality.VESSEL_REGISTER_SQL),
     ("map_centers", maps.map_centers, maps.MAP_CENTERS_SQL),
     ("repeated_ping_rows", quality.repeated_ping_rows, quality.REPEATED_PING_ROWS_SQL),
     ("time_ties", quality.time_ties, quality.TIME_TIES_SQL),

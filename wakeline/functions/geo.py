@@ -24,6 +24,8 @@ WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 # Beyond this chord the ellipsoid distance switches from the chord formula to
 # Lambert's long-line formula.
 _CHORD_LIMIT_M = 1_000_000.0
+# Beyond this central angle (radians) a line is measured in two halves.
+_FAR_ANGLE = 3.0
 
 
 def _c(x) -> Column:
@@ -84,16 +86,35 @@ def _lambert_m(lon1, lat1, lon2, lat2) -> Column:
     return F.lit(WGS84_A) * (sigma - F.lit(WGS84_F / 2.0) * (x + y))
 
 
+def _far_m(lon1, lat1, lon2, lat2, steps: int = 180) -> Column:
+    """Metres between nearly opposite points on the ellipsoid.
+
+    Every way between them crosses the circle a quarter of the globe away from the
+    first point. The shortest one over ``steps`` places on that circle is less than
+    0.001% too long, and each half is well within reach of the long-line formula.
+    """
+    def through(step: Column) -> Column:
+        azimuth, lat = F.radians(step * (360.0 / steps)), F.radians(_d(lat1))
+        up = F.cos(lat) * F.cos(azimuth)
+        east = F.degrees(F.atan2(F.sin(azimuth) * F.cos(lat), -F.sin(lat) * up))
+        place = F.struct((_d(lon1) + east).alias("lon"), F.degrees(F.asin(up)).alias("lat"))
+        return let(place, lambda m: _lambert_m(lon1, lat1, m["lon"], m["lat"]) + _lambert_m(m["lon"], m["lat"], lon2, lat2))
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), through))
+
+
 def spheroid_m(lon1, lat1, lon2, lat2) -> Column:
-    """Metres between two points on the WGS84 ellipsoid, without iteration.
+    """Metres between two points on the WGS84 ellipsoid.
 
     Short steps use the straight chord between the two points in
     earth-centred coordinates, bent onto an arc; this stays within a
     millimetre of the geodesic up to 10 km. Steps with a chord beyond
-    1,000 km use Lambert's long-line formula. NULL when any coordinate is NULL.
+    1,000 km use Lambert's long-line formula, between nearly opposite points in
+    two halves. NULL when any coordinate is NULL.
     """
     chord = _chord_m(lon1, lat1, lon2, lat2)
-    return F.when(chord < F.lit(_CHORD_LIMIT_M), chord).otherwise(_lambert_m(lon1, lat1, lon2, lat2))
+    far = haversine_m(lon1, lat1, lon2, lat2, 1.0) > _FAR_ANGLE
+    return F.when(chord < F.lit(_CHORD_LIMIT_M), chord).when(far, _far_m(lon1, lat1, lon2, lat2)).otherwise(_lambert_m(lon1, lat1, lon2, lat2))
 
 
 def with_spheroid_m(df, lon1: str, lat1: str, lon2: str, lat2: str, out: str):
@@ -119,7 +140,8 @@ def with_spheroid_m(df, lon1: str, lat1: str, lon2: str, lat2: str, out: str):
     x = (sigma - F.sin(sigma)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(sigma / 2), 2)
     y = (sigma + F.sin(sigma)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(sigma / 2), 2)
     lam = F.lit(WGS84_A) * (sigma - F.lit(WGS84_F / 2.0) * (x + y))
-    result = F.when(c("_sd_chord") < F.lit(_CHORD_LIMIT_M), c("_sd_chord")).otherwise(lam)
+    result = F.when(c("_sd_chord") < F.lit(_CHORD_LIMIT_M), c("_sd_chord")) \
+        .when(sigma > _FAR_ANGLE, _far_m(lon1, lat1, lon2, lat2)).otherwise(lam)
     return staged.withColumn(out, result).drop("_sd_chord", "_sd_b1", "_sd_b2", "_sd_h", "_sd_s")
 
 

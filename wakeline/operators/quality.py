@@ -50,3 +50,30 @@ def daily_counts(pings: DataFrame) -> DataFrame:
         F.count_distinct("MMSI").alias("n_vessels"),
         F.count(F.when(missing, F.lit(1))).alias("n_no_position"),
     )
+
+
+#: What a vessel reports about itself.
+VESSEL_FIELDS = ("VesselName", "IMO", "CallSign", "VesselType", "Length", "Width", "TransceiverClass")
+
+
+def vessel_register(pings: DataFrame) -> DataFrame:
+    """One row per vessel id with the most frequent value of each of its fields (the smallest on a tie).
+
+    Missing and empty values don't count; names lose trailing spaces and @ signs first.
+    Reports with the same fields are counted before the fields are taken apart,
+    so a busy vessel weighs little more than others.
+    """
+    name = F.regexp_replace("VesselName", "[ @]+$", "")
+    alike = pings.withColumn("VesselName", name).groupBy("MMSI", *VESSEL_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("BaseDateTime").alias("first"), F.max("BaseDateTime").alias("last"))
+    kinds = dict(alike.dtypes)
+    value = lambda field: F.when(F.col(field).cast("string") != "", F.col(field))
+    single = lambda own: F.struct(F.lit(own).alias("field"), *((value(f) if f == own else F.lit(None).cast(kinds[f])).alias(f) for f in VESSEL_FIELDS))
+    apart = alike.select("MMSI", "n", "first", "last", F.explode(F.array(*map(single, VESSEL_FIELDS))).alias("v"))
+    counted = apart.groupBy("MMSI", "v").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    usual = lambda f: F.min(F.when(F.col(f"v.{f}").isNotNull(), F.struct(-F.col("n"), F.col(f"v.{f}").alias("value"))))["value"].alias(f)
+    return counted.groupBy("MMSI").agg(
+        *map(usual, VESSEL_FIELDS), F.count("v.VesselName").alias("n_names"),
+        F.sum(F.when(F.col("v.field") == VESSEL_FIELDS[0], F.col("n"))).alias("n_reports"),
+        F.min("first").alias("first_time"), F.max("last").alias("last_time"),
+    )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import sqltext as _q
+from wakeline.functions.geo import haversine_m
 from wakeline.operators import ports as P
 from wakeline.operators.filters import within_radius
 from wakeline.plans.pipeline import centroid_tracks as _centroid_tracks
@@ -167,6 +168,32 @@ def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, s
     )
 
 
+def port_voyages(spark: SparkSession, tables_dir: str, start=None, end=None, radius_m: float = 500.0) -> DataFrame:
+    """Voyages between ports: where each vessel was last in one port and next in another.
+
+    Only reports within ``radius_m`` of a port count. Their runs in one port are found with
+    the split-safe scan; just one row per run is then put in order per vessel. No
+    voyage is dropped for its speed, so ids shared by vessels show up.
+    """
+    from wakeline.operators.sequence import epoch_seconds, ordered_runs
+    from wakeline.plans.pipeline import plan_chunks
+
+    ports = load_ports(spark, tables_dir)
+    pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end).drop("VesselName")
+    pts = materialize(spark, P.with_nearest_port(pts, ports, radius_m).where("port is not null"), "in_port")
+    runs = ordered_runs(pts, plan_chunks(spark, pts), _port_changed, 1, "run", keep_prev=False, values=("port",), by_time=False)
+    stays = runs.groupBy("MMSI", "run", "port").agg(F.min("BaseDateTime").alias("arrival"), F.max("BaseDateTime").alias("left"))
+    order = Window.partitionBy("MMSI").orderBy("run")
+    trips = stays.select("MMSI", F.lag("port").over(order).alias("from_rank"), F.col("port").alias("to_rank"),
+                         F.lag("left").over(order).alias("departure"), "arrival").where("from_rank is not null")
+    place = lambda side: ports.select(F.col("RANK").alias(f"{side}_rank"), F.col("LON").alias(f"{side}_lon"), F.col("LAT").alias(f"{side}_lat"))
+    hours = (epoch_seconds("arrival") - epoch_seconds("departure")) / 3600
+    return trips.join(place("from"), "from_rank").join(place("to"), "to_rank") \
+        .withColumn("distance_m", haversine_m("from_lon", "from_lat", "to_lon", "to_lat")) \
+        .select("MMSI", "from_rank", "to_rank", "departure", "arrival", "distance_m",
+                F.when(hours > 0, F.col("distance_m") / 1852 / hours).alias("speed_knots"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return; tests compare with it.
 
 LOAD_PORTS_SQL = _q.load_ports()
@@ -246,3 +273,13 @@ PORT_VISITS_SQL = (
     f"SELECT *, LAG(port) OVER _w AS _pp, ROW_NUMBER() OVER _w AS _rn FROM ({_TAGGED}) "
     f"WINDOW _w AS (PARTITION BY MMSI ORDER BY {_q.ORDER})))) WHERE port IS NOT NULL GROUP BY MMSI, port, visit_id"
 )
+
+PORT_VOYAGES_SQL = (
+    f"SELECT v.MMSI, from_rank, to_rank, departure, arrival, {_q.hav('a.LON', 'a.LAT', 'b.LON', 'b.LAT')} AS distance_m, "
+    f"distance_m / 1852 / NULLIF(epoch(arrival) - epoch(departure), 0) * 3600 AS speed_knots FROM ("
+    f"SELECT MMSI, LAG(port) OVER _w AS from_rank, port AS to_rank, LAG(BaseDateTime) OVER _w AS departure, BaseDateTime AS arrival "
+    f"FROM ({_TAGGED}) WHERE port IS NOT NULL WINDOW _w AS (PARTITION BY MMSI ORDER BY {_q.ORDER})) v "
+    f"JOIN (SELECT RANK, CAST(LON AS DOUBLE) AS LON, CAST(LAT AS DOUBLE) AS LAT FROM ({LOAD_PORTS_SQL})) a ON a.RANK = from_rank "
+    f"JOIN (SELECT RANK, CAST(LON AS DOUBLE) AS LON, CAST(LAT AS DOUBLE) AS LAT FROM ({LOAD_PORTS_SQL})) b ON b.RANK = to_rank "
+    f"WHERE from_rank <> to_rank"
+)

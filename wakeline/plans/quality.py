@@ -50,6 +50,11 @@ def time_window_pings(spark: SparkSession, tables_dir: str, start="2024-03-10 00
     return _ranged(spark, tables_dir, start, end)
 
 
+def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel id with its usual name, numbers, type and size."""
+    return Q.vessel_register(read_pings(spark, tables_dir))
+
+
 def random_vessel(spark: SparkSession, tables_dir: str, seed: int = 42, start=None, end=None) -> DataFrame:
     """One vessel id drawn with probability proportional to its reports in the range."""
     return weighted_pick(_ranged(spark, tables_dir, start, end).select("MMSI"), "MMSI", seed)
@@ -191,3 +196,17 @@ CLEAN_PINGS_SQL = (
     f"SELECT DISTINCT * REPLACE ({_KNOWN.format('SOG', 102.3)}, {_KNOWN.format('COG', 360)}, {_KNOWN.format('Heading', 511)}, "
     f"NULLIF(rtrim(VesselName, ' @'), '') AS VesselName) FROM pings WHERE BaseDateTime IS NOT NULL AND {_PLACED}"
 )
+
+_VESSEL_NAMED = "SELECT * REPLACE (regexp_replace(VesselName, '[ @]+$', '') AS VesselName) FROM pings"
+
+
+def _usual_sql(field: str) -> str:
+    counts = f"SELECT MMSI, {field} AS v, COUNT(*) AS n FROM ({_VESSEL_NAMED}) WHERE CAST({field} AS VARCHAR) <> '' GROUP BY ALL"
+    return f"LEFT JOIN (SELECT MMSI, FIRST(v ORDER BY n DESC, v) AS {field}, COUNT(*) AS n_{field} FROM ({counts}) GROUP BY MMSI) USING (MMSI)"
+
+
+VESSEL_REGISTER_SQL = (
+    f"SELECT MMSI, {', '.join(Q.VESSEL_FIELDS)}, COALESCE(n_VesselName, 0) AS n_names, n_reports, first_time, last_time FROM "
+    f"(SELECT MMSI, COUNT(*) AS n_reports, MIN(BaseDateTime) AS first_time, MAX(BaseDateTime) AS last_time FROM pings GROUP BY MMSI) "
+    + " ".join(map(_usual_sql, Q.VESSEL_FIELDS))
+)
