@@ -8,11 +8,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
-from wakeline.llm import decontaminate, lm, mixing, pii, rules, simhash, texts, tokens, urls
+from wakeline.llm import compact, decontaminate, lm, mixing, pii, rules, simhash, texts, tokens, urls
 from wakeline.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,6 +159,34 @@ def test_plain_language_model_score_is_exact_when_few_words_are_common(spark):
             assert row.score <= 0
 
 
+def test_language_model_score_follows_from_word_and_pair_counts(spark):
+    docs = list(enumerate(made_up(300, 11, vocabulary=[f"w{i}" for i in range(400)])))
+    words = {i: [None, *WORD.findall(t), None] for i, t in docs}
+    learned = [ws for i, ws in words.items() if i % 3]
+    single = collections.Counter(w for ws in learned for w in ws[1:])
+    pairs = collections.Counter(p for ws in learned for p in zip(ws, ws[1:]))
+    size, wrong = sum(single.values()), 0
+    for row in lm.language_scores(spark.createDataFrame(docs, "doc_id long, text string"), F.expr("doc_id % 3 != 0")).collect():
+        want = 0
+        for before, word in zip(words[row.doc_id], words[row.doc_id][1:]):
+            plain = max(single[word], 1) / (size + 1)
+            after = pairs[before, word] / max(single[before], 1)
+            want += math.log10(lm.PAIR_WEIGHT * after + (1 - lm.PAIR_WEIGHT) * plain if single[before] else plain)
+        wrong += not math.isclose(row.score, want, rel_tol=0.01)
+    # Counts up to 7 are exact, but a probe of the filter may find a pair that isn't there.
+    assert wrong <= 15
+
+
+def test_ascending_numbers_come_back():
+    rng = np.random.default_rng(12)
+    for size in (0, 1, 2, 7, 5_000):
+        for bits in (1, 13, 40, 64):
+            values = np.sort(rng.integers(0, (1 << bits) - 1, size, np.uint64, endpoint=True))
+            assert (compact.from_ascending(compact.ascending(values)) == values).all()
+            assert (compact.from_planes(compact.planes(values >> np.uint64(1))) == values >> np.uint64(1)).all()
+    assert len(compact.ascending(np.arange(0, 1 << 32, 1 << 17, np.uint64))) < 2.6 * (1 << 15)
+
+
 def test_frequency_filter_keeps_counts_within_a_level():
     grams = texts.mixed(np.arange(1, 20_001, dtype=np.uint64))
     counts = np.arange(20_000) % 5_000 + 1
@@ -186,6 +215,23 @@ def test_rates_meet_the_targets(spark):
     assert min(r.rate for r in rows) >= 0
 
 
+def test_targets_out_of_reach_are_reported(spark):
+    docs = spark.createDataFrame([(i, "the of") for i in range(50)], "doc_id long, text string")
+    labelled = spark.createDataFrame([("the of", "en"), ("the of", "de")], "text string, label string")
+    with pytest.warns(UserWarning, match="No rates reach"):
+        rows = mixing.mix(docs, labelled, {"en": 3.0, "de": 1.0}).collect()
+    # Every document is half of each, so no mix is closer than the corpus itself.
+    assert all(abs(r.rate - 1) < 1e-3 for r in rows)
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr("if(id < 30000, 'good', 'bad')").alias("text"))
+    ratio = sorted(rules.trusted_ratio(docs, docs.where("doc_id < 30000").union(docs.limit(10))))
+    share = lambda part, whole: math.log((part + 1) / (whole + rules.BUCKETS))
+    assert math.isclose(ratio[-1], share(30_000, 30_000) - share(30_000, 60_000))
+    assert math.isclose(ratio[0], share(0, 30_000) - share(30_000, 60_000))
+
+
 def test_text_statistics(spark):
     docs = [*made_up(200, 8), "a b c a b c", "x x x x", "a\na\n\n\na \na", "* # $%&|<>", "", None]
     for row in spark.createDataFrame([(t,) for t in docs], "text string").select("text", rules.text_statistics("text").alias("s")).collect():

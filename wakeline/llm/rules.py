@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.hashing import bucket, total
-from wakeline.llm.labelled import MAX_LABELLED
 from wakeline.llm.sqltext import let, words
 
 BUCKETS = 1 << 13
@@ -71,14 +70,14 @@ def _ngrams(text: str | Column) -> Column:
     ))
 
 
-def trusted_ratio(docs: DataFrame, trusted: DataFrame, limit: int = MAX_LABELLED) -> list[float]:
+def trusted_ratio(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log ratio of its share among trusted documents and in the whole corpus.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents, of which at most
-    ``limit`` are used, chosen by a hash. Every document counts for the corpus.
+    ``trusted`` holds the ``doc_id`` of trusted documents, all of which are used.
+    Every document counts for the corpus.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    flagged = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    flagged = docs.select("doc_id", "text").join(ids.withColumn("trusted", F.lit(1)).hint("merge"), "doc_id", "left")
     grams = flagged.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(_ngrams("text")).alias("bucket"))
     counts = {r.bucket: r for r in grams.groupBy("bucket").agg(F.count("*").alias("all"), F.sum("trusted").alias("good")).collect()}
     size = lambda name: sum(r[name] for r in counts.values()) + BUCKETS
