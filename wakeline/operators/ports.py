@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m, track_point_m
+from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m
+from wakeline.operators.edges import port_edge_pairs
 
 
 def _whole_int(raw, what: str):
@@ -105,62 +106,10 @@ def near_point_counts(pings: DataFrame, ports: DataFrame, radius_m: float = 500.
     )
 
 
-def _near_line(tracks: DataFrame, ports: DataFrame, distance_m: float):
-    """Tracks with a bounding box, ports with margins, and the pair conditions.
-
-    The box test, widened by the distance, rules out most pairs before the
-    exact point-to-line distance runs. It never drops a true match, also for
-    lines across the antimeridian.
-    """
-    lons = F.transform("track", lambda v: v["lon"])
-    lats = F.transform("track", lambda v: v["lat"])
-    t = tracks.select(
-        "*",
-        F.array_min(lons).alias("_lon0"), F.array_max(lons).alias("_lon1"),
-        F.array_min(lats).alias("_lat0"), F.array_max(lats).alias("_lat1"),
-    )
-    dlat = distance_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
-    p = ports.select(
-        F.col("RANK"), F.col("LAT").cast("double").alias("p_lat"), F.col("LON").cast("double").alias("p_lon"),
-    ).withColumn(
-        "_dlon",
-        F.when(F.cos(F.radians("p_lat")) > 1e-9,
-               F.lit(dlat) / F.cos(F.radians("p_lat"))).otherwise(F.lit(360.0)),
-    )
-    span = F.col("_lon1") - F.col("_lon0")
-    lon_ok = (span >= 180.0) | (F.col("_dlon") >= 180.0) | (
-        F.pmod(F.col("p_lon") - F.col("_lon0") + F.col("_dlon"), F.lit(360.0)) <= span + 2 * F.col("_dlon")
-    )
-    lat_ok = F.col("p_lat").between(F.col("_lat0") - F.lit(dlat), F.col("_lat1") + F.lit(dlat))
-    dist = track_point_m(F.col("track"), F.col("p_lon"), F.col("p_lat"))
-    return t, p, lat_ok & lon_ok, dist
-
-
-_HELPERS = ["_lon0", "_lon1", "_lat0", "_lat1", "p_lat", "p_lon", "_dlon"]
-
-
-def _banded_pairs(t: DataFrame, p: DataFrame, box, margin_deg: float, band_deg: float = 1.0) -> DataFrame:
-    """Candidate (track, port) pairs by an equi-join on latitude bands.
-
-    A track probes every band its box, widened by the distance, touches; a
-    port sits in one band, so each pair is produced once. Being an equi-join,
-    Spark broadcasts the port side when its measured size allows and
-    shuffles both sides on the band otherwise; either way the exact distance
-    runs only on pairs that share a band.
-    """
-    lo = F.floor((F.col("_lat0") - F.lit(margin_deg)) / band_deg).cast("long")
-    hi = F.floor((F.col("_lat1") + F.lit(margin_deg)) / band_deg).cast("long")
-    tb = t.withColumn("_band", F.explode(F.sequence(lo, hi)))
-    pb = p.withColumn("_band", F.floor(F.col("p_lat") / band_deg).cast("long"))
-    return tb.join(pb, "_band").where(box).drop("_band")
-
-
-def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0) -> DataFrame:
-    """Every (track, port) pair with the port within distance_m of the line, with the distance."""
-    t, p, box, dist = _near_line(tracks, ports, distance_m)
-    margin = distance_m / EARTH_RADIUS_M * 180.0 / math.pi * 1.001 + 1e-9
-    pairs = _banded_pairs(t, p, box, margin)
-    return pairs.withColumn("distance_m", dist).where(F.col("distance_m") <= F.lit(float(distance_m))).drop(*_HELPERS)
+def track_port_pairs(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
+                     keys: Sequence[str] = ("MMSI", "segment_id")) -> DataFrame:
+    """Every (track, port) pair with the port within distance_m of the line: ``keys``, RANK and distance_m."""
+    return port_edge_pairs(tracks, ports, distance_m, keys)
 
 
 def with_nearest_port(pings: DataFrame, ports: DataFrame, radius_m: float = 500.0) -> DataFrame:
@@ -184,6 +133,10 @@ def with_nearest_port(pings: DataFrame, ports: DataFrame, radius_m: float = 500.
 
 def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 100.0,
                       keys: Sequence[str] = ("MMSI", "segment_id")) -> DataFrame:
-    """Tracks with at least one port within distance_m of the line, once each; ``keys`` identify a track."""
-    rest = [F.first(c).alias(c) for c in tracks.columns if c not in keys]
-    return track_port_pairs(tracks, ports, distance_m).groupBy(*keys).agg(*rest).select(*tracks.columns)
+    """Tracks with at least one port within distance_m of the line, once each; ``keys`` identify a track.
+
+    ``tracks`` is read twice, once for its edges and once for the lines found, so
+    store it first where it is costly to build.
+    """
+    near = track_port_pairs(tracks, ports, distance_m, keys).select(*keys).distinct()
+    return tracks.join(near, list(keys), "left_semi").select(*tracks.columns)

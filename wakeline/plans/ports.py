@@ -101,7 +101,8 @@ def track_port_pairs(spark: SparkSession, tables_dir: str, distance_m: float = 1
 
 def port_tracks(spark: SparkSession, tables_dir: str, distance_m: float = 100.0) -> DataFrame:
     """Flagship: centroid tracks that pass within distance_m of any port, each once."""
-    return P.tracks_near_ports(centroid_tracks(spark, tables_dir), load_ports(spark, tables_dir), distance_m)
+    tracks = materialize(spark, centroid_tracks(spark, tables_dir), "centroid-tracks")
+    return P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m)
 
 
 def port_track_counts(spark: SparkSession, tables_dir: str, distance_m: float = 100.0) -> DataFrame:
@@ -135,12 +136,12 @@ def daily_port_tracks(spark: SparkSession, tables_dir: str, start=None, end=None
                       distance_m: float = 100.0) -> DataFrame:
     """The flagship run separately for each one-day range; ids restart every day."""
     pts = daily_positions(read_table(spark, tables_dir, "pings"), start, end)
-    tracks = _centroid_tracks(spark, pts, 50.0, 100.0, 3, keys=("day", "MMSI"))
+    tracks = materialize(spark, _centroid_tracks(spark, pts, 50.0, 100.0, 3, keys=("day", "MMSI")), "daily-tracks")
     out = P.tracks_near_ports(tracks, load_ports(spark, tables_dir), distance_m, ("day", "MMSI", "segment_id"))
     return out.select("day", "MMSI", "segment_id", "VesselName", "n_points", "track")
 
 
-def _port_changed(prev, cur):
+def port_changed(prev, cur):
     return F.when(prev.eqNullSafe(cur), F.lit(0)).otherwise(F.lit(1))
 
 
@@ -160,7 +161,7 @@ def port_visits(spark: SparkSession, tables_dir: str, radius_m: float = 500.0, s
     pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end).drop("VesselName")
     chunking = plan_chunks(spark, pts)
     pts = P.with_nearest_port(pts, load_ports(spark, tables_dir), radius_m)
-    runs = ordered_runs(pts, chunking, _port_changed, 1, "visit_id", keep_prev=False, values=("port",), by_time=False)
+    runs = ordered_runs(pts, chunking, port_changed, 1, "visit_id", keep_prev=False, values=("port",), by_time=False)
     return runs.where(F.col("port").isNotNull()).groupBy("MMSI", F.col("port").alias("RANK"), "visit_id").agg(
         F.min("BaseDateTime").alias("arrival"),
         F.max("BaseDateTime").alias("departure"),
@@ -181,7 +182,7 @@ def port_voyages(spark: SparkSession, tables_dir: str, start=None, end=None, rad
     ports = load_ports(spark, tables_dir)
     pts = ranged_positions(read_table(spark, tables_dir, "pings"), start, end).drop("VesselName")
     pts = materialize(spark, P.with_nearest_port(pts, ports, radius_m).where("port is not null"), "in_port")
-    runs = ordered_runs(pts, plan_chunks(spark, pts), _port_changed, 1, "run", keep_prev=False, values=("port",), by_time=False)
+    runs = ordered_runs(pts, plan_chunks(spark, pts), port_changed, 1, "run", keep_prev=False, values=("port",), by_time=False)
     stays = runs.groupBy("MMSI", "run", "port").agg(F.min("BaseDateTime").alias("arrival"), F.max("BaseDateTime").alias("left"))
     order = Window.partitionBy("MMSI").orderBy("run")
     trips = stays.select("MMSI", F.lag("port").over(order).alias("from_rank"), F.col("port").alias("to_rank"),

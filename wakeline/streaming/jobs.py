@@ -175,7 +175,8 @@ def port_tracks_of(tables_dir: str):
         from wakeline.plans.pipeline import centroid_tracks, ranged_positions
         from wakeline.plans.ports import load_ports
 
-        return P.tracks_near_ports(centroid_tracks(spark, ranged_positions(pings)), load_ports(spark, tables_dir))
+        tracks = materialize(spark, centroid_tracks(spark, ranged_positions(pings)), "centroid-tracks")
+        return P.tracks_near_ports(tracks, load_ports(spark, tables_dir))
 
     return recompute
 
