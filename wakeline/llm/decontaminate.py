@@ -1,13 +1,15 @@
 """Benchmark decontamination: find passages of test questions and answers inside documents.
 
 All windows of the normalised benchmark texts go into one Aho-Corasick
-automaton; each document is normalised and scanned once, and every match is
-mapped back to its place in the original text.
+automaton, whose letters are whole words, known by number; each document is
+normalised and scanned once, and every match is mapped back to its place in the
+original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 WINDOW_WORDS = 13
-#: Most benchmark text, in bytes, that one automaton holds.
-BLOCK_BYTES = 16 << 20
+#: Most benchmark text, in bytes, that one automaton holds; it takes up to 100 times as much memory.
+BLOCK_BYTES = 4 << 20
+#: Document text, in bytes, that a task scans with one of several automata before it builds the next.
+SCAN_BYTES = 64 << 20
 
 SCAN = StructType([
     StructField("n_words", LongType()),
@@ -40,45 +44,48 @@ def windows(text: str | None, size: int = WINDOW_WORDS) -> set[bytes]:
     return {b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def automaton(items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS) -> ahocorasick.Automaton | None:
-    """One automaton over the windows of all (item id, text); None if there are no windows."""
-    owners: dict[bytes, set[str | None]] = {}
-    for item, text in items:
-        for window in windows(text, size):
-            owners.setdefault(window, set()).add(item)
-    if not owners:
-        return None
-    found = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        found.add_word(f" {window.decode('latin-1')} ", (len(window), window.count(b" ") + 1, sorted(i for i in ids if i is not None)))
-    found.make_automaton()
-    return found
+class WindowFinder:
+    """Finds windows of (item id, text) pairs in lists of words."""
 
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS) -> None:
+        owners: dict[bytes, set[str | None]] = {}
+        for item, text in items:
+            for window in windows(text, size):
+                owners.setdefault(window, set()).add(item)
+        self._numbers: dict[bytes, int] = {}
+        self._found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE) if owners else None
+        for window, ids in owners.items():
+            key = tuple(self._numbers.setdefault(word, len(self._numbers) + 1) for word in window.split())
+            self._found.add_word(key, (len(key), sorted(i for i in ids if i is not None)))
+        if owners:
+            self._found.make_automaton()
 
-def scan(text: str | None, found: ahocorasick.Automaton | None) -> dict:
+    def matches(self, words: list[bytes]) -> list[tuple[int, int, list[str]]]:
+        """First word, end word and item ids of every window in ``words``; 0 stands for words of no item."""
+        if not self._found or not words:
+            return []
+        numbers = tuple(map(self._numbers.get, words, repeat(0)))
+        return [(last + 1 - count, last + 1, ids) for last, (count, ids) in self._found.iter(numbers)]
+
+
+def scan(text: str | None, finder: WindowFinder) -> dict:
     """Word count, hit word ranges and found items; a range is [first word, end word, first character, end character]."""
     plain = _normalised(text)
     words = plain.split()
     hits, items = [], set()
-    matches = list(found.iter(f" {b' '.join(words).decode('latin-1')} ")) if found and words else []
+    matches = finder.matches(words)
     if matches:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
         inside = np.frombuffer(plain, np.uint8) != 32
         places = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
         leads = np.cumsum((np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8) & 0xC0) != 0x80)
-        ranges = set()
-        for end, (length, count, ids) in matches:
-            first = int(np.searchsorted(begins, end - length - 1))
-            ranges.add((first, first + count))
+        for first, end, ids in sorted(matches, key=lambda match: match[:2]):
             items.update(ids)
-        for first, end in sorted(ranges):
             if hits and first <= hits[-1][1]:
                 hits[-1][1] = max(hits[-1][1], end)
             else:
                 hits.append([first, end])
         for hit in hits:
-            last = places[hit[1] - 1] + sizes[hit[1] - 1] - 1
+            last = places[hit[1] - 1] + len(words[hit[1] - 1]) - 1
             hit += [int(leads[places[hit[0]]]) - 1, int(leads[last])]
     return {"n_words": len(words), "hits": hits, "items": sorted(items)}
 
@@ -104,6 +111,18 @@ def _merge(found: list[dict]) -> dict:
     return {"n_words": found[0]["n_words"], "hits": hits, "items": sorted({i for x in found for i in x["items"]})}
 
 
+def _gathered(batches: Iterator[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """Batches in groups of about ``size`` bytes."""
+    group: list[pa.Array] = []
+    for texts in batches:
+        group.append(texts)
+        if sum(t.nbytes for t in group) >= size:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Adds ``scan``: the words of ``text``, the passages it shares with the benchmark, and the items they come from.
 
@@ -113,24 +132,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     items without an id count for passages but can't be listed; an empty
     benchmark finds nothing. Rows are kept one for one, an existing column named
     ``scan`` is replaced. A benchmark beyond ``block_bytes`` goes into several
-    automata of about that size, which each task builds and uses in turn.
+    automata of about that size, which each task builds and uses in turn, for
+    ``SCAN_BYTES`` of documents at a time.
     """
     context = docs.sparkSession.sparkContext
     blocks = [context.broadcast(items) for items in _blocks(benchmark, block_bytes)]
 
     @F.arrow_udf(SCAN)
     def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ready = automaton(blocks[0].value, window) if len(blocks) == 1 else None
-        for texts in batches:
-            if len(blocks) == 1:
-                out = [scan(text.as_py(), ready) for text in texts]
-            else:
-                parts = []
-                for block in blocks:
-                    ready = automaton(block.value, window)
-                    parts.append([scan(text.as_py(), ready) for text in texts])
-                out = [_merge(list(found)) for found in zip(*parts, strict=True)]
-            yield pa.array(out, _ARROW)
+        if len(blocks) == 1:
+            finder = WindowFinder(blocks[0].value, window)
+            for texts in batches:
+                yield pa.array([scan(text.as_py(), finder) for text in texts], _ARROW)
+            return
+        for group in _gathered(batches, SCAN_BYTES):
+            parts = []
+            for block in blocks:
+                finder = WindowFinder(block.value, window)
+                parts.append([[scan(text.as_py(), finder) for text in texts] for texts in group])
+            for found in zip(*parts, strict=True):
+                yield pa.array([_merge(list(same)) for same in zip(*found, strict=True)], _ARROW)
 
     return docs.withColumn("scan", scanned("text"))
 
