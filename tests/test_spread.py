@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck, same_rows, spark_rows
 from tests.conftest import tables
 from wakeline.operators import spread as S
-from wakeline.plans import clusters
+from wakeline.plans import clusters, quality
 
 DEALT = "REPARTITION_BY_NUM"
 
@@ -32,6 +32,10 @@ def test_no_part_grows_with_the_table(spark, monkeypatch):
         assert parts[0] < 750 and parts[1] == rows
 
 
+def test_repeated_rows_of_a_large_table(spark, small_parts):
+    check(spark, quality.repeated_ping_rows, quality.REPEATED_PING_ROWS_SQL)
+
+
 @pytest.mark.parametrize("chunk", [1_000_000, 150])
 @pytest.mark.parametrize("job,sql", [
     (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.spread import spread
 from wakeline.schema import PING_COLUMNS
 
 
@@ -12,9 +13,10 @@ def repeated_rows(pings: DataFrame) -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies.
 
     Grouping treats NULL as equal to NULL, compares floats by value and text
-    exactly. A partial aggregation folds copies before the shuffle.
+    exactly. Nearly all rows differ, so they are dealt into small parts before
+    they are counted.
     """
-    return pings.groupBy(*PING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    return spread(pings, PING_COLUMNS).groupBy(*PING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
 
 
 def time_ties(pings: DataFrame) -> DataFrame:
