@@ -36,6 +36,10 @@ def test_repeated_rows_of_a_large_table(spark, small_parts):
     check(spark, quality.repeated_ping_rows, quality.REPEATED_PING_ROWS_SQL)
 
 
+def test_time_ties_of_a_large_table(spark, small_parts):
+    check(spark, quality.time_ties, quality.TIME_TIES_SQL)
+
+
 @pytest.mark.parametrize("chunk", [1_000_000, 150])
 @pytest.mark.parametrize("job,sql", [
     (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),

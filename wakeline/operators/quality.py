@@ -23,8 +23,9 @@ def time_ties(pings: DataFrame) -> DataFrame:
     """(vessel, second) groups holding at least two distinct non-NULL positions."""
     ok = F.col("LAT").isNotNull() & F.col("LON").isNotNull()
     pos = F.when(ok, F.struct("LAT", "LON"))
+    timed = pings.where(F.col("BaseDateTime").isNotNull()).select("MMSI", "BaseDateTime", "LAT", "LON")
     return (
-        pings.where(F.col("BaseDateTime").isNotNull())
+        spread(timed, ["MMSI", "BaseDateTime"])
         .groupBy("MMSI", "BaseDateTime")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(pos).alias("n_positions"))
         .where(F.col("n_positions") >= 2)
