@@ -40,6 +40,13 @@ def test_time_ties_of_a_large_table(spark, small_parts):
     check(spark, quality.time_ties, quality.TIME_TIES_SQL)
 
 
+def test_cleaning_a_large_table(spark, small_parts, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(quality, "spread", lambda df, keys: dealt.append(S.spread(df, keys)) or dealt[-1])
+    check(spark, quality.clean_pings, quality.CLEAN_PINGS_SQL, lazy=False)
+    assert DEALT in dealt[0]._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("chunk", [1_000_000, 150])
 @pytest.mark.parametrize("job,sql", [
     (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),

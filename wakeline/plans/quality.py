@@ -13,6 +13,7 @@ from wakeline.operators import quality as Q
 from wakeline.operators.filters import time_window
 from wakeline.operators.sampling import weighted_pick
 from wakeline.operators.sequence import ordered_runs
+from wakeline.operators.spread import spread
 from wakeline.plans.pipeline import plan_chunks
 from wakeline.schema import PING_COLUMNS
 from wakeline.settings import job_dir
@@ -141,7 +142,7 @@ def clean_pings(spark: SparkSession, tables_dir: str, out: str | None = None) ->
         "SOG": known("SOG", 102.3), "COG": known("COG", 360), "Heading": known("Heading", 511),
         "VesselName": F.when(name != "", name),
     })
-    clean.select(*PING_COLUMNS).distinct().write.mode("overwrite").parquet(os.path.join(out, "pings"))
+    spread(clean.select(*PING_COLUMNS), PING_COLUMNS).distinct().write.mode("overwrite").parquet(os.path.join(out, "pings"))
     return spark.read.parquet(os.path.join(out, "pings"))
 
 
