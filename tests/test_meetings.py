@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from wakeline.operators.near import linked_groups, near_pairs
+from wakeline.operators.near import linked_groups, near_pairs, reached_cells
 from wakeline.plans import meetings
 from wakeline.plans.clusters import clustered_points
 from wakeline.sources.tables import read_ping_archive, read_pings
@@ -30,6 +30,13 @@ def around(rng, centre, n, spread):
         yield lat, (lon + 180) % 360 - 180
 
 
+def test_few_copies_of_a_point_are_paired(spark):
+    rng = random.Random(5)
+    points = [(rng.uniform(-80, 80), rng.uniform(-180, 180), rng.randrange(10**6)) for _ in range(4000)]
+    table = spark.createDataFrame(points, "LAT double, LON double, time long")
+    assert reached_cells(table, 100.0, 60).count() < 4 * len(points)
+
+
 @pytest.mark.parametrize("limit", [100.0, 5000.0])
 def test_near_pairs_everywhere(spark, limit):
     rng = random.Random(4)

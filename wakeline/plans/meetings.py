@@ -22,7 +22,8 @@ def vessel_encounters(spark: SparkSession, tables_dir: str, metres: float = 100.
     """Per day and pair of vessels, when they were within ``metres`` and ``seconds`` of each other, and how close."""
     pings = read_table(spark, tables_dir, "pings").where(f"BaseDateTime is not null and {POSITIONED}")
     pings = pings.select("MMSI", "BaseDateTime", "LAT", "LON", epoch_seconds().alias("time")).distinct()
-    met = near_pairs(pings, pings, metres, seconds).where("a.MMSI < b.MMSI")
+    pings = materialize(spark, pings, "positions")
+    met = near_pairs(pings, pings.drop("BaseDateTime"), metres, seconds).where("a.MMSI < b.MMSI")
     day = F.to_date("a.BaseDateTime").alias("day")
     return met.groupBy(day, F.col("a.MMSI").alias("MMSI_a"), F.col("b.MMSI").alias("MMSI_b")).agg(
         F.min("a.BaseDateTime").alias("first_time"), F.max("a.BaseDateTime").alias("last_time"), F.min("distance_m").alias("min_distance_m"),
