@@ -10,7 +10,7 @@ from tests.conftest import tables
 from wakeline.plans import clusters as PC
 from wakeline.plans import ports as PP
 from wakeline.plans import tracks as PT
-from wakeline.schema import PING_COLUMNS
+from wakeline.schema import PING_COLUMNS, PING_SCHEMA
 from wakeline.streaming import jobs as S
 from wakeline.streaming.sources import ping_stream
 
@@ -161,3 +161,23 @@ def test_streams_read_tables_of_several_part_files(spark, scratch):
     ]
     for streamed, batch in pairs:
         assert _same(streamed(spark, scratch), batch), streamed.__name__
+
+
+def test_recomputing_vessels_does_not_shuffle_the_stored_reports(spark, scratch):
+    reports = spark.range(20_000).select(F.concat(F.lit("v"), F.col("id") % 5).alias("MMSI"), F.repeat(F.col("id").cast("string"), 3).alias("VesselName"))
+    reports = reports.select(*(F.col(c) if c in reports.columns else F.lit(None).cast(PING_SCHEMA[c].dataType).alias(c) for c in PING_COLUMNS))
+    plans = []
+
+    def recompute(spark, pings):
+        plans.append(pings._jdf.queryExecution().executedPlan().toString())
+        return pings.select("MMSI").distinct()
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        store = S.VesselStore(scratch, recompute)
+        store.handle(reports, 0)
+        assert store.read(spark, ["MMSI"]).count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]

@@ -79,7 +79,8 @@ class VesselStore:
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:
                 return
-            vessels = rows.select("MMSI").distinct()
+            # As a table its size is known, so Spark sends the list to the stored reports instead of shuffling those.
+            vessels = materialize(spark, rows.select("MMSI").distinct(), "touched-vessels")
             stored = spark.read.parquet(self.reports).where(F.col(BUCKET).isin(touched)) \
                 .join(vessels, "MMSI", "left_semi").select(*PING_COLUMNS, BUCKET)
             fresh = self.recompute(spark, stored).withColumn(BUCKET, self.bucket_of())
