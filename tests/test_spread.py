@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck, same_rows, spark_rows
 from tests.conftest import tables
 from wakeline.operators import spread as S
-from wakeline.plans import clusters, quality
+from wakeline.plans import clusters, ports, quality
 
 DEALT = "REPARTITION_BY_NUM"
 
@@ -50,6 +50,7 @@ def test_cleaning_a_large_table(spark, small_parts, monkeypatch):
 @pytest.mark.parametrize("chunk", [1_000_000, 150])
 @pytest.mark.parametrize("job,sql", [
     (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),
+    (ports.centroid_tracks, ports.CENTROID_TRACKS_SQL),
 ])
 def test_runs_of_a_large_table(spark, small_parts, job, sql, chunk):
     spark.conf.set("wakeline.rowsPerChunk", str(chunk))
