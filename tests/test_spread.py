@@ -49,7 +49,7 @@ def test_cleaning_a_large_table(spark, small_parts, monkeypatch):
 
 @pytest.mark.parametrize("chunk", [1_000_000, 150])
 @pytest.mark.parametrize("job,sql", [
-    (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL),
+    (clusters.clustered_points, clusters.CLUSTERED_POINTS_SQL), (clusters.daily_clustered_points, clusters.DAILY_CLUSTERED_POINTS_SQL),
     (ports.centroid_tracks, ports.CENTROID_TRACKS_SQL),
 ])
 def test_runs_of_a_large_table(spark, small_parts, job, sql, chunk):
