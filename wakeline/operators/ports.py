@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_M, haversine_m
 from wakeline.operators.edges import port_edge_pairs
+from wakeline.sources.stage import materialize
 
 
 def _whole_int(raw, what: str):
@@ -136,7 +137,9 @@ def tracks_near_ports(tracks: DataFrame, ports: DataFrame, distance_m: float = 1
     """Tracks with at least one port within distance_m of the line, once each; ``keys`` identify a track.
 
     ``tracks`` is read twice, once for its edges and once for the lines found, so
-    store it first where it is costly to build.
+    store it first where it is costly to build. The keys found are stored, so their
+    size is known and Spark sends them to the lines instead of shuffling these.
     """
-    near = track_port_pairs(tracks, ports, distance_m, keys).select(*keys).distinct()
+    found = track_port_pairs(tracks, ports, distance_m, keys).select(*keys)
+    near = materialize(tracks.sparkSession, found, "tracks-near-ports").distinct()
     return tracks.join(near, list(keys), "left_semi").select(*tracks.columns)
