@@ -58,3 +58,14 @@ def test_runs_of_a_large_table(spark, small_parts, job, sql, chunk):
         check(spark, job, sql)
     finally:
         spark.conf.unset("wakeline.rowsPerChunk")
+
+
+@pytest.mark.parametrize("job", [clusters.clustered_points, clusters.point_markers, clusters.daily_clustered_points])
+def test_centroids_of_split_vessels_are_dealt_too(spark, small_parts, job):
+    spark.conf.set("wakeline.rowsPerChunk", "150")
+    try:
+        plan = job(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("wakeline.rowsPerChunk")
+    dealt = [line for line in plan.splitlines() if DEALT in line]
+    assert any("cluster_id" in line for line in dealt)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import spheroid_exceeds
-from wakeline.operators.sequence import WIDTH, Chunking, ordered_runs
+from wakeline.operators.sequence import CHUNK, WIDTH, Chunking, ordered_runs
 
 
 def cluster_break(max_step_m: float):
@@ -35,13 +35,15 @@ def assign_clusters(points: DataFrame, chunking: Chunking, max_step_m: float = 1
     return ordered_runs(points, chunking, cluster_break(max_step_m), 1, id_col, keep_prev=keep_prev)
 
 
-def cluster_centroids(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_col: str = "cluster_id") -> DataFrame:
+def cluster_centroids(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_col: str = "cluster_id",
+                      parts: int | None = None) -> DataFrame:
     """One row per cluster: earliest time, smallest name and mean position.
 
     The mean leaves out reports with a missing coordinate and is NULL when
     none has a position. When the cluster's longitudes span more than 180
     degrees it is taken on 0..360 and wrapped back. Partial sums are
-    combined map-side before the shuffle on (key, id).
+    combined map-side before the shuffle on (key, id). Where vessels are split
+    into time chunks, ``parts`` is the number of parts that this shuffle has.
     """
     keys = list(keys)
     # The chunk width is constant per key; keeping it lets a later chunked
@@ -51,17 +53,19 @@ def cluster_centroids(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_
     lon = F.when(ok, F.col("LON"))
     lat = F.when(ok, F.col("LAT"))
     lon360 = F.when(lon < 0, lon + F.lit(360.0)).otherwise(lon)
-    agg = clustered.groupBy(*keys, id_col, *carry).agg(
-        F.min("BaseDateTime").alias("BaseDateTime"),
-        F.min("VesselName").alias("VesselName"),
-        F.avg(lat).alias("LAT"),
-        F.avg(lon).alias("_lon"),
-        F.avg(lon360).alias("_lon360"),
-        (F.max(lon) - F.min(lon)).alias("_span"),
-    )
-    wrapped = F.when(F.col("_lon360") > 180.0, F.col("_lon360") - F.lit(360.0)).otherwise(F.col("_lon360"))
-    lon_mean = F.when(F.col("_span") > 180.0, wrapped).otherwise(F.col("_lon"))
-    return agg.select(*keys, id_col, "BaseDateTime", "VesselName", "LAT", lon_mean.alias("LON"), *carry)
+    sums = {"_n": F.count(lat), "_lat": F.sum(lat), "_lon": F.sum(lon), "_lon360": F.sum(lon360)}
+    least = {"BaseDateTime": F.min("BaseDateTime"), "VesselName": F.min("VesselName"), "_west": F.min(lon), "_minus_east": F.min(-lon)}
+    columns = [c.alias(name) for name, c in (sums | least).items()]
+    if parts is not None and CHUNK in clustered.columns:
+        # The reports of a chunk are together already, so only one row per cluster and chunk is dealt out.
+        pieces = clustered.groupBy(*keys, *carry, CHUNK, id_col).agg(*columns)
+        clustered = pieces.repartition(parts, *keys, id_col)
+        columns = [F.sum(name).alias(name) for name in sums] + [F.min(name).alias(name) for name in least]
+    agg = clustered.groupBy(*keys, id_col, *carry).agg(*columns)
+    mean = lambda total: F.col(total) / F.col("_n")
+    wrapped = F.when(mean("_lon360") > 180.0, mean("_lon360") - F.lit(360.0)).otherwise(mean("_lon360"))
+    lon_mean = F.when(-F.col("_minus_east") - F.col("_west") > 180.0, wrapped).otherwise(mean("_lon"))
+    return agg.select(*keys, id_col, "BaseDateTime", "VesselName", mean("_lat").alias("LAT"), lon_mean.alias("LON"), *carry)
 
 
 def cluster_sizes(clustered: DataFrame, keys: Sequence[str] = ("MMSI",), id_col: str = "cluster_id") -> DataFrame:
